@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space: spaces, tabs, line breaks and other Unicode space.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# Leading or trailing white space: spaces, tabs and line breaks.
+_EDGE_SPACE = r"^\s+|\s+$"
 
 
 def strip(c: Column) -> Column:

@@ -9,8 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from shopstar import schemas
+from shopstar.operators import quality
 from shopstar.plans import reports, warehouse
-from shopstar.sources.tables import read_table
+from shopstar.plans.build import build_warehouse as run_warehouse_build
+from shopstar.session import run_dir
+from shopstar.sources.landing import land_tables
+from shopstar.sources.store import Warehouse, new_run_id
+from shopstar.sources.tables import read_sources, read_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -238,8 +246,6 @@ def returns_by_product_user(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def slice_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Example slice: items sold and revenue of the sales fact by year, product name and country."""
-    from pyspark.sql import functions as F
-
     sales = warehouse.fact_sales(
         _t(spark, source_dir, "order_items"),
         _t(spark, source_dir, "shop_orders"),
@@ -256,3 +262,91 @@ def slice_fact(spark: SparkSession, source_dir: str) -> DataFrame:
         measures={"items_sold": "items_sold", "revenue": "revenue"},
         where="year >= 2022",
     )
+
+
+
+# ------------------------------------------------------------------ landing, checks and repairs
+
+
+def _write_new_version(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as a new version of ``table`` in a fresh folder and return what was written."""
+    wh = Warehouse(spark, run_dir(spark, table))
+    version = new_run_id()
+    wh.write_version(df, table, version)
+    return wh.read_version(table, version)
+
+
+def land_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return land_tables(read_sources(spark, source_dir), run_dir(spark, "landed"))
+
+
+def validate_source_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.validate_schema(read_sources(spark, source_dir))
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_primary_keys(read_sources(spark, source_dir))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(read_sources(spark, source_dir))
+
+
+def clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    cleaned = quality.clean_source(_t(spark, source_dir, "users"), "user_id")
+    return _write_new_version(spark, cleaned, "users_clean")
+
+
+def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    cleaned = quality.clean_source(_t(spark, source_dir, "products"), "product_id")
+    return _write_new_version(spark, cleaned, "products_clean")
+
+
+def source_time_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    names = [n for n in schemas.SOURCES if n != "users"]
+    return quality.time_ranges(read_sources(spark, source_dir, names))
+
+
+def repair_pageview_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    pageviews = _t(spark, source_dir, "website_pageviews")
+    sessions = _t(spark, source_dir, "website_sessions")
+    repaired = quality.delete_orphans(pageviews, sessions, "website_session_id")
+    return _write_new_version(spark, repaired, "website_pageviews")
+
+
+def backfill_order_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = _t(spark, source_dir, "shop_orders")
+    sessions = _t(spark, source_dir, "website_sessions")
+    return _write_new_version(spark, quality.backfill_session_id(orders, sessions), "shop_orders")
+
+
+def dedupe_pageviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    pageviews = _t(spark, source_dir, "website_pageviews")
+    return _write_new_version(spark, quality.dedupe_rows(pageviews, ["website_pageview_id"]), "website_pageviews")
+
+
+def pageview_order_session_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    sample = quality.join_key_sample(
+        _t(spark, source_dir, "website_pageviews"), _t(spark, source_dir, "shop_orders"), "website_session_id"
+    )
+    return sample.select(
+        F.col("left_key").alias("pageview_session_id"), F.col("right_key").alias("order_session_id")
+    )
+
+
+def refund_times_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.distinct_values(_t(spark, source_dir, "order_item_refunds"), "created_at")
+
+
+def preview_pageviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.preview(_t(spark, source_dir, "website_pageviews"), ["website_pageview_id"], 10)
+
+
+def count_unattributed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.count_unattributed_orders(
+        _t(spark, source_dir, "shop_orders"), _t(spark, source_dir, "website_sessions")
+    )
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_warehouse_build(read_sources(spark, source_dir), run_dir(spark, "warehouse"))

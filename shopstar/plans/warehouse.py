@@ -100,6 +100,17 @@ def dim_landing_page_utm(pageviews: DataFrame, sessions: DataFrame, start: int =
     )
 
 
+def append_new_keys(existing: DataFrame | None, new: DataFrame, key: list[str]) -> DataFrame:
+    """Existing rows plus the rows of ``new`` whose key is not yet present; existing rows win.
+
+    Running it again with the same ``new`` adds nothing.
+    """
+    if existing is None:
+        return new
+    fresh = new.join(existing.select(*key), key, "left_anti")
+    return existing.unionByName(fresh)
+
+
 # ---------------------------------------------------------------- facts
 
 
