@@ -16,6 +16,7 @@ from shopstar.operators import quality
 from shopstar.plans import reports, warehouse
 from shopstar.plans.build import build_warehouse as run_warehouse_build
 from shopstar.session import run_dir
+from shopstar.sources import exports
 from shopstar.sources.landing import land_tables
 from shopstar.sources.store import Warehouse, new_run_id
 from shopstar.sources.tables import read_sources, read_table
@@ -350,3 +351,23 @@ def count_unattributed_orders(spark: SparkSession, source_dir: str) -> DataFrame
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_warehouse_build(read_sources(spark, source_dir), run_dir(spark, "warehouse"))
+
+
+# ------------------------------------------------------------------ pageview exports
+
+
+def land_pageview_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed records of the valid export lines; invalid lines go to a quarantine table."""
+    parsed = exports.parse_lines(_t(spark, source_dir, "pageview_export_lines"))
+    wh = Warehouse(spark, run_dir(spark, "pageview_exports"))
+    version = new_run_id()
+    wh.write_version(exports.quarantine(parsed), "pageview_export_quarantine", version)
+    wh.write_version(exports.valid_records(parsed), "pageview_export_records", version)
+    return wh.read_version("pageview_export_records", version)
+
+
+def upsert_pageviews_from_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pageview table with every export record merged in, latest delivery winning."""
+    records = exports.valid_records(exports.parse_lines(_t(spark, source_dir, "pageview_export_lines")))
+    merged = exports.upsert_pageviews(_t(spark, source_dir, "website_pageviews"), records)
+    return _write_new_version(spark, merged, "website_pageviews")
