@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopstar import schemas
 from shopstar.operators import quality
-from shopstar.plans import reports, warehouse
+from shopstar.plans import analytics, reports, warehouse
 from shopstar.plans.build import build_warehouse as run_warehouse_build
 from shopstar.session import run_dir
 from shopstar.sources import exports
@@ -371,3 +371,51 @@ def upsert_pageviews_from_exports(spark: SparkSession, source_dir: str) -> DataF
     records = exports.valid_records(exports.parse_lines(_t(spark, source_dir, "pageview_export_lines")))
     merged = exports.upsert_pageviews(_t(spark, source_dir, "website_pageviews"), records)
     return _write_new_version(spark, merged, "website_pageviews")
+
+
+# ------------------------------------------------------------------ analytics
+
+
+def landing_page_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.landing_page_performance(
+        _t(spark, source_dir, "website_pageviews"),
+        _t(spark, source_dir, "website_sessions"),
+        _t(spark, source_dir, "shop_orders"),
+    )
+
+
+def checkout_funnel_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.checkout_funnel_by_month(
+        _t(spark, source_dir, "website_sessions"), _t(spark, source_dir, "website_pageviews")
+    )
+
+
+def refund_rate_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.refund_rate_by_product(
+        _t(spark, source_dir, "order_items"),
+        _t(spark, source_dir, "shop_orders"),
+        _t(spark, source_dir, "order_item_refunds"),
+        _t(spark, source_dir, "products"),
+    )
+
+
+def customer_value_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_value_summary(
+        _t(spark, source_dir, "shop_orders"),
+        _t(spark, source_dir, "order_items"),
+        _t(spark, source_dir, "order_item_refunds"),
+    )
+
+
+def approx_distinct_visitors_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_distinct_visitors_by_month(_t(spark, source_dir, "website_sessions"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_order_value_quantiles(_t(spark, source_dir, "shop_orders"))
+
+
+def approx_orders_by_page(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_orders_by_page(
+        _t(spark, source_dir, "website_pageviews"), _t(spark, source_dir, "shop_orders")
+    )
