@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar import schemas
-from shopstar.operators import quality
-from shopstar.plans import analytics, reports, warehouse
+from shopstar.operators import identity, quality
+from shopstar.plans import analytics, models, reports, warehouse
 from shopstar.plans.build import build_warehouse as run_warehouse_build
 from shopstar.session import run_dir
 from shopstar.sources import exports
@@ -419,3 +419,26 @@ def approx_orders_by_page(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_orders_by_page(
         _t(spark, source_dir, "website_pageviews"), _t(spark, source_dir, "shop_orders")
     )
+
+
+def user_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.user_identity_clusters(_t(spark, source_dir, "users"))
+
+
+# ------------------------------------------------------------------ models
+
+
+def session_conversion_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores of sessions from 2024-07-01 on; the quality on them is written beside the scores."""
+    sessions = _t(spark, source_dir, "website_sessions")
+    orders = _t(spark, source_dir, "shop_orders")
+    scored = models.session_conversion_model(sessions, orders, _t(spark, source_dir, "website_pageviews"))
+    written = _write_new_version(spark, scored, "session_conversion_scores")
+    models.conversion_quality(written, sessions, orders).write.mode("overwrite").parquet(
+        run_dir(spark, "session_conversion_quality")
+    )
+    return written
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.revenue_forecast(_t(spark, source_dir, "shop_orders"))
