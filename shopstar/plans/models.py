@@ -25,8 +25,8 @@ CATEGORICAL = ["utm_source", "utm_campaign", "device", "landing_path", "weekday"
 
 
 def session_features(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
-    """Start-of-session features: campaign fields, device, referrer host, repeat flag, time of
-    day, weekday and the first page's path. Missing values become their own category."""
+    """Start-of-session features: campaign source and name, normalised device, repeat flag,
+    weekday and the first page's path. Missing values become their own category."""
     entry = session_entries(pageviews).select(
         "website_session_id", F.lower(url_path(F.col("landing_page"))).alias("landing_path")
     )
@@ -39,11 +39,8 @@ def session_features(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
         "created_at",
         cat(F.col("utm_source")).alias("utm_source"),
         cat(F.col("utm_campaign")).alias("utm_campaign"),
-        cat(F.col("utm_content")).alias("utm_content"),
         cat(F.lower(F.trim("device_type"))).alias("device"),
-        cat(F.regexp_extract("http_referer", r"^[a-zA-Z]+://([^/]+)", 1)).alias("referer_host"),
         cat(F.col("landing_path")).alias("landing_path"),
-        F.hour("created_at").cast("string").alias("hour"),
         F.date_format("created_at", "E").alias("weekday"),
         F.coalesce(F.col("is_repeat_session"), F.lit(0)).cast("double").alias("is_repeat"),
     )
