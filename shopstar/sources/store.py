@@ -84,6 +84,15 @@ class Warehouse:
             manifest.coalesce(1).write.mode("overwrite").json(path)
         return self.manifest(run_id)
 
+    def publish_replacing(self, run_id: str, versions: dict[str, str]) -> DataFrame:
+        """Publish new versions of some tables; every other table keeps its current version."""
+        try:
+            current = self.manifest().select("table_name", "version")
+            others = {r.table_name: r.version for r in current.collect() if r.table_name not in versions}
+        except AnalysisException:
+            others = {}
+        return self.publish(run_id, {**others, **versions})
+
     def manifest(self, run_id: str | None = None) -> DataFrame:
         """The manifest of a given build, or of the newest published build."""
         all_manifests = self.spark.read.schema(_MANIFEST).json(f"{self.root}/_manifests/*")
