@@ -107,3 +107,51 @@ class Warehouse:
         if row is None:
             raise KeyError(f"table {name} is not published under {self.root}")
         return self.read_version(name, row[0])
+
+
+class DuplicateKeyError(RuntimeError):
+    """A load would repeat a key of the target table; nothing was written."""
+
+
+def append_rows(spark: SparkSession, df: DataFrame, path: str, key: list[str]) -> int:
+    """Insert rows into the table at ``path`` by column name; a repeated key rejects the whole batch.
+
+    Columns of the table missing from ``df`` are inserted as NULL. The key check (within the
+    batch and against the table) runs before anything is written. Returns the rows added.
+    """
+    try:
+        existing = spark.read.parquet(path)
+    except AnalysisException:
+        existing = None
+    cols = existing.columns if existing is not None else df.columns
+    batch = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(existing.schema[c].dataType).alias(c) for c in cols])
+    if batch.groupBy(*key).count().where(F.col("count") > 1).limit(1).count():
+        raise DuplicateKeyError(f"the batch repeats a key {key}")
+    if existing is not None and batch.join(existing.select(*key), key, "left_semi").limit(1).count():
+        raise DuplicateKeyError(f"the batch repeats a key {key} already in {path}")
+    batch.write.mode("append").parquet(path)
+    return batch.count()
+
+
+def append_new_keys(spark: SparkSession, df: DataFrame, path: str, key: list[str]) -> int:
+    """Insert only rows whose key is not yet in the table (one row per new key); existing rows win."""
+    try:
+        existing = spark.read.parquet(path)
+        before = existing.count()
+        fresh = df.dropDuplicates(key).join(existing.select(*key), key, "left_anti").select(*existing.columns)
+    except AnalysisException:
+        before = 0
+        fresh = df.dropDuplicates(key)
+    fresh.write.mode("append").parquet(path)
+    return spark.read.parquet(path).count() - before
+
+
+def reload_table(df: DataFrame, path: str) -> None:
+    """Empty a table and load it again (one overwrite; a rerun gives the same table)."""
+    df.write.mode("overwrite").parquet(path)
+
+
+def snapshot_table(spark: SparkSession, src: str, dst: str) -> DataFrame:
+    """Copy a table's rows to a new location and return the copy."""
+    spark.read.parquet(src).write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst)
