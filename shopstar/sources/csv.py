@@ -9,11 +9,14 @@ from pyspark.sql import types as T
 CORRUPT = "_corrupt_record"
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(good rows, bad rows) of CSV files read with a declared schema; nothing is inferred.
+def read_csv_typed(
+    spark: SparkSession, path: str, schema: T.StructType, quarantine: str, header: bool = True
+) -> DataFrame:
+    """Rows of CSV files read with a declared schema; nothing is inferred.
 
-    Rows that do not fit the schema (wrong field count, unparsable values) land in the bad
-    DataFrame with their raw text; the parse stays a distributed scan, one task per split.
+    Rows that do not fit the schema (wrong field count, unparsable values) are written to
+    ``quarantine`` as parquet, with their raw text and whatever fields did parse, before the
+    good rows are returned. The parse stays a distributed scan, one task per file split.
     """
     with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType(), True)])
     raw = (
@@ -25,8 +28,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, header:
         .option("enforceSchema", "true")
         .csv(path)
     )
-    good = raw.where(F.col(CORRUPT).isNull()).select(*schema.fieldNames())
-    # Bad rows keep whatever fields did parse next to the raw line (Spark refuses a query of
-    # the corrupt-record column alone).
+    # Written rather than returned: Spark refuses queries (a count, say) that would read the
+    # corrupt-record column alone, and a write always reads every column.
     bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), *schema.fieldNames())
-    return good, bad
+    bad.write.mode("overwrite").parquet(quarantine)
+    return raw.where(F.col(CORRUPT).isNull()).select(*schema.fieldNames())

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,7 +45,8 @@ def test_read_csv_typed_sets_bad_rows_aside(spark, tmp_path):
     )
     p = tmp_path / "pv.csv"
     p.write_text(text)
-    good, bad = read_csv_typed(spark, str(p), schemas.WEBSITE_PAGEVIEWS)
+    good = read_csv_typed(spark, str(p), schemas.WEBSITE_PAGEVIEWS, str(tmp_path / "quarantine"))
+    bad = spark.read.parquet(str(tmp_path / "quarantine"))
     rows = sorted(good.collect())
     assert [r.website_pageview_id for r in rows] == [1, 2]
     assert rows[0].created_at == dt.datetime(2024, 12, 1, 10, 0)
