@@ -432,8 +432,12 @@ def session_conversion_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scores of sessions from 2024-07-01 on; the quality on them is written beside the scores."""
     sessions = _t(spark, source_dir, "website_sessions")
     orders = _t(spark, source_dir, "shop_orders")
-    scored = models.session_conversion_model(sessions, orders, _t(spark, source_dir, "website_pageviews"))
-    written = _write_new_version(spark, scored, "session_conversion_scores")
+    cutoff = "2024-07-01 00:00:00"
+    # Features feed both the fit and the scoring: computed once, kept for the job's duration.
+    features = models.session_features(sessions, _t(spark, source_dir, "website_pageviews")).persist()
+    model = models.train_conversion_model(features, models.conversion_labels(sessions, orders), cutoff)
+    written = _write_new_version(spark, models.score_sessions(model, features, cutoff), "session_conversion_scores")
+    features.unpersist()
     models.conversion_quality(written, sessions, orders).write.mode("overwrite").parquet(
         run_dir(spark, "session_conversion_quality")
     )

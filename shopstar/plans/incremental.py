@@ -5,9 +5,9 @@ reaches: dates of new orders, order dates of new items, and order dates of the i
 refunds remove (which can be old dates). Those dates are recomputed from the full sources
 with the same ``fact_sales`` code; every other date is kept as it is.
 
-Storage keeps a base fact partitioned by date plus, per applied update, the recomputed rows
-(``updates/rows/update_id=<id>/date=<day>``) and the list of dates it replaces
-(``updates/dates/update_id=<id>``). A date replaced by an update is read from
+Storage keeps a base fact partitioned by month (``base/month=<yyyy-MM>``) plus, per applied
+update, the recomputed rows (``updates/rows/update_id=<id>``) and the list of dates they
+replace (``updates/dates/update_id=<id>``). A date replaced by an update is read from
 its latest update, even when the update left it empty (every sale of that day refunded),
 which plain dynamic partition overwrite cannot express. Applying the same batch again writes
 the same rows for the same dates, so the result does not change.
@@ -73,8 +73,14 @@ def refresh_fact_sales(
 
 
 def write_base(fact: DataFrame, root: str) -> None:
-    """Store a full fact as the base, partitioned by date."""
-    fact.write.mode("overwrite").partitionBy("date").parquet(f"{root.rstrip('/')}/base")
+    """Store a full fact as the base, one folder per month (one file per month per writer task).
+
+    Rows are hash-partitioned by month first, so each month is written by one task.
+    """
+    month = F.date_format("date", "yyyy-MM")
+    fact.withColumn("month", month).repartition("month").write.mode("overwrite").partitionBy("month").parquet(
+        f"{root.rstrip('/')}/base"
+    )
 
 
 def apply_update(
@@ -100,7 +106,7 @@ def apply_update(
     dates.write.mode("overwrite").parquet(f"{base}/staging/update_id={uid}")
     fixed = spark.read.parquet(f"{base}/staging/update_id={uid}")
     rows = recompute_dates(orders, items, refunds, fixed)
-    rows.write.mode("overwrite").partitionBy("date").parquet(f"{base}/rows/update_id={uid}")
+    rows.write.mode("overwrite").parquet(f"{base}/rows/update_id={uid}")
     # The date list is written last: an update counts only once its rows are complete.
     fixed.write.mode("overwrite").parquet(f"{base}/dates/update_id={uid}")
     return uid
@@ -108,7 +114,7 @@ def apply_update(
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The fact as of the latest update of each date."""
-    base = spark.read.parquet(f"{root.rstrip('/')}/base")
+    base = spark.read.parquet(f"{root.rstrip('/')}/base").drop("month")
     cols = base.columns
     updates = f"{root.rstrip('/')}/updates"
     try:

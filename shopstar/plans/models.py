@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopstar import schemas
 from shopstar.functions import dates
-from shopstar.plans.analytics import session_entries, url_path
+from shopstar.plans.analytics import url_path
 
 # Categorical features fed to the model. Ad content, referrer host and hour of day were tried
 # and dropped: their many sparse levels overfit without improving held-out ranking.
@@ -27,8 +27,13 @@ CATEGORICAL = ["utm_source", "utm_campaign", "device", "landing_path", "weekday"
 def session_features(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
     """Start-of-session features: campaign source and name, normalised device, repeat flag,
     weekday and the first page's path. Missing values become their own category."""
-    entry = session_entries(pageviews).select(
-        "website_session_id", F.lower(url_path(F.col("landing_page"))).alias("landing_path")
+    # The earliest view's URL per session; exact repeated rows cannot change a min_by, so no
+    # de-duplication shuffle is needed first.
+    first_url = F.min_by(F.col("pageview_url"), F.struct("created_at", "website_pageview_id"))
+    entry = (
+        pageviews.where(F.col("website_session_id").isNotNull())
+        .groupBy("website_session_id")
+        .agg(F.lower(url_path(first_url)).alias("landing_path"))
     )
 
     def cat(c):
@@ -58,25 +63,27 @@ def conversion_labels(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def conversion_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer over all columns: a single pass counts every column's levels.
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["is_repeat"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.02, elasticNetParam=0.0, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.02, elasticNetParam=0.0, maxIter=25)
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
-def train_conversion_model(sessions: DataFrame, orders: DataFrame, pageviews: DataFrame, cutoff: str) -> PipelineModel:
+def train_conversion_model(features: DataFrame, labels: DataFrame, cutoff: str) -> PipelineModel:
     """Fit on sessions that started before ``cutoff`` ('yyyy-MM-dd HH:mm:ss')."""
-    data = session_features(sessions, pageviews).join(conversion_labels(sessions, orders), "website_session_id")
-    train = data.where(F.col("created_at") < dates.ts_literal(cutoff))
+    train = features.where(F.col("created_at") < dates.ts_literal(cutoff)).join(labels, "website_session_id")
     return conversion_pipeline().fit(train)
 
 
-def score_sessions(model: PipelineModel, sessions: DataFrame, pageviews: DataFrame, cutoff: str) -> DataFrame:
+def score_sessions(model: PipelineModel, features: DataFrame, cutoff: str) -> DataFrame:
     """(website_session_id, p_convert) for every session from ``cutoff`` on."""
-    later = session_features(sessions, pageviews).where(F.col("created_at") >= dates.ts_literal(cutoff))
+    later = features.where(F.col("created_at") >= dates.ts_literal(cutoff))
     scored = model.transform(later)
     return scored.select("website_session_id", vector_to_array("probability")[1].alias("p_convert"))
 
@@ -84,9 +91,14 @@ def score_sessions(model: PipelineModel, sessions: DataFrame, pageviews: DataFra
 def session_conversion_model(
     sessions: DataFrame, orders: DataFrame, pageviews: DataFrame, cutoff: str = "2024-07-01 00:00:00"
 ) -> DataFrame:
-    """Train on sessions before the cutoff, score every session from the cutoff on."""
-    model = train_conversion_model(sessions, orders, pageviews, cutoff)
-    return score_sessions(model, sessions, pageviews, cutoff)
+    """Train on sessions before the cutoff, score every session from the cutoff on.
+
+    Training only ever sees sessions before the cutoff; the scored sessions' labels are
+    used by ``conversion_quality`` alone.
+    """
+    features = session_features(sessions, pageviews)
+    model = train_conversion_model(features, conversion_labels(sessions, orders), cutoff)
+    return score_sessions(model, features, cutoff)
 
 
 def conversion_quality(scored: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
