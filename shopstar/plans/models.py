@@ -12,7 +12,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar import schemas
@@ -121,11 +121,12 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
     monthly = orders.where(F.col("created_at").isNotNull()).groupBy(
         F.trunc(F.to_date("created_at"), "month").alias("month_start")
     ).agg(F.sum("price_usd").cast(schemas.MONEY_SUM).alias("revenue"))
-    first = monthly.agg(F.min("month_start").alias("first_month"))
-    return monthly.crossJoin(F.broadcast(first)).select(
+    # One row per month, so a window over the whole (already aggregated) series is small.
+    first_month = F.min("month_start").over(Window.partitionBy())
+    return monthly.select(
         "month_start",
         "revenue",
-        F.months_between("month_start", "first_month").cast("int").alias("t"),
+        F.months_between("month_start", first_month).cast("int").alias("t"),
         F.month("month_start").cast("string").alias("month_of_year"),
     )
 
