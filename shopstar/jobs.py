@@ -446,3 +446,29 @@ def session_conversion_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.revenue_forecast(_t(spark, source_dir, "shop_orders"))
+
+
+# ------------------------------------------------------------------ repair diagnostics
+
+
+def count_orders_without_session(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose buyer has no session at all, counted before the session backfill."""
+    return quality.count_orders_without_session(
+        _t(spark, source_dir, "shop_orders"), _t(spark, source_dir, "website_sessions")
+    )
+
+
+def users_without_session(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buyers that still have no session after the backfill."""
+    orders = quality.backfill_session_id(_t(spark, source_dir, "shop_orders"), _t(spark, source_dir, "website_sessions"))
+    return quality.users_without_session(orders, _t(spark, source_dir, "website_sessions"))
+
+
+def items_matching_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order items whose order exists: the count the purchases load reports."""
+    return quality.join_row_count(_t(spark, source_dir, "order_items"), _t(spark, source_dir, "shop_orders"), "order_id")
+
+
+def order_time_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest and latest order time, checked before choosing a report month."""
+    return quality.value_range(_t(spark, source_dir, "shop_orders"), "created_at")

@@ -124,3 +124,21 @@ LEFT JOIN (SELECT user_id, count(*) AS n FROM website_sessions WHERE user_id IS
   ON o.user_id = k.user_id
 WHERE o.website_session_id IS NULL
 """
+
+COUNT_ORDERS_WITHOUT_SESSION = """
+SELECT count(*) AS n FROM shop_orders o
+WHERE NOT EXISTS (SELECT 1 FROM website_sessions s WHERE s.user_id = o.user_id)
+"""
+
+USERS_WITHOUT_SESSION = """
+SELECT DISTINCT user_id FROM shop_orders o
+WHERE user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM website_sessions s WHERE s.user_id = o.user_id)
+"""
+
+ITEMS_MATCHING_ORDERS = """
+SELECT CAST(count(*) AS BIGINT) AS n FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+"""
+
+ORDER_TIME_RANGE = """
+SELECT min(created_at) AS earliest, max(created_at) AS latest FROM shop_orders
+"""

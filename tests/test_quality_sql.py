@@ -24,6 +24,10 @@ CASES = [
     ("refund_times_distinct", quality_sql.REFUND_TIMES_DISTINCT, True),
     ("preview_pageviews", quality_sql.PREVIEW_PAGEVIEWS, True),
     ("count_unattributed_orders", quality_sql.COUNT_UNATTRIBUTED_ORDERS, False),
+    ("count_orders_without_session", quality_sql.COUNT_ORDERS_WITHOUT_SESSION, False),
+    ("users_without_session", quality_sql.USERS_WITHOUT_SESSION, False),
+    ("items_matching_orders", quality_sql.ITEMS_MATCHING_ORDERS, False),
+    ("order_time_range", quality_sql.ORDER_TIME_RANGE, False),
 ]
 
 
