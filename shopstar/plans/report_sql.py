@@ -378,3 +378,21 @@ FROM order_items i JOIN first f ON i.order_item_id = f.order_item_id
      JOIN shop_orders o ON i.order_id = o.order_id
 GROUP BY 1, 2
 """
+
+ORDER_DETAIL_EXTRACT = """
+SELECT o.order_id, o.created_at AS order_date, o.user_id, o.website_session_id, o.primary_product_id,
+       o.price_usd, o.items_purchased, o.cogs_usd,
+       u.first_name, u.last_name, u.email, u.billing_city, u.billing_state, u.billing_country,
+       s.is_repeat_session, s.utm_source, s.utm_campaign, s.utm_content, s.device_type, s.http_referer,
+       p.pageview_url, pr.product_name, pr.created_at AS product_created_date,
+       i.product_id AS item_product_id, i.price_usd AS item_price_usd,
+       CAST(month(o.created_at) AS INTEGER) AS month, CAST(quarter(o.created_at) AS INTEGER) AS quarter,
+       CAST(year(o.created_at) AS INTEGER) AS year
+FROM shop_orders o
+JOIN (SELECT DISTINCT * FROM users) u ON o.user_id = u.user_id
+JOIN website_sessions s ON o.website_session_id = s.website_session_id
+JOIN products pr ON o.primary_product_id = pr.product_id
+LEFT JOIN (SELECT DISTINCT * FROM website_pageviews) p ON o.website_session_id = p.website_session_id
+LEFT JOIN order_items i ON o.order_id = i.order_id
+WHERE o.created_at IS NOT NULL
+"""

@@ -250,7 +250,17 @@ def order_detail(
         ["website_pageview_id"]
     )
     pv = pv.where(F.col("website_session_id").isNotNull()).drop("website_pageview_id")
-    detail = base.join(it, "order_id", "left").join(pv, "website_session_id", "left")
+    with_items = base.join(it, "order_id", "left")
+    # The pageview fan-out is an inner join plus the orders without pageviews, instead of one
+    # left outer join: adaptive execution can split a skewed key (a session with millions of
+    # views) on either side of an inner join, but never on the non-preserved side of an
+    # outer join. Sessions with views are found as distinct keys, a partial aggregation.
+    viewed = with_items.join(pv, "website_session_id")
+    seen = pv.select("website_session_id").distinct()
+    unviewed = with_items.join(seen, "website_session_id", "left_anti").withColumn(
+        "pageview_url", F.lit(None).cast("string")
+    )
+    detail = viewed.unionByName(unviewed)
     return detail.select(
         "order_id",
         F.col("created_at").alias("order_date"),

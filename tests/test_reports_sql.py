@@ -54,6 +54,7 @@ CASES = [
     ("orders_by_campaign", report_sql.ORDERS_BY_CAMPAIGN, False),
     ("campaign_device_performance", report_sql.CAMPAIGN_DEVICE_PERFORMANCE, False),
     ("returns_by_product_user", report_sql.RETURNS_BY_PRODUCT_USER, False),
+    ("order_detail_extract", report_sql.ORDER_DETAIL_EXTRACT, False),
 ]
 
 
