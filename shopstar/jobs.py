@@ -196,7 +196,8 @@ def purchasing_cities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_by_page_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
-    landing = warehouse.dim_landing_page(_t(spark, source_dir, "website_pageviews"))
+    # The report needs only the dimension's (session, URL) rows, not its generated ids.
+    landing = warehouse.landing_rows(_t(spark, source_dir, "website_pageviews"))
     return reports.orders_by_page_campaign(
         _t(spark, source_dir, "shop_orders"), landing, _t(spark, source_dir, "website_sessions")
     )

@@ -95,12 +95,26 @@ def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all([check_primary_key(tables[t], cols, t) for t, cols in checks])
 
 
-def orphan_keys(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
-    """Distinct non-NULL child key values with no parent row, and how many child rows hold each."""
+def orphan_keys(
+    child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None, null_aware: bool = False
+) -> DataFrame:
+    """Distinct non-NULL child key values with no parent row, and how many child rows hold each.
+
+    ``null_aware=True`` applies SQL ``NOT IN (subquery)`` semantics instead: a NULL parent key
+    means no row is an orphan, and an empty parent makes every child row one, NULL keys too.
+    The parent is summarised first to one row (row count and NULL-key count), so the guard
+    costs one small broadcast.
+    """
     pk = parent_key or key
-    child_keys = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
+    child_keys = child.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
     parent_keys = parent.select(F.col(pk).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return child_keys.join(parent_keys, key, "left_anti")
+    plain = child_keys.where(F.col(key).isNotNull()).join(parent_keys, key, "left_anti")
+    if not null_aware:
+        return plain
+    summary = parent.agg(F.count(F.lit(1)).alias("__n"), F.count_if(F.col(pk).isNull()).alias("__nulls"))
+    empty = child_keys.join(F.broadcast(summary), F.col("__n") == 0, "left_semi")
+    guarded = plain.join(F.broadcast(summary), (F.col("__n") > 0) & (F.col("__nulls") == 0), "left_semi")
+    return empty.unionByName(guarded)
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
@@ -126,13 +140,16 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
-def delete_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
+def delete_orphans(
+    child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None, null_aware: bool = False
+) -> DataFrame:
     """The child without rows whose non-NULL key names no parent; NULL-key rows and copies stay.
 
-    Idempotent: the output has no orphan, so a second pass removes nothing.
+    Idempotent: the output has no orphan, so a second pass removes nothing. ``null_aware``
+    follows ``NOT IN`` semantics as in ``orphan_keys`` (an empty parent removes every row).
     """
-    bad = orphan_keys(child, parent, key, parent_key).select(key)
-    return child.join(bad, key, "left_anti").select(*child.columns)
+    bad = orphan_keys(child, parent, key, parent_key, null_aware).select(key)
+    return child.join(bad, child[key].eqNullSafe(bad[key]), "left_anti").select(*child.columns)
 
 
 # ------------------------------------------------------------------ order sessions

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from shopstar import schemas
 from shopstar.functions import dates
 from shopstar.functions.numeric import mean_money, percent_change
+from shopstar.plans import warehouse
 
 _SUM = schemas.MONEY_SUM
 
@@ -227,14 +228,16 @@ def _session_orders(orders: DataFrame) -> DataFrame:
     return orders.select("website_session_id", "order_id").where(F.col("website_session_id").isNotNull())
 
 
-def orders_by_page(pageviews: DataFrame, orders: DataFrame) -> DataFrame:
+def orders_by_page(pageviews: DataFrame, orders: DataFrame, first_only: bool = False) -> DataFrame:
     """Distinct orders per URL viewed anywhere in the order's session, most orders first.
 
     Pageviews shrink to distinct (session, URL) pairs before the join, so repeated rows and
-    a bot session with millions of views become a handful of rows.
+    a bot session with millions of views become a handful of rows. ``first_only=True``
+    counts only each session's true landing page (its first pageview).
     """
+    source = warehouse.first_pageviews(pageviews) if first_only else pageviews
     pages = (
-        pageviews.select("website_session_id", "pageview_url")
+        source.select("website_session_id", "pageview_url")
         .where(F.col("website_session_id").isNotNull())
         .distinct()
     )

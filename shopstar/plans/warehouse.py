@@ -70,16 +70,41 @@ def dim_user(users: DataFrame, with_billing: bool = False) -> DataFrame:
     )
 
 
-def dim_landing_page(pageviews: DataFrame, drop_null_urls: bool = True, start: int = 1) -> DataFrame:
-    """One row per pageview (every page viewed counts), numbered by ``landing_page_id``.
+def first_pageviews(pageviews: DataFrame) -> DataFrame:
+    """Each session's first pageview: earliest time, ties to the lowest pageview id.
 
-    Exact repeated pageview rows each give a row. Ids run from ``start`` without gaps in
-    ascending pageview id order; ``start`` above an existing maximum appends.
+    ``min_by`` over (time, id) is a partial aggregation, so a session with millions of views
+    is folded in the map tasks.
     """
-    pv = pageviews
+    first = F.min_by(
+        F.struct("website_pageview_id", "pageview_url", "created_at"), F.struct("created_at", "website_pageview_id")
+    )
+    return (
+        pageviews.where(F.col("website_session_id").isNotNull())
+        .groupBy("website_session_id")
+        .agg(first.alias("f"))
+        .select("f.website_pageview_id", "f.created_at", "website_session_id", "f.pageview_url")
+    )
+
+
+def landing_rows(pageviews: DataFrame, drop_null_urls: bool = True, first_only: bool = False) -> DataFrame:
+    """The landing-page dimension's rows before numbering (what reports join on)."""
+    pv = first_pageviews(pageviews) if first_only else pageviews
     if drop_null_urls:
         pv = pv.where(F.col("pageview_url").isNotNull())
-    rows = pv.select("website_pageview_id", "pageview_url", "created_at", "website_session_id")
+    return pv.select("website_pageview_id", "pageview_url", "created_at", "website_session_id")
+
+
+def dim_landing_page(
+    pageviews: DataFrame, drop_null_urls: bool = True, start: int = 1, first_only: bool = False
+) -> DataFrame:
+    """One row per pageview (every page viewed counts), numbered by ``landing_page_id``.
+
+    Exact repeated pageview rows each give a row. Ids run from ``start`` without gaps in
+    ascending pageview id order; ``start`` above an existing maximum appends. With
+    ``first_only`` only each session's first pageview is a landing page.
+    """
+    rows = landing_rows(pageviews, drop_null_urls, first_only)
     keyed = add_surrogate_key(rows, "landing_page_id", ["website_pageview_id"], start=start)
     return keyed.select("landing_page_id", "pageview_url", "created_at", "website_session_id")
 

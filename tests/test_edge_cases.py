@@ -184,3 +184,35 @@ def test_surrogate_key_ignores_input_split(spark):
     ordered = sorted(one, key=lambda r: r[0])
     assert [r[1] for r in ordered] == sorted(r[1] for r in ordered)
     assert [r[0] for r in add_surrogate_key(df, "id", ["k"], start=1001).select("id").orderBy("id").collect()][:2] == [1001, 1002]
+
+
+def test_not_in_semantics_of_orphans(spark):
+    child = spark.createDataFrame([(1, 1), (2, 2), (3, None)], "website_pageview_id long, website_session_id long")
+    key = "website_session_id"
+    parent_1 = spark.createDataFrame([(1,)], "website_session_id long")
+    parent_null = spark.createDataFrame([(1,), (None,)], "website_session_id long")
+    parent_empty = spark.createDataFrame([], "website_session_id long")
+
+    def orphans(parent):
+        return sorted((r[0] for r in quality.orphan_keys(child, parent, key, null_aware=True).collect()), key=str)
+
+    def kept(parent):
+        return sorted(r[0] for r in quality.delete_orphans(child, parent, key, null_aware=True).collect())
+
+    assert orphans(parent_1) == [2] and kept(parent_1) == [1, 3]
+    assert orphans(parent_null) == [] and kept(parent_null) == [1, 2, 3]
+    assert orphans(parent_empty) == sorted([1, 2, None], key=str) and kept(parent_empty) == []
+
+
+def test_first_page_only_options(spark):
+    pageviews = spark.createDataFrame(
+        [(2, T(2022, 1, 1, 9), 50, "/home"), (1, T(2022, 1, 1, 9), 50, "/lander"), (3, T(2022, 1, 1, 10), 50, "/cart"),
+         (4, T(2022, 1, 2, 9), 60, "/home")],
+        schemas.WEBSITE_PAGEVIEWS,
+    )
+    first = {r.website_session_id: r.pageview_url for r in warehouse.first_pageviews(pageviews).collect()}
+    assert first == {50: "/lander", 60: "/home"}
+    assert warehouse.dim_landing_page(pageviews, first_only=True).count() == 2
+    orders = _orders(spark, [(1, T(2022, 1, 1, 11), 1, 50, None, 1, D("1.00"), None)])
+    assert {r.pageview_url for r in reports.orders_by_page(pageviews, orders).collect()} == {"/home", "/lander", "/cart"}
+    assert [r.pageview_url for r in reports.orders_by_page(pageviews, orders, first_only=True).collect()] == ["/lander"]
