@@ -247,19 +247,20 @@ def returns_by_product_user(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def slice_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Example slice: items sold and revenue of the sales fact by year, product name and country."""
+    """Example slice: items sold and revenue of the sales fact by year, product name and country,
+    from 2022 on, with the calendar, product and (billing-filled) user dimensions."""
+    orders = _t(spark, source_dir, "shop_orders")
     sales = warehouse.fact_sales(
-        _t(spark, source_dir, "order_items"),
-        _t(spark, source_dir, "shop_orders"),
-        _t(spark, source_dir, "order_item_refunds"),
-    ).withColumn("year", F.year("date"))
+        _t(spark, source_dir, "order_items"), orders, _t(spark, source_dir, "order_item_refunds")
+    )
+    calendar = warehouse.dim_calendar(orders).select("date", "year", "quarter", "month")
     products = warehouse.dim_product(_t(spark, source_dir, "products")).select("product_id", "product_name")
     users = warehouse.dim_user(_t(spark, source_dir, "users"), with_billing=True).select(
         "user_id", "billing_country"
     )
     return reports.slice_fact(
         sales,
-        {"product": (products, "product_id"), "user": (users, "user_id")},
+        {"date": (calendar, "date"), "product": (products, "product_id"), "user": (users, "user_id")},
         by=["year", "product_name", "billing_country"],
         measures={"items_sold": "items_sold", "revenue": "revenue"},
         where="year >= 2022",

@@ -396,3 +396,19 @@ LEFT JOIN (SELECT DISTINCT * FROM website_pageviews) p ON o.website_session_id =
 LEFT JOIN order_items i ON o.order_id = i.order_id
 WHERE o.created_at IS NOT NULL
 """
+
+SLICE_FACT = """
+WITH sales AS (
+  SELECT CAST(o.created_at AS DATE) AS date, i.product_id, o.user_id, i.price_usd
+  FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+  WHERE i.order_item_id NOT IN (SELECT order_item_id FROM order_item_refunds)
+)
+SELECT CAST(year(s.date) AS INTEGER) AS year, p.product_name, u.billing_country,
+       count(*) AS items_sold, CAST(sum(s.price_usd) AS DECIMAL(38,2)) AS revenue
+FROM sales s
+JOIN (SELECT DISTINCT product_id, product_name FROM products) p ON s.product_id = p.product_id
+JOIN (SELECT DISTINCT user_id, billing_country FROM users) u ON s.user_id = u.user_id
+WHERE year(s.date) >= 2022
+GROUP BY 1, 2, 3
+ORDER BY 1, 2 NULLS FIRST, 3 NULLS FIRST
+"""

@@ -55,6 +55,7 @@ CASES = [
     ("campaign_device_performance", report_sql.CAMPAIGN_DEVICE_PERFORMANCE, False),
     ("returns_by_product_user", report_sql.RETURNS_BY_PRODUCT_USER, False),
     ("order_detail_extract", report_sql.ORDER_DETAIL_EXTRACT, False),
+    ("slice_fact", report_sql.SLICE_FACT, True),
 ]
 
 
