@@ -11,6 +11,7 @@ manifest is written, after all of them passed their key checks.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -57,11 +58,16 @@ def _grain_key_check(df: DataFrame, cols: list[str], nullable_parts: bool) -> Da
     return quality.check_primary_key(df, cols)
 
 
-def build_warehouse(sources: dict[str, DataFrame], root: str, run_id: str | None = None) -> DataFrame:
+def build_warehouse(
+    sources: dict[str, DataFrame], root: str, run_id: str | None = None, concurrency: int = 4
+) -> DataFrame:
     """Run the whole load into ``root`` and return (table_name, n_rows) of the published tables.
 
     ``sources`` maps the seven source table names to DataFrames. Passing the ``run_id`` of a
-    stopped run resumes it; a new id builds a fresh set of versions.
+    stopped run resumes it; a new id builds a fresh set of versions. Steps that do not depend
+    on each other (the landings, the two repairs, the eight tables, their key checks) are
+    submitted as up to ``concurrency`` simultaneous Spark jobs, so small tables do not leave
+    the cluster idle while they run one after another.
     """
     spark = next(iter(sources.values())).sparkSession
     run = run_id or new_run_id()
@@ -71,18 +77,31 @@ def build_warehouse(sources: dict[str, DataFrame], root: str, run_id: str | None
         wh.write_version(make(), table, run)
         return wh.read_version(table, run)
 
+    def steps(makers: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Independent steps run as concurrent Spark jobs, sharing the cluster's slots."""
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            futures = {name: pool.submit(step, name, make) for name, make in makers.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     # Land every source with its declared types.
-    landed = {
-        name: step(f"landed_{name}", lambda df=df, name=name: quality.conform_schema(df, schemas.SOURCES[name]))
-        for name, df in sources.items()
-    }
+    landed_tables = steps(
+        {
+            f"landed_{name}": (lambda df=df, name=name: quality.conform_schema(df, schemas.SOURCES[name]))
+            for name, df in sources.items()
+        }
+    )
+    landed = {name: landed_tables[f"landed_{name}"] for name in sources}
     # Repair: orphan pageviews out, missing order sessions filled.
     sessions = landed["website_sessions"]
-    pageviews = step(
-        "repaired_website_pageviews",
-        lambda: quality.delete_orphans(landed["website_pageviews"], sessions, "website_session_id"),
+    repaired = steps(
+        {
+            "repaired_website_pageviews": lambda: quality.delete_orphans(
+                landed["website_pageviews"], sessions, "website_session_id"
+            ),
+            "repaired_shop_orders": lambda: quality.backfill_session_id(landed["shop_orders"], sessions),
+        }
     )
-    orders = step("repaired_shop_orders", lambda: quality.backfill_session_id(landed["shop_orders"], sessions))
+    pageviews, orders = repaired["repaired_website_pageviews"], repaired["repaired_shop_orders"]
     items, refunds = landed["order_items"], landed["order_item_refunds"]
 
     previous = _published_or_none(wh, "dim_date")
@@ -96,14 +115,16 @@ def build_warehouse(sources: dict[str, DataFrame], root: str, run_id: str | None
         "fact_sales": lambda: warehouse.fact_sales(items, orders, refunds),
         "fact_returns": lambda: warehouse.fact_returns(refunds, items, orders),
     }
-    built = {name: step(name, make) for name, make in builders.items()}
+    built = steps(builders)
 
     # Key checks before anything becomes visible.
-    problems = []
-    for name, df in built.items():
+    def key_broken(name: str) -> bool:
         nullable = name in ("fact_sales", "fact_returns")
-        if _grain_key_check(df, KEYS[name], nullable).limit(1).count():
-            problems.append(name)
+        return _grain_key_check(built[name], KEYS[name], nullable).limit(1).count() > 0
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        broken = dict(zip(built, pool.map(key_broken, built)))
+    problems = [name for name, bad in broken.items() if bad]
     if quality.check_foreign_key(pageviews, sessions, "website_session_id").first()["n_bad"]:
         problems.append("website_pageviews -> website_sessions")
     if problems:
