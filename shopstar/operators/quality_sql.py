@@ -1,4 +1,4 @@
-"""Reference SQL for the source checks and repairs, in DuckDB's dialect over views named as the tables."""
+"""SQL statements of what the source checks and repairs return, in DuckDB's dialect over views named as the tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the exact analytics jobs, in DuckDB's dialect over views named as the tables."""
+"""SQL statements of what the exact analytics jobs return, in DuckDB's dialect over views named as the tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the reports and builds, in DuckDB's dialect, over views named as the tables.
+"""SQL statements of what the reports and builds return, in DuckDB's dialect over views named as the tables.
 
 Each constant states what one job returns, written independently of the DataFrame code, and
 the tests compare the two. Money means are rounded half away from zero from integer cents:

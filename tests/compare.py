@@ -1,4 +1,4 @@
-"""Row comparison helpers for Spark results against reference SQL."""
+"""Row comparison helpers for Spark results against expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Analytics jobs: exact ones against reference SQL, approximate ones against exact counts."""
+"""Analytics jobs: exact ones against SQL of their expected results, approximate ones against exact counts."""
 
 from __future__ import annotations
 

@@ -9,21 +9,21 @@ import pytest
 from shopstar.sources import exports
 from shopstar.sources.tables import read_table
 
-from .export_reference import parse, split_csv
+from .export_rules import parse, split_csv
 
 
 def _lines(spark, folder):
     return read_table(spark, folder, "pageview_export_lines")
 
 
-def test_split_csv_reference_itself():
+def test_split_csv_helper_itself():
     assert split_csv('1,"a,""b""",,x') == ["1", 'a,"b"', "", "x"]
     assert split_csv('1,"open') is None
     assert split_csv("") == [""]
 
 
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
-def test_parse_matches_reference(spark, request, folder_fixture):
+def test_parse_matches_plain_python_rules(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     lines = _lines(spark, folder)
     parsed = exports.parse_lines(lines)
@@ -67,7 +67,7 @@ def test_parse_handmade_lines(spark):
 
 
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
-def test_upsert_matches_reference_and_is_idempotent(spark, request, folder_fixture):
+def test_upsert_matches_plain_python_merge_and_is_idempotent(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     base = read_table(spark, folder, "website_pageviews")
     records = exports.valid_records(exports.parse_lines(_lines(spark, folder)))

@@ -16,7 +16,7 @@ def _norm(s):
     return s or None
 
 
-def reference_clusters(rows):
+def union_find_clusters(rows):
     parent = {}
 
     def find(x):
@@ -55,7 +55,7 @@ def reference_clusters(rows):
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
 def test_clusters_match_union_find(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
-    want = reference_clusters(read_table(spark, folder, "users").collect())
+    want = union_find_clusters(read_table(spark, folder, "users").collect())
     got = {r.user_id: (r.cluster_id, r.cluster_size) for r in jobs.user_identity_clusters(spark, folder).collect()}
     assert got == want
     assert any(size > 1 for _, size in got.values())

@@ -1,4 +1,4 @@
-"""Source checks and repairs compared with reference SQL, on regular and odd tables."""
+"""Source checks and repairs compared with SQL of their expected results, on regular and odd tables."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ from shopstar.plans import report_sql
 from .compare import assert_same_rows
 from .conftest import duck_for
 
-# (job, reference SQL, whether the row order is part of the result)
+# (job, SQL of its expected result, whether the row order is part of the result)
 CASES = [
     ("build_dim_date", report_sql.BUILD_DIM_DATE, False),
     ("build_dim_calendar", report_sql.BUILD_DIM_CALENDAR, False),
