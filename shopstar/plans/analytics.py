@@ -105,7 +105,7 @@ def refund_rate_by_product(
 ) -> DataFrame:
     """Per product: items sold (of existing orders), items refunded (once each), rate and value.
 
-    ``refunded_value`` is the summed price of the refunded items, NULL when none was refunded.
+    ``refunded_value`` is the summed price of the refunded items, 0.00 when none was refunded.
     """
     sold = items.join(orders.select("order_id"), "order_id", "left_semi")
     flagged = sold.join(refunded_item_ids(refunds).withColumn("refunded", F.lit(1)), "order_item_id", "left")
@@ -121,7 +121,7 @@ def refund_rate_by_product(
         "items_sold",
         "items_refunded",
         (F.col("items_refunded") / F.col("items_sold")).alias("refund_rate"),
-        F.col("refunded_value").cast(schemas.MONEY_SUM).alias("refunded_value"),
+        F.coalesce(F.col("refunded_value"), F.lit(0)).cast(schemas.MONEY_SUM).alias("refunded_value"),
     )
 
 

@@ -63,7 +63,7 @@ flag AS (
 SELECT f.product_id, p.product_name, count(*) AS items_sold,
        CAST(count(*) FILTER (WHERE refunded) AS BIGINT) AS items_refunded,
        count(*) FILTER (WHERE refunded) / count(*) AS refund_rate,
-       CAST(sum(f.price_usd) FILTER (WHERE refunded) AS DECIMAL(20,2)) AS refunded_value
+       CAST(coalesce(sum(f.price_usd) FILTER (WHERE refunded), 0) AS DECIMAL(20,2)) AS refunded_value
 FROM flag f LEFT JOIN products p ON f.product_id = p.product_id
 GROUP BY 1, 2
 """
