@@ -474,3 +474,20 @@ def items_matching_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_time_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Earliest and latest order time, checked before choosing a report month."""
     return quality.value_range(_t(spark, source_dir, "shop_orders"), "created_at")
+
+
+# ------------------------------------------------------------------ corrected report variants
+
+
+def orders_by_device_own_session(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders per device type of each order's own session (each order counts once)."""
+    return reports.orders_by_device(
+        _t(spark, source_dir, "website_sessions"), _t(spark, source_dir, "shop_orders"), via="website_session_id"
+    )
+
+
+def orders_by_first_page(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders per true landing page: the first pageview of the order's session."""
+    return reports.orders_by_page(
+        _t(spark, source_dir, "website_pageviews"), _t(spark, source_dir, "shop_orders"), first_only=True
+    )

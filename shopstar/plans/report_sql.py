@@ -412,3 +412,21 @@ WHERE year(s.date) >= 2022
 GROUP BY 1, 2, 3
 ORDER BY 1, 2 NULLS FIRST, 3 NULLS FIRST
 """
+
+ORDERS_BY_DEVICE_OWN_SESSION = """
+SELECT s.device_type, count(DISTINCT o.order_id) AS number_of_orders
+FROM website_sessions s JOIN shop_orders o ON s.website_session_id = o.website_session_id
+GROUP BY 1 ORDER BY 2 DESC, 1 NULLS FIRST
+"""
+
+ORDERS_BY_FIRST_PAGE = """
+WITH first AS (
+  SELECT website_session_id, pageview_url,
+         row_number() OVER (PARTITION BY website_session_id ORDER BY created_at, website_pageview_id) AS rn
+  FROM website_pageviews WHERE website_session_id IS NOT NULL
+)
+SELECT f.pageview_url, count(DISTINCT o.order_id) AS number_of_orders
+FROM first f JOIN shop_orders o ON f.website_session_id = o.website_session_id
+WHERE f.rn = 1
+GROUP BY 1 ORDER BY 2 DESC, 1 NULLS FIRST
+"""
