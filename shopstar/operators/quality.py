@@ -264,11 +264,22 @@ def preview(df: DataFrame, order_by: list[str], n: int = 10, cols: list[str] | N
 def join_key_sample(left: DataFrame, right: DataFrame, key: str, n: int = 10) -> DataFrame:
     """The first n (left key, right key) pairs of a left join on ``key``, both ascending, NULLs last.
 
-    Each right key is counted once per key value, so the pairs are built only for the few left
-    keys that can reach the first n rows: a top-n of left keys bounds the join input.
+    A matching pair is always (k, k), so the pairs follow from counts: the n smallest left
+    rows are the only ones that can reach the output, the right side is counted per key for
+    just those keys (a broadcast of at most n keys), and each left row is repeated once per
+    match, at most n times. No join input grows with a hot key.
     """
-    lk = left.select(F.col(key).alias("left_key"))
-    candidates = lk.orderBy(F.asc_nulls_last("left_key")).limit(n)
-    rk = right.select(F.col(key).alias("right_key")).where(F.col("right_key").isNotNull())
-    pairs = candidates.join(rk, F.col("left_key") == F.col("right_key"), "left")
+    candidates = left.select(F.col(key).alias("left_key")).orderBy(F.asc_nulls_last("left_key")).limit(n)
+    wanted = candidates.where(F.col("left_key").isNotNull()).distinct()
+    matches = (
+        right.select(F.col(key).alias("right_key"))
+        .join(F.broadcast(wanted), F.col("right_key") == F.col("left_key"), "left_semi")
+        .groupBy("right_key")
+        .agg(F.count(F.lit(1)).alias("k"))
+    )
+    paired = candidates.join(matches, F.col("left_key") == F.col("right_key"), "left")
+    repeats = F.when(F.col("k").isNull(), F.array(F.lit(None).cast("long"))).otherwise(
+        F.array_repeat(F.col("right_key"), F.least(F.col("k"), F.lit(n)).cast("int"))
+    )
+    pairs = paired.select("left_key", F.explode(repeats).alias("right_key"))
     return pairs.orderBy(F.asc_nulls_last("left_key"), F.asc_nulls_last("right_key")).limit(n)

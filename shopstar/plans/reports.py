@@ -402,7 +402,9 @@ def purchasing_cities(
         in_range = dates.in_month(ts, month)
     else:
         in_range = ts.between(dates.ts_literal(f"{first} 00:00:00"), dates.ts_literal(f"{last} 00:00:00"))
-    buyers = orders.where(in_range & F.col("user_id").isNotNull()).select("user_id")
+    # Distinct buyers first: a buyer with a huge number of orders becomes one row before the
+    # semi-join, whose right side adaptive execution could not split.
+    buyers = orders.where(in_range & F.col("user_id").isNotNull()).select("user_id").distinct()
     return users.join(buyers, "user_id", "left_semi").select("billing_city").distinct()
 
 

@@ -216,3 +216,12 @@ def test_first_page_only_options(spark):
     orders = _orders(spark, [(1, T(2022, 1, 1, 11), 1, 50, None, 1, D("1.00"), None)])
     assert {r.pageview_url for r in reports.orders_by_page(pageviews, orders).collect()} == {"/home", "/lander", "/cart"}
     assert [r.pageview_url for r in reports.orders_by_page(pageviews, orders, first_only=True).collect()] == ["/lander"]
+
+
+def test_session_sample_with_a_hot_key(spark):
+    left = spark.createDataFrame([(1,), (1,), (1,), (None,), (5,)], "website_session_id long")
+    right = spark.createDataFrame([(1,)] * 50 + [(7,)], "website_session_id long")
+    got = [tuple(r) for r in quality.join_key_sample(left, right, "website_session_id").collect()]
+    assert got == [(1, 1)] * 10
+    few = [tuple(r) for r in quality.join_key_sample(left, right.where("website_session_id = 7"), "website_session_id").collect()]
+    assert few == [(1, None)] * 3 + [(5, None), (None, None)]
