@@ -46,6 +46,25 @@ KEYS: dict[str, list[str]] = {
 }
 
 
+# Facts stored in one folder per month of their date column, so month filters prune files.
+MONTH_PARTITIONED: dict[str, str] = {
+    "fact_purchased_items": "order_date",
+    "fact_refunded_items": "return_date",
+    "fact_sales": "date",
+    "fact_returns": "date",
+}
+
+
+def by_month(df: DataFrame, date_col: str) -> DataFrame:
+    """Add the month partition column and range-partition on the date before a partitioned write.
+
+    Each writer task then holds a contiguous date range and writes one or two month folders,
+    and a large month is spread over as many tasks as its size needs.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.withColumn("month", F.date_format(date_col, "yyyy-MM")).repartitionByRange(n, F.col(date_col))
+
+
 class KeyCheckError(RuntimeError):
     """A table about to be published breaks its key; nothing was published."""
 
@@ -74,7 +93,12 @@ def build_warehouse(
     wh = Warehouse(spark, root)
 
     def step(table: str, make: Callable[[], DataFrame]) -> DataFrame:
-        wh.write_version(make(), table, run)
+        df = make()
+        if table in MONTH_PARTITIONED:
+            df = by_month(df, MONTH_PARTITIONED[table])
+            wh.write_version(df, table, run, partition_by=["month"])
+        else:
+            wh.write_version(df, table, run)
         return wh.read_version(table, run)
 
     def steps(makers: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:

@@ -73,14 +73,15 @@ def refresh_fact_sales(
 
 
 def write_base(fact: DataFrame, root: str) -> None:
-    """Store a full fact as the base, one folder per month (one file per month per writer task).
+    """Store a full fact as the base, one folder per month.
 
-    Rows are hash-partitioned by month first, so each month is written by one task.
+    Rows are range-partitioned on the date first, so each writer task holds a contiguous date
+    range and writes one or two month folders, however large a month grows.
     """
+    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     month = F.date_format("date", "yyyy-MM")
-    fact.withColumn("month", month).repartition("month").write.mode("overwrite").partitionBy("month").parquet(
-        f"{root.rstrip('/')}/base"
-    )
+    staged = fact.withColumn("month", month).repartitionByRange(n, F.col("date"))
+    staged.write.mode("overwrite").partitionBy("month").parquet(f"{root.rstrip('/')}/base")
 
 
 def apply_update(
