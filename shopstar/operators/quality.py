@@ -42,19 +42,32 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def validate_schema(tables: dict[str, DataFrame]) -> DataFrame:
+def validate_schema(tables: dict[str, DataFrame], with_types: bool = False) -> DataFrame:
     """Rows breaking the declared not-null (key) and length rules, per table, column and rule.
 
     One output row per rule, even when nothing breaks it. Length is counted in characters;
-    NULL never breaks a length rule; repeated rows count each time.
+    NULL never breaks a length rule; repeated rows count each time. ``with_types=True`` adds,
+    for every declared column, a ``type`` rule (non-NULL values that do not convert to the
+    declared type) and a ``missing`` rule (every row, when the column is absent).
     """
     frames = []
     for name, df in tables.items():
         key = schemas.PRIMARY_KEYS[name][0]
-        rules: list[tuple[str, str, Column]] = [(key, "not_null", F.col(key).isNull())]
+        present = set(df.columns)
+        rules: list[tuple[str, str, Column]] = [
+            (key, "not_null", F.col(key).isNull() if key in present else F.lit(True))
+        ]
         for t, col, limit in schemas.LENGTH_RULES:
             if t == name:
-                rules.append((col, "length", F.length(F.col(col)) > F.lit(limit)))
+                rules.append((col, "length", F.length(F.col(col)) > F.lit(limit) if col in present else F.lit(False)))
+        if with_types:
+            for f in schemas.SOURCES[name].fields:
+                if f.name not in present:
+                    rules.append((f.name, "missing", F.lit(True)))
+                    continue
+                bad_type = F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()
+                same = df.schema[f.name].dataType == f.dataType
+                rules.append((f.name, "type", F.lit(False) if same else bad_type))
         counts = df.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
         stacked = [
             F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule"), F.col(f"r{i}").alias("n_bad"))

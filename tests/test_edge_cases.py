@@ -225,3 +225,19 @@ def test_session_sample_with_a_hot_key(spark):
     assert got == [(1, 1)] * 10
     few = [tuple(r) for r in quality.join_key_sample(left, right.where("website_session_id = 7"), "website_session_id").collect()]
     assert few == [(1, None)] * 3 + [(5, None), (None, None)]
+
+
+def test_schema_validation_types_and_lengths(spark):
+    # A made-up session row with a non-numeric id and a 13-character source.
+    sessions = spark.createDataFrame(
+        [("x1", "2024-01-01 00:00:00", "5", "0", "thirteen-char", None, None, "mobile", None),
+         ("7", "2024-01-01 00:00:00", "5", "0", "ok", None, None, "mobile", None)],
+        ",".join(f"{f.name} string" for f in schemas.WEBSITE_SESSIONS.fields),
+    )
+    rows = {(r.column_name, r.rule): r.n_bad for r in quality.validate_schema({"website_sessions": sessions}, with_types=True).collect()}
+    assert rows[("website_session_id", "type")] == 1
+    assert rows[("utm_source", "length")] == 1
+    assert rows[("website_session_id", "not_null")] == 0
+    assert rows[("created_at", "type")] == 0
+    default = quality.validate_schema({"website_sessions": sessions}).collect()
+    assert {r.rule for r in default} == {"not_null", "length"}
