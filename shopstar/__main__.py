@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as parquet.
 
-    spark-submit --py-files shopstar.zip -m shopstar <job> <source_dir> <output_path>
+    spark-submit --py-files shopstar.zip shopstar/__main__.py <job> <source_dir> <output_path>
     python -m shopstar <job> <source_dir> <output_path>
 
 ``<job>`` is any function name of ``shopstar.jobs`` taking (spark, source_dir).
