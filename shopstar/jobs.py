@@ -18,7 +18,7 @@ from shopstar.plans.build import build_warehouse as run_warehouse_build
 from shopstar.session import run_dir
 from shopstar.sources import exports
 from shopstar.sources.landing import land_tables
-from shopstar.sources.store import Warehouse, new_run_id
+from shopstar.sources.store import DuplicateKeyError, Warehouse, append_new_keys, new_run_id, reload_table
 from shopstar.sources.tables import read_sources, read_table
 
 
@@ -29,64 +29,110 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 # ------------------------------------------------------------------ dimensions and facts
 
 
+def _publish(
+    spark: SparkSession,
+    df: DataFrame,
+    table: str,
+    key: list[str] | None = None,
+    checks: dict[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Write ``df`` as a new version of ``table``, check ``key`` on what was written, publish it.
+
+    A repeated or NULL key rejects the whole load: the version is never published. ``checks``
+    are small tables of reported counts, written beside the table.
+    """
+    wh = Warehouse(spark, run_dir(spark, table))
+    version = new_run_id()
+    wh.write_version(df, table, version)
+    written = wh.read_version(table, version)
+    if key and quality.check_primary_key(written, key).limit(1).count():
+        raise DuplicateKeyError(f"{table}: the load repeats a key {key}; nothing published")
+    for name, report in (checks or {}).items():
+        wh.write_version(report, f"{table}_{name}", version)
+    wh.publish(version, {table: version})
+    return wh.table(table)
+
+
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.dim_date(_t(spark, source_dir, "shop_orders"))
+    """Order days appended to the date dimension; existing dates are never added again."""
+    path = f"{run_dir(spark, 'dim_date')}/dim_date"
+    append_new_keys(spark, warehouse.dim_date(_t(spark, source_dir, "shop_orders")), path, ["date"])
+    return spark.read.parquet(path)
 
 
 def build_dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.dim_calendar(_t(spark, source_dir, "shop_orders"))
+    return _publish(spark, warehouse.dim_calendar(_t(spark, source_dir, "shop_orders")), "dim_calendar", ["date"])
 
 
 def build_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.dim_product(_t(spark, source_dir, "products"))
+    return _publish(spark, warehouse.dim_product(_t(spark, source_dir, "products")), "dim_product", ["product_id"])
 
 
 def build_dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.dim_user(_t(spark, source_dir, "users"))
+    return _publish(spark, warehouse.dim_user(_t(spark, source_dir, "users")), "dim_user", ["user_id"])
 
 
 def build_dim_landing_page(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.dim_landing_page(_t(spark, source_dir, "website_pageviews"))
+    dim = warehouse.dim_landing_page(_t(spark, source_dir, "website_pageviews"))
+    return _publish(spark, dim, "dim_landing_page", ["landing_page_id"])
 
 
 def build_dim_landing_page_utm(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.dim_landing_page_utm(
+    dim = warehouse.dim_landing_page_utm(
         _t(spark, source_dir, "website_pageviews"), _t(spark, source_dir, "website_sessions")
     )
+    return _publish(spark, dim, "dim_landing_page_utm", ["landing_page_id"])
 
 
 def build_fact_purchased_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.fact_purchased_items(_t(spark, source_dir, "order_items"), _t(spark, source_dir, "shop_orders"))
+    items, orders = _t(spark, source_dir, "order_items"), _t(spark, source_dir, "shop_orders")
+    return _publish(
+        spark,
+        warehouse.fact_purchased_items(items, orders),
+        "fact_purchased_items",
+        ["order_id", "product_id"],
+        {"items_matching_orders": quality.join_row_count(items, orders, "order_id")},
+    )
 
 
 def build_fact_returned_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.fact_returned_items(_t(spark, source_dir, "order_items"))
+    """Reloaded in full on every run; repeated (order_id, product_id) pairs are reported, kept."""
+    fact = warehouse.fact_returned_items(_t(spark, source_dir, "order_items"))
+    path = f"{run_dir(spark, 'fact_returned_items')}/fact_returned_items"
+    reload_table(fact, path)
+    written = spark.read.parquet(path)
+    repeated = quality.check_primary_key(written, ["order_id", "product_id"], "fact_returned_items")
+    repeated.write.mode("overwrite").parquet(f"{path}_repeated_pairs")
+    return written
 
 
 def build_fact_refunded_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.fact_refunded_items(
+    fact = warehouse.fact_refunded_items(
         _t(spark, source_dir, "order_item_refunds"), _t(spark, source_dir, "order_items")
     )
+    return _publish(spark, fact, "fact_refunded_items", ["return_id"])
 
 
 def build_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.fact_sales(
+    fact = warehouse.fact_sales(
         _t(spark, source_dir, "order_items"),
         _t(spark, source_dir, "shop_orders"),
         _t(spark, source_dir, "order_item_refunds"),
     )
+    return _publish(spark, fact, "fact_sales")
 
 
 def build_fact_returns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.fact_returns(
+    fact = warehouse.fact_returns(
         _t(spark, source_dir, "order_item_refunds"),
         _t(spark, source_dir, "order_items"),
         _t(spark, source_dir, "shop_orders"),
     )
+    return _publish(spark, fact, "fact_returns")
 
 
 def order_detail_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.order_detail(
+    extract = warehouse.order_detail(
         _t(spark, source_dir, "shop_orders"),
         _t(spark, source_dir, "users"),
         _t(spark, source_dir, "website_sessions"),
@@ -94,6 +140,7 @@ def order_detail_extract(spark: SparkSession, source_dir: str) -> DataFrame:
         _t(spark, source_dir, "products"),
         _t(spark, source_dir, "order_items"),
     )
+    return _publish(spark, extract, "order_detail_extract")
 
 
 # ------------------------------------------------------------------ reports
@@ -271,14 +318,6 @@ def slice_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ landing, checks and repairs
 
 
-def _write_new_version(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    """Write ``df`` as a new version of ``table`` in a fresh folder and return what was written."""
-    wh = Warehouse(spark, run_dir(spark, table))
-    version = new_run_id()
-    wh.write_version(df, table, version)
-    return wh.read_version(table, version)
-
-
 def land_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return land_tables(read_sources(spark, source_dir), run_dir(spark, "landed"))
 
@@ -297,12 +336,12 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
     cleaned = quality.clean_source(_t(spark, source_dir, "users"), "user_id")
-    return _write_new_version(spark, cleaned, "users_clean")
+    return _publish(spark, cleaned, "users_clean", ["user_id"])
 
 
 def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
     cleaned = quality.clean_source(_t(spark, source_dir, "products"), "product_id")
-    return _write_new_version(spark, cleaned, "products_clean")
+    return _publish(spark, cleaned, "products_clean", ["product_id"])
 
 
 def source_time_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,21 +350,47 @@ def source_time_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repair_pageview_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan pageviews removed; orphan counts and ids are written beside the new version,
+    which is published only once the reference to sessions holds."""
     pageviews = _t(spark, source_dir, "website_pageviews")
     sessions = _t(spark, source_dir, "website_sessions")
-    repaired = quality.delete_orphans(pageviews, sessions, "website_session_id")
-    return _write_new_version(spark, repaired, "website_pageviews")
+    key = "website_session_id"
+    wh = Warehouse(spark, run_dir(spark, "website_pageviews"))
+    version = new_run_id()
+    wh.write_version(quality.check_foreign_key(pageviews, sessions, key), "orphan_rows_before", version)
+    wh.write_version(quality.orphan_keys(pageviews, sessions, key), "orphan_session_ids", version)
+    wh.write_version(quality.delete_orphans(pageviews, sessions, key), "website_pageviews", version)
+    repaired = wh.read_version("website_pageviews", version)
+    after = quality.check_foreign_key(repaired, sessions, key).first()["n_bad"]
+    if after:
+        raise RuntimeError(f"{after} orphan pageviews remain after the repair; nothing published")
+    wh.publish(version, {"website_pageviews": version})
+    return wh.table("website_pageviews")
 
 
 def backfill_order_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing order sessions filled; the before-counts and the buyers still without a session
+    are written beside the new version."""
     orders = _t(spark, source_dir, "shop_orders")
     sessions = _t(spark, source_dir, "website_sessions")
-    return _write_new_version(spark, quality.backfill_session_id(orders, sessions), "shop_orders")
+    filled = quality.backfill_session_id(orders, sessions)
+    checks = {
+        "orders_without_user_session_before": quality.count_orders_without_session(orders, sessions),
+        "orders_without_session_id_before": quality.count_unattributed_orders(orders, sessions, fan_out=False),
+        "buyers_still_without_session": quality.users_without_session(orders, sessions),
+    }
+    return _publish(spark, filled, "shop_orders", ["order_id"], checks)
 
 
 def dedupe_pageviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per pageview id; the number of rows removed is written beside the table."""
     pageviews = _t(spark, source_dir, "website_pageviews")
-    return _write_new_version(spark, quality.dedupe_rows(pageviews, ["website_pageview_id"]), "website_pageviews")
+    deduped = quality.dedupe_rows(pageviews, ["website_pageview_id"])
+    # Distinct over a struct so that a NULL id, kept once, is counted once.
+    counts = pageviews.agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_distinct(F.struct("website_pageview_id")).alias("rows_kept")
+    ).withColumn("rows_removed", F.col("rows_read") - F.col("rows_kept"))
+    return _publish(spark, deduped, "website_pageviews", ["website_pageview_id"], {"dedupe_counts": counts})
 
 
 def pageview_order_session_sample(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -372,7 +437,7 @@ def upsert_pageviews_from_exports(spark: SparkSession, source_dir: str) -> DataF
     """The pageview table with every export record merged in, latest delivery winning."""
     records = exports.valid_records(exports.parse_lines(_t(spark, source_dir, "pageview_export_lines")))
     merged = exports.upsert_pageviews(_t(spark, source_dir, "website_pageviews"), records)
-    return _write_new_version(spark, merged, "website_pageviews")
+    return _publish(spark, merged, "website_pageviews", ["website_pageview_id"])
 
 
 # ------------------------------------------------------------------ analytics
@@ -438,12 +503,16 @@ def session_conversion_model(spark: SparkSession, source_dir: str) -> DataFrame:
     # Features feed both the fit and the scoring: computed once, kept for the job's duration.
     features = models.session_features(sessions, _t(spark, source_dir, "website_pageviews")).persist()
     model = models.train_conversion_model(features, models.conversion_labels(sessions, orders), cutoff)
-    written = _write_new_version(spark, models.score_sessions(model, features, cutoff), "session_conversion_scores")
-    features.unpersist()
-    models.conversion_quality(written, sessions, orders).write.mode("overwrite").parquet(
-        run_dir(spark, "session_conversion_quality")
+    scores = models.score_sessions(model, features, cutoff)
+    published = _publish(
+        spark,
+        scores,
+        "session_conversion_scores",
+        ["website_session_id"],
+        {"quality": models.conversion_quality(scores, sessions, orders)},
     )
-    return written
+    features.unpersist()
+    return published
 
 
 def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -68,3 +68,15 @@ def test_publish_is_all_or_nothing(spark, sf001):
     assert wh.table("dim_date").count() == days.count()
     wh.publish_replacing("v2", {"dim_date": "v2"})
     assert wh.table("dim_date").count() == 5
+
+
+def test_dimension_load_with_a_repeated_key_is_rejected_whole(spark, sf001):
+    from shopstar import jobs
+    from shopstar.plans.warehouse import dim_product
+
+    products = read_table(spark, sf001, "products")
+    doubled = dim_product(products).unionByName(dim_product(products).limit(1))
+    with pytest.raises(store.DuplicateKeyError):
+        jobs._publish(spark, doubled, "dim_product", ["product_id"])
+    ok = jobs._publish(spark, dim_product(products), "dim_product", ["product_id"])
+    assert ok.count() == products.count()
