@@ -7,6 +7,8 @@ folder (``spark.checkpoint.dir``) and return what they published.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -34,12 +36,13 @@ def _publish(
     df: DataFrame,
     table: str,
     key: list[str] | None = None,
-    checks: dict[str, DataFrame] | None = None,
+    checks: dict[str, DataFrame | Callable[[DataFrame], DataFrame]] | None = None,
 ) -> DataFrame:
     """Write ``df`` as a new version of ``table``, check ``key`` on what was written, publish it.
 
     A repeated or NULL key rejects the whole load: the version is never published. ``checks``
-    are small tables of reported counts, written beside the table.
+    are small tables of reported counts, written beside the table; a callable check is given
+    the written version, so it reads the stored rows instead of recomputing them.
     """
     wh = Warehouse(spark, run_dir(spark, table))
     version = new_run_id()
@@ -48,7 +51,7 @@ def _publish(
     if key and quality.check_primary_key(written, key).limit(1).count():
         raise DuplicateKeyError(f"{table}: the load repeats a key {key}; nothing published")
     for name, report in (checks or {}).items():
-        wh.write_version(report, f"{table}_{name}", version)
+        wh.write_version(report(written) if callable(report) else report, f"{table}_{name}", version)
     wh.publish(version, {table: version})
     return wh.table(table)
 
@@ -509,7 +512,7 @@ def session_conversion_model(spark: SparkSession, source_dir: str) -> DataFrame:
         scores,
         "session_conversion_scores",
         ["website_session_id"],
-        {"quality": models.conversion_quality(scores, sessions, orders)},
+        {"quality": lambda written: models.conversion_quality(written, sessions, orders)},
     )
     features.unpersist()
     return published
