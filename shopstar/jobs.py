@@ -427,20 +427,29 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def land_pageview_exports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed records of the valid export lines; invalid lines go to a quarantine table."""
-    parsed = exports.parse_lines(_t(spark, source_dir, "pageview_export_lines"))
-    wh = Warehouse(spark, run_dir(spark, "pageview_exports"))
-    version = new_run_id()
-    wh.write_version(exports.quarantine(parsed), "pageview_export_quarantine", version)
-    wh.write_version(exports.valid_records(parsed), "pageview_export_records", version)
-    return wh.read_version("pageview_export_records", version)
+    """Typed records of the valid export lines; invalid lines go to a quarantine table, and the
+    counts of lines read, valid and quarantined are written beside them."""
+    parsed = exports.parse_lines(_t(spark, source_dir, "pageview_export_lines")).persist()
+    published = _publish(
+        spark,
+        exports.valid_records(parsed),
+        "pageview_export_records",
+        checks={"quarantine": exports.quarantine(parsed), "line_counts": exports.line_counts(parsed)},
+    )
+    parsed.unpersist()
+    return published
 
 
 def upsert_pageviews_from_exports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The pageview table with every export record merged in, latest delivery winning."""
-    records = exports.valid_records(exports.parse_lines(_t(spark, source_dir, "pageview_export_lines")))
-    merged = exports.upsert_pageviews(_t(spark, source_dir, "website_pageviews"), records)
-    return _publish(spark, merged, "website_pageviews", ["website_pageview_id"])
+    """The pageview table with every valid export record merged in, latest delivery winning;
+    malformed lines are quarantined beside the new version, never merged."""
+    parsed = exports.parse_lines(_t(spark, source_dir, "pageview_export_lines")).persist()
+    merged = exports.upsert_pageviews(_t(spark, source_dir, "website_pageviews"), exports.valid_records(parsed))
+    published = _publish(
+        spark, merged, "website_pageviews", ["website_pageview_id"], {"quarantine": exports.quarantine(parsed)}
+    )
+    parsed.unpersist()
+    return published
 
 
 # ------------------------------------------------------------------ analytics
