@@ -572,3 +572,11 @@ def orders_by_first_page(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.orders_by_page(
         _t(spark, source_dir, "website_pageviews"), _t(spark, source_dir, "shop_orders"), first_only=True
     )
+
+
+def conversion_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.conversion_by_month(_t(spark, source_dir, "website_sessions"), _t(spark, source_dir, "shop_orders"))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.cohort_retention(_t(spark, source_dir, "shop_orders"))

@@ -193,3 +193,53 @@ def approx_orders_by_page(pageviews: DataFrame, orders: DataFrame, rsd: float =
         .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("number_of_orders"))
         .orderBy(F.desc("number_of_orders"))
     )
+
+
+# ------------------------------------------------------------------ trends
+
+
+def conversion_by_month(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sessions per month, sessions with at least one order, and their ratio."""
+    converted = (
+        orders.select("website_session_id").where(F.col("website_session_id").isNotNull()).distinct()
+        .withColumn("converted", F.lit(1))
+    )
+    return (
+        sessions.select("website_session_id", dates.month_label("created_at").alias("month"))
+        .join(converted, "website_session_id", "left")
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.coalesce(F.sum("converted"), F.lit(0)).cast("bigint").alias("converted_sessions"),
+        )
+        .withColumn("conversion_rate", F.col("converted_sessions") / F.col("sessions"))
+        .orderBy("month")
+    )
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Buyers by the month of their first order (cohort) and how many order again k months on.
+
+    The first order month is a per-buyer minimum (partial aggregation), then each buyer's
+    active months are reduced to distinct (buyer, month) pairs before meeting it, so a buyer
+    with a huge number of orders costs one row per active month.
+    """
+    month = F.trunc(F.to_date("created_at"), "month")
+    active = (
+        orders.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+        .select("user_id", month.alias("active_month"))
+        .distinct()
+    )
+    first = active.groupBy("user_id").agg(F.min("active_month").alias("cohort_month"))
+    offsets = active.join(first, "user_id").select(
+        F.date_format("cohort_month", "yyyy-MM").alias("cohort_month"),
+        F.months_between("active_month", "cohort_month").cast("int").alias("months_since_first"),
+        "user_id",
+    )
+    counts = offsets.groupBy("cohort_month", "months_since_first").agg(F.count(F.lit(1)).alias("buyers"))
+    sizes = counts.where(F.col("months_since_first") == 0).select("cohort_month", F.col("buyers").alias("cohort_size"))
+    return (
+        counts.join(sizes, "cohort_month")
+        .withColumn("retention_rate", F.col("buyers") / F.col("cohort_size"))
+        .orderBy("cohort_month", "months_since_first")
+    )

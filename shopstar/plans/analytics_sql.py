@@ -82,3 +82,31 @@ SELECT o.user_id, count(*) AS orders, min(o.created_at) AS first_order_at, max(o
 FROM o LEFT JOIN r ON o.user_id = r.user_id
 GROUP BY 1
 """
+
+CONVERSION_BY_MONTH = """
+SELECT strftime(s.created_at, '%Y-%m') AS month, count(*) AS sessions,
+       CAST(count(*) FILTER (WHERE c.website_session_id IS NOT NULL) AS BIGINT) AS converted_sessions,
+       count(*) FILTER (WHERE c.website_session_id IS NOT NULL) / count(*) AS conversion_rate
+FROM website_sessions s
+LEFT JOIN (SELECT DISTINCT website_session_id FROM shop_orders) c ON s.website_session_id = c.website_session_id
+GROUP BY 1 ORDER BY 1
+"""
+
+COHORT_RETENTION = """
+WITH active AS (
+  SELECT DISTINCT user_id, date_trunc('month', created_at)::DATE AS m
+  FROM shop_orders WHERE user_id IS NOT NULL AND created_at IS NOT NULL
+),
+first AS (SELECT user_id, min(m) AS c FROM active GROUP BY 1),
+counts AS (
+  SELECT strftime(f.c, '%Y-%m') AS cohort_month,
+         CAST(date_diff('month', f.c, a.m) AS INTEGER) AS months_since_first,
+         count(*) AS buyers
+  FROM active a JOIN first f ON a.user_id = f.user_id
+  GROUP BY 1, 2
+)
+SELECT c.cohort_month, c.months_since_first, c.buyers, s.buyers AS cohort_size,
+       c.buyers / s.buyers AS retention_rate
+FROM counts c JOIN counts s ON c.cohort_month = s.cohort_month AND s.months_since_first = 0
+ORDER BY 1, 2
+"""

@@ -15,6 +15,8 @@ EXACT = [
     ("checkout_funnel_by_month", analytics_sql.CHECKOUT_FUNNEL_BY_MONTH),
     ("refund_rate_by_product", analytics_sql.REFUND_RATE_BY_PRODUCT),
     ("customer_value_summary", analytics_sql.CUSTOMER_VALUE_SUMMARY),
+    ("conversion_by_month", analytics_sql.CONVERSION_BY_MONTH),
+    ("cohort_retention", analytics_sql.COHORT_RETENTION),
 ]
 
 

@@ -18,6 +18,7 @@ LAZY_JOBS = [
     "build_fact_returns", "build_fact_purchased_items", "order_detail_extract", "validate_source_schema",
     "check_primary_keys", "check_foreign_keys", "landing_page_performance", "checkout_funnel_by_month",
     "refund_rate_by_product", "customer_value_summary", "approx_orders_by_page", "revenue_forecast",
+    "conversion_by_month", "cohort_retention", "orders_by_first_page", "orders_by_device_own_session",
 ]
 
 
