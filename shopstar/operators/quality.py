@@ -197,7 +197,7 @@ def count_orders_without_session(orders: DataFrame, sessions: DataFrame) -> Data
 def count_unattributed_orders(orders: DataFrame, sessions: DataFrame, fan_out: bool = True) -> DataFrame:
     """One row: orders with a NULL session id.
 
-    With ``fan_out`` (the original count) an order whose buyer has k >= 1 sessions counts k
+    With ``fan_out`` (the established count) an order whose buyer has k >= 1 sessions counts k
     times; otherwise each order counts once. Sessions are first counted per user.
     """
     missing = orders.where(F.col("website_session_id").isNull())

@@ -8,7 +8,7 @@ Plan shape, applied throughout:
 * Month parameters become ranges on the raw timestamp, which Spark pushes into the parquet
   scan, instead of ``date_format(ts) = month``, which it cannot push.
 * Means are ``sum / count(*)`` rounded once from exact integers (``functions.numeric``), so
-  rows with NULL cost still count in the divisor, as in the original reports.
+  rows with NULL cost still count in the divisor, as these reports have always defined them.
 * Top-k reports end in ``orderBy(...).limit(k)`` with full tie-breakers, which Spark runs as
   a per-partition top-k (``TakeOrderedAndProject``) rather than a global sort.
 * Single-partition windows (year-over-year lags) run only over already-aggregated rows, one
@@ -252,7 +252,7 @@ def orders_by_page(pageviews: DataFrame, orders: DataFrame, first_only: bool = F
 def orders_by_device(sessions: DataFrame, orders: DataFrame, via: str = "user_id") -> DataFrame:
     """Distinct orders per device type.
 
-    ``via='user_id'`` (the original report) counts an order under every device its buyer ever
+    ``via='user_id'`` (the established report) counts an order under every device its buyer ever
     used; ``via='website_session_id'`` uses only the device of the order's own session.
     """
     devices = sessions.select(via, "device_type").where(F.col(via).isNotNull()).distinct()
@@ -393,8 +393,9 @@ def purchasing_cities(
 ) -> DataFrame:
     """Distinct billing cities (NULL included) of users with an order in the month.
 
-    By default the range ends at 00:00:00 of the month's last day, inclusive, as the original
-    query's ``BETWEEN`` on date text did; ``whole_last_day=True`` takes the whole month.
+    By default the range ends at 00:00:00 of the month's last day, inclusive (a ``BETWEEN`` on
+    the first and last dates, as this report has always been run); ``whole_last_day=True``
+    takes the whole month.
     """
     first, last = dates.month_days(month)
     ts = F.col("created_at")

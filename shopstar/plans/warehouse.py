@@ -56,7 +56,8 @@ def dim_product(products: DataFrame) -> DataFrame:
 def dim_user(users: DataFrame, with_billing: bool = False) -> DataFrame:
     """Distinct users with names and email.
 
-    The billing columns are declared but, by default, left NULL as the original load left them;
+    The billing columns are declared but, by default, left NULL for compatibility with existing
+    loads;
     ``with_billing=True`` fills them from the source.
     """
     if with_billing:
@@ -158,7 +159,7 @@ def fact_purchased_items(items: DataFrame, orders: DataFrame, date_only: bool =
 
 
 def fact_returned_items(items: DataFrame, limit: int | None = None) -> DataFrame:
-    """The first returns fact as originally loaded: every order item as one returned item.
+    """The compatibility returns fact: every order item counted as one returned item.
 
     Rows are dated by the item. Repeated (order_id, product_id) pairs are kept. ``limit`` keeps
     the lowest item ids, a deterministic stand-in for a bare row cap.
