@@ -1,8 +1,10 @@
 """Runnable jobs: each takes (spark, source_dir) and returns its result as a DataFrame.
 
 ``source_dir`` is a folder holding the shop source tables as ``<name>.parquet``. Jobs that
-write tables (landing, the warehouse build, repairs) write under the session's shared work
-folder (``spark.checkpoint.dir``) and return what they published.
+build, clean or repair a table write it under the session's shared work folder
+(``spark.checkpoint.dir``) as a new version, check its key on what was written, publish it
+only when the check passes, and return the published table; the counts their loads report
+are written beside it. Report jobs return lazy DataFrames for the caller to collect or write.
 """
 
 from __future__ import annotations
@@ -10,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from shopstar import schemas
