@@ -26,6 +26,9 @@ SKEW_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # Keep every stage's tasks: coalescing tiny local stages into one task would leave the
+    # next stage a single map task, and a partition is split only at map-task boundaries.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
@@ -86,10 +89,19 @@ def test_exact_under_forced_skew_splitting(spark, skewed, skew_settings, name, s
     assert_same_rows(getattr(jobs, name)(spark, skewed), duck_for(skewed), sql)
 
 
-def test_skewed_join_is_split(spark, skewed, skew_settings):
-    pageviews = spark.read.parquet(f"{skewed}/website_pageviews.parquet")
-    sessions = spark.read.parquet(f"{skewed}/website_sessions.parquet")
-    joined = pageviews.join(sessions.select("website_session_id", "utm_campaign"), "website_session_id")
-    joined.collect()
-    final_plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+@pytest.mark.parametrize("name", ["build_dim_landing_page_utm", "order_detail_extract"])
+def test_skewed_join_is_split(spark, skewed, skew_settings, name):
+    from shopstar.plans import warehouse
+    from shopstar.sources.tables import read_sources
+
+    src = read_sources(spark, skewed)
+    if name == "order_detail_extract":
+        df = warehouse.order_detail(
+            src["shop_orders"], src["users"], src["website_sessions"], src["website_pageviews"], src["products"],
+            src["order_items"],
+        )
+    else:
+        df = warehouse.dim_landing_page_utm(src["website_pageviews"], src["website_sessions"])
+    df.collect()
+    final_plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "skew=true" in final_plan
