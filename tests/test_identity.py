@@ -67,3 +67,28 @@ def test_components_chain_through_long_paths(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)], "src long, dst long")
     got = {r.id: r.component for r in connected_components(vertices, edges).collect()}
     assert all(got[i] == 1 for i in range(1, 41)) and got[100] == 100
+
+
+def test_clusters_with_a_giant_shared_email(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from shopstar.operators.identity import user_identity_clusters
+
+    from .test_skew import SKEW_CONF
+
+    users = read_table(spark, sf001, "users")
+    # Made-up hot key: a third of the accounts get one shared address.
+    hot = users.withColumn(
+        "email", F.when(F.col("user_id") % 3 == 0, F.lit("shared@example.com")).otherwise(F.col("email"))
+    ).repartition(8)
+    before = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        got = {r.user_id: (r.cluster_id, r.cluster_size) for r in user_identity_clusters(hot).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    want = union_find_clusters(hot.collect())
+    assert got == want
+    assert max(size for _, size in got.values()) >= users.count() // 3
