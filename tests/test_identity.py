@@ -91,4 +91,4 @@ def test_clusters_with_a_giant_shared_email(spark, sf001):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     want = union_find_clusters(hot.collect())
     assert got == want
-    assert max(size for _, size in got.values()) >= users.count() // 3
+    assert max(size for _, size in got.values()) >= users.select("user_id").distinct().count() // 3
