@@ -151,6 +151,12 @@ def build_warehouse(
     problems = [name for name, bad in broken.items() if bad]
     if quality.check_foreign_key(pageviews, sessions, "website_session_id").first()["n_bad"]:
         problems.append("website_pageviews -> website_sessions")
+    # Every item of an existing order is either still sold or returned, never both or neither.
+    sold = built["fact_sales"].agg(F.sum("revenue")).first()[0] or 0
+    returned = built["fact_returns"].agg(F.sum("lost_revenue")).first()[0] or 0
+    ordered = items.join(orders.select("order_id"), "order_id", "left_semi").agg(F.sum("price_usd")).first()[0] or 0
+    if sold + returned != ordered:
+        problems.append("fact_sales + fact_returns revenue")
     if problems:
         raise KeyCheckError(f"key checks failed for {problems}; nothing published")
 

@@ -137,7 +137,8 @@ def revenue_forecast(orders: DataFrame, horizon: int = 12) -> DataFrame:
     The model is a linear regression of revenue on the month index (trend) and the calendar
     month (season), fitted on the monthly series; the series has one row per month, so the
     fit is small whatever the order volume. Output: month ('yyyy-MM'), revenue (NULL for
-    future months), forecast_revenue and is_forecast.
+    future months), forecast_revenue with an approximate 95% band (forecast_low,
+    forecast_high) and is_forecast.
     """
     history = monthly_revenue(orders)
     bounds = history.agg(F.max("month_start").alias("last_month"), F.max("t").alias("last_t"))
@@ -156,9 +157,21 @@ def revenue_forecast(orders: DataFrame, horizon: int = 12) -> DataFrame:
     train = history.withColumn("t_d", F.col("t").cast("double")).withColumn("y", F.col("revenue").cast("double"))
     model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
     every = history.unionByName(future).withColumn("t_d", F.col("t").cast("double"))
-    return model.transform(every).select(
-        F.date_format("month_start", "yyyy-MM").alias("month"),
-        "revenue",
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_revenue"),
-        F.col("revenue").isNull().alias("is_forecast"),
-    ).orderBy("month")
+    scored = model.transform(every)
+    # Approximate 95% band from the spread of the fit's residuals on the history (one row per
+    # month, so this aggregate is small).
+    residual = F.when(F.col("revenue").isNotNull(), F.col("revenue").cast("double") - F.col("prediction"))
+    sigma = F.stddev_samp(residual).over(Window.partitionBy())
+    band = F.lit(1.96) * F.coalesce(F.col("sigma"), F.lit(0.0))
+    return (
+        scored.withColumn("sigma", sigma)
+        .select(
+            F.date_format("month_start", "yyyy-MM").alias("month"),
+            "revenue",
+            F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_revenue"),
+            F.greatest(F.col("prediction") - band, F.lit(0.0)).alias("forecast_low"),
+            (F.col("prediction") + band).alias("forecast_high"),
+            F.col("revenue").isNull().alias("is_forecast"),
+        )
+        .orderBy("month")
+    )
