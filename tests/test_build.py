@@ -64,3 +64,13 @@ def test_repaired_tables_hold_their_keys(spark, sf001):
     assert pv.join(sessions, "website_session_id", "left_anti").where("website_session_id is not null").count() == 0
     landed = wh.read_version("landed_shop_orders", "k1")
     assert landed.schema == schemas.SHOP_ORDERS
+
+
+def test_month_filter_prunes_published_fact_partitions(spark, sf001):
+    root = run_dir(spark, "wh-prune")
+    build.build_warehouse(read_sources(spark, sf001), root, run_id="p1")
+    sales = Warehouse(spark, root).table("fact_sales").where(F.col("month") == "2024-06")
+    plan = sales._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "(month#" in plan
+    assert sales.where(F.date_format("date", "yyyy-MM") != "2024-06").count() == 0
+    assert sales.count() > 0
