@@ -570,10 +570,11 @@ def slice_fact(
         if key in fact.columns and any(c in mentioned for c in dim.columns if c != key):
             needed.append((dim, key))
     keep = [c for c in fact.columns if c in mentioned or any(c == k for _, k in needed)]
-    partial = fact.groupBy(*keep).agg(*[F.sum(col).alias(out) for out, col in measures.items()])
+    # Partial sums get private names: a filtered fact column may also be a measure.
+    partial = fact.groupBy(*keep).agg(*[F.sum(col).alias(f"__sum_{out}") for out, col in measures.items()])
     joined = partial
     for dim, key in needed:
         joined = joined.join(dim, key)
     if where:
         joined = joined.where(F.expr(where))
-    return joined.groupBy(*by).agg(*[F.sum(out).alias(out) for out in measures]).orderBy(*by)
+    return joined.groupBy(*by).agg(*[F.sum(f"__sum_{out}").alias(out) for out in measures]).orderBy(*by)

@@ -241,3 +241,28 @@ def test_schema_validation_types_and_lengths(spark):
     assert rows[("created_at", "type")] == 0
     default = quality.validate_schema({"website_sessions": sessions}).collect()
     assert {r.rule for r in default} == {"not_null", "length"}
+
+
+def test_slice_fact_joins_only_needed_dimensions(spark):
+    fact = spark.createDataFrame(
+        [(dt.date(2022, 1, 1), 5, 1, 2, D("10.00")), (dt.date(2022, 1, 2), 5, 2, 1, D("5.00")),
+         (dt.date(2023, 1, 1), 6, 1, 4, D("7.00"))],
+        "date date, product_id long, user_id long, items_sold long, revenue decimal(20,2)",
+    )
+    products = spark.createDataFrame([(5, "Lamp"), (6, "Chair")], "product_id long, product_name string")
+    users = spark.createDataFrame([(1, "Estelland"), (2, "Norvania")], "user_id long, billing_country string")
+    out = reports.slice_fact(
+        fact,
+        {"product": (products, "product_id"), "user": (users, "user_id")},
+        by=["product_name"],
+        measures={"items_sold": "items_sold", "revenue": "revenue"},
+        where="items_sold >= 2",
+    )
+    assert [tuple(r) for r in out.collect()] == [("Chair", 4, D("7.00")), ("Lamp", 2, D("10.00"))]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "billing_country" not in plan
+    by_country = reports.slice_fact(
+        fact, {"product": (products, "product_id"), "user": (users, "user_id")}, ["billing_country"],
+        {"revenue": "revenue"}, where="product_name = 'Lamp'",
+    )
+    assert [tuple(r) for r in by_country.collect()] == [("Estelland", D("10.00")), ("Norvania", D("5.00"))]
