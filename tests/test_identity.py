@@ -92,3 +92,22 @@ def test_clusters_with_a_giant_shared_email(spark, sf001):
     want = union_find_clusters(hot.collect())
     assert got == want
     assert max(size for _, size in got.values()) >= users.select("user_id").distinct().count() // 3
+
+
+def test_links_chain_and_blanks_never_link(spark):
+    from shopstar import schemas
+    from shopstar.operators.identity import user_identity_clusters
+
+    # Made-up accounts: 1-2 share an email (case and spaces differ), 2-3 share name and city,
+    # 4 and 5 have blank emails and no city, 6 repeats 1's row exactly.
+    rows = [
+        (1, "Ana", "Lind", " Ana@Mail.test ", "Oslo", None, None),
+        (2, "Ana", "Lind", "ana@mail.test", "Bergen", None, None),
+        (3, " ana", "LIND ", None, "bergen", None, None),
+        (4, "Bo", "Berg", "  ", None, None, None),
+        (5, "Bo", "Berg", "", None, None, None),
+        (1, "Ana", "Lind", " Ana@Mail.test ", "Oslo", None, None),
+    ]
+    users = spark.createDataFrame(rows, schemas.USERS)
+    got = {r.user_id: (r.cluster_id, r.cluster_size) for r in user_identity_clusters(users).collect()}
+    assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1)}
