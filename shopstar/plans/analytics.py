@@ -8,7 +8,7 @@ inside each map task instead of landing whole in one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar import schemas
@@ -220,26 +220,30 @@ def conversion_by_month(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """Buyers by the month of their first order (cohort) and how many order again k months on.
 
-    The first order month is a per-buyer minimum (partial aggregation), then each buyer's
-    active months are reduced to distinct (buyer, month) pairs before meeting it, so a buyer
-    with a huge number of orders costs one row per active month.
+    Each buyer's set of active months is collected in one shuffle by buyer (with map-side
+    partial sets). The set is bounded by the calendar, at most twelve months a year, however
+    many orders the buyer placed, so even a buyer with a third of all orders is one small row.
+    Its smallest month is the cohort; cohort sizes come from a window over the cohort's month
+    offsets, again bounded by the calendar.
     """
     month = F.trunc(F.to_date("created_at"), "month")
-    active = (
+    per_buyer = (
         orders.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-        .select("user_id", month.alias("active_month"))
-        .distinct()
+        .groupBy("user_id")
+        .agg(F.collect_set(month).alias("months"))
     )
-    first = active.groupBy("user_id").agg(F.min("active_month").alias("cohort_month"))
-    offsets = active.join(first, "user_id").select(
-        F.date_format("cohort_month", "yyyy-MM").alias("cohort_month"),
-        F.months_between("active_month", "cohort_month").cast("int").alias("months_since_first"),
-        "user_id",
+    active = per_buyer.select(F.array_min("months").alias("cohort"), F.explode("months").alias("active_month"))
+    counts = (
+        active.select(
+            F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+            F.months_between("active_month", "cohort").cast("int").alias("months_since_first"),
+        )
+        .groupBy("cohort_month", "months_since_first")
+        .agg(F.count(F.lit(1)).alias("buyers"))
     )
-    counts = offsets.groupBy("cohort_month", "months_since_first").agg(F.count(F.lit(1)).alias("buyers"))
-    sizes = counts.where(F.col("months_since_first") == 0).select("cohort_month", F.col("buyers").alias("cohort_size"))
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
     return (
-        counts.join(sizes, "cohort_month")
+        counts.withColumn("cohort_size", size)
         .withColumn("retention_rate", F.col("buyers") / F.col("cohort_size"))
         .orderBy("cohort_month", "months_since_first")
     )
