@@ -439,11 +439,14 @@ def product_sales_by_device(
     order_device = _session_orders(orders).join(
         sessions.select("website_session_id", "device_type"), "website_session_id"
     )
-    per_order = items.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    # Items meet their order's device directly (an order has only a few items, so summing
+    # per order first would cost a shuffle and save almost nothing); the partial aggregation
+    # by (device, product) then folds the rows before the next shuffle.
     per_device = (
-        per_order.join(order_device.select("order_id", "device_type"), "order_id")
+        items.select("order_id", "product_id")
+        .join(order_device.select("order_id", "device_type"), "order_id")
         .groupBy("device_type", "product_id")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     names = products.select("product_id", "product_name").distinct()
     return (
