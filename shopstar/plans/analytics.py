@@ -135,11 +135,13 @@ def customer_value_summary(orders: DataFrame, items: DataFrame, refunds: DataFra
         F.sum("price_usd").cast(schemas.MONEY_SUM).alias("revenue"),
         F.sum("items_purchased").cast("bigint").alias("items"),
     )
+    # Item ids are unique and refunded ids are de-duplicated, so each refunded item joins once
+    # and a plain count per order is its number of distinct refunded items.
     refunded = (
         items.select("order_item_id", "order_id")
         .join(refunded_item_ids(refunds), "order_item_id")
         .groupBy("order_id")
-        .agg(F.count_distinct("order_item_id").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
         .join(buyers.select("order_id", "user_id"), "order_id")
         .groupBy("user_id")
         .agg(F.sum("n").alias("refunded_items"))
