@@ -47,10 +47,11 @@ def session_entries(pageviews: DataFrame) -> DataFrame:
 
 
 def orders_per_session(orders: DataFrame) -> DataFrame:
+    """Orders per session (order ids are unique, so a count is the distinct count)."""
     return (
         orders.where(F.col("website_session_id").isNotNull())
         .groupBy("website_session_id")
-        .agg(F.count_distinct("order_id").alias("n_orders"))
+        .agg(F.count(F.lit(1)).alias("n_orders"))
     )
 
 

@@ -241,10 +241,12 @@ def orders_by_page(pageviews: DataFrame, orders: DataFrame, first_only: bool = F
         .where(F.col("website_session_id").isNotNull())
         .distinct()
     )
+    # Order ids are unique and each order has one session, so after the (session, URL)
+    # de-duplication every (URL, order) pair occurs once: a count is the distinct count.
     return (
         pages.join(_session_orders(orders), "website_session_id")
         .groupBy("pageview_url")
-        .agg(F.count_distinct("order_id").alias("number_of_orders"))
+        .agg(F.count(F.lit(1)).alias("number_of_orders"))
         .orderBy(F.desc("number_of_orders"), F.asc_nulls_first("pageview_url"))
     )
 
@@ -257,10 +259,12 @@ def orders_by_device(sessions: DataFrame, orders: DataFrame, via: str = "user_id
     """
     devices = sessions.select(via, "device_type").where(F.col(via).isNotNull()).distinct()
     o = orders.select(via, "order_id").where(F.col(via).isNotNull())
+    # (key, device) pairs are distinct and order ids unique, so each (device, order) pair
+    # occurs once: a count is the distinct count.
     return (
         devices.join(o, via)
         .groupBy("device_type")
-        .agg(F.count_distinct("order_id").alias("number_of_orders"))
+        .agg(F.count(F.lit(1)).alias("number_of_orders"))
         .orderBy(F.desc("number_of_orders"), F.asc_nulls_first("device_type"))
     )
 
@@ -422,7 +426,9 @@ def orders_by_page_campaign(orders: DataFrame, landing: DataFrame, sessions: Dat
         .join(s, "website_session_id")
         .join(pages, "website_session_id")
         .groupBy("landing_page", "utm_campaign", "utm_source")
-        .agg(F.count_distinct("order_id").alias("order_count"))
+        # Unique orders, one session each, unique session rows, distinct (session, page):
+        # every (page, order) pair occurs once, so a count is the distinct count.
+        .agg(F.count(F.lit(1)).alias("order_count"))
         .orderBy(
             F.desc("order_count"),
             F.asc_nulls_first("landing_page"),
@@ -513,7 +519,8 @@ def orders_by_campaign(orders: DataFrame, sessions: DataFrame) -> DataFrame:
         _session_orders(orders)
         .join(s, "website_session_id")
         .groupBy("utm_campaign")
-        .agg(F.count_distinct("order_id").alias("order_count"))
+        # Unique orders joined to unique sessions: one row per order.
+        .agg(F.count(F.lit(1)).alias("order_count"))
         .orderBy(F.desc("order_count"), F.asc_nulls_first("utm_campaign"))
     )
 
@@ -526,7 +533,7 @@ def campaign_device_performance(sessions: DataFrame, orders: DataFrame) -> DataF
     per_session = (
         orders.where(F.col("website_session_id").isNotNull())
         .groupBy("website_session_id")
-        .agg(F.count_distinct("order_id").alias("n_orders"), F.sum("price_usd").alias("rev"))
+        .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("price_usd").alias("rev"))
     )
     s = sessions.select("website_session_id", "utm_campaign", "device_type")
     return (
