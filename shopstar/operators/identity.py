@@ -41,7 +41,7 @@ def star_edges(keys: DataFrame, key: str) -> DataFrame:
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 64) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) where component is the smallest id reachable from id through ``edges``.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` and is treated as
@@ -53,7 +53,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()
     labels = vertices.select("id", F.col("id").alias("component")).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         offers = (
             both.join(labels.select(F.col("id").alias("src"), F.col("component").alias("offer")), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -76,7 +76,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
 
 
 def user_identity_clusters(users: DataFrame) -> DataFrame:
