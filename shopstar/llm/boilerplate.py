@@ -23,18 +23,22 @@ def _lines(text: Column) -> Column:
 
 def _hash(line: Column) -> Column:
     """Lines are compared without the white space around them; blank lines get no hash."""
-    bare = F.trim(F.regexp_replace(line, "\\s+", " "))
+    bare = F.btrim(line, F.lit(" \t\r"))
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def widespread_lines(docs: DataFrame, min_sites: int = 8, site: str = "source") -> DataFrame:
+def line_hashes(docs: DataFrame, site: str = "source") -> DataFrame:
+    """(site, doc_id, line_hash) for every line that isn't blank."""
+    hashes = F.filter(F.transform(_lines(F.col("text")), _hash), lambda h: h.isNotNull())
+    return docs.select(F.col(site).cast("string").alias("site"), "doc_id", F.explode(hashes).alias("line_hash"))
+
+
+def widespread_lines(lines: DataFrame, min_sites: int = 8) -> DataFrame:
     """(line_hash, first_id): lines on at least ``min_sites`` sites and the smallest doc_id that has each.
 
-    Rows with a null site, text or doc_id don't count.
+    ``lines`` comes from line_hashes; rows with a null site or doc_id don't count.
     """
-    lines = docs.select(
-        F.col(site).cast("string").alias("site"), F.col("doc_id"), F.explode(F.transform(_lines(F.col("text")), _hash)).alias("line_hash")
-    ).dropna()
+    lines = lines.dropna()
     margin = 4 * 1.04 / math.sqrt(2**SKETCH_LOG2)
     shared = lines.groupBy("line_hash").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG2))).alias("about"), F.min("doc_id").alias("first_id")
@@ -60,10 +64,10 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = 8, site: str = "sour
     the whole; elsewhere every copy goes. A new last column, removed_lines, counts them. All rows and
     columns stay. Null texts stay null, blank lines stay, and rows without a doc_id stay as they are.
     """
-    shared = widespread_lines(docs, min_sites, site)
-    found = docs.select("doc_id", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _hash))).alias("line_hash"))
+    lines = stored(line_hashes(docs, site))
+    shared = widespread_lines(lines, min_sites)
     drops = (
-        found.join(shared, "line_hash").where(F.col("doc_id") != F.col("first_id"))
+        lines.join(shared, "line_hash").where(F.col("doc_id") != F.col("first_id"))
         .groupBy("doc_id").agg(F.collect_set("line_hash").alias("hashes"))
     )
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(drops, "doc_id", "left")

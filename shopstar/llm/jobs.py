@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm import boilerplate, mixing, packing, quality, simhash
+from shopstar.llm import boilerplate, language_model, mixing, packing, quality, simhash
 from shopstar.llm.words import id_remainder, spread, tokenizer_file
 
 
@@ -43,3 +43,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.simhash_components(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a tenth of them, drawn by hashed id, teaches nothing."""
+    docs = _table(spark, folder, "documents")
+    held_out = id_remainder("doc_id", 10) == 0
+    scored = language_model.score_texts(docs, ~held_out, tokenizer_file())
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

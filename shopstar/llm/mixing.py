@@ -68,7 +68,7 @@ def mix_sources(
     docs: DataFrame,
     max_repeat: float | None = 1.5,
     target_entropy: float | None = None,
-    block_tokens: int = 10_000_000,
+    block_tokens: int = 1_000_000,
     seed: int = 0,
 ) -> DataFrame:
     """``docs`` (doc_id, text, source) in the order and number in which to train on them.

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstar.llm.words import encoder, id_in, id_out, spread, stored, words
+from shopstar.llm.words import encoder, id_in, id_out, spread, stored
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -34,8 +34,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
         encode = encoder(vocabulary.value).encode
         for batch in batches:
             rows = []
-            for at, text in enumerate(batch["text"]):
-                ids = encode(words(text)) + end
+            for at, ids in enumerate(encode(batch["text"])):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     rows.append((at, piece, start // 4, len(part) // 4, zlib.crc32(part)))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +14,7 @@ from shopstar.session import ensure_checkpoint_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 _BREAK = "\x00"
+_LAST = object()
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -62,7 +65,7 @@ class WordEncoder:
     emptied and filled anew, which changes the speed but no result.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 500_000):
+    def __init__(self, tokenizer_json: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -75,33 +78,36 @@ class WordEncoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def learn(self, found: set[bytes]) -> None:
+    def learn(self, texts: list[list[bytes]]) -> None:
         """Encode the words not yet known, many per call, parted by a word that none of them holds."""
         if len(self.known) > self.limit:
             self.known.clear()
-        new = [w.decode("utf-8", "replace") for w in found if w not in self.known]
+        new = [w.decode() for w in set().union(*texts).difference(self.known)]
         plain = [w for w in new if _BREAK not in w]
-        for w in new:
-            if _BREAK in w:
-                self.known[w.encode()] = np.array(self._ids(w), "<u4").tobytes()
-        groups = [plain[i : i + 64] for i in range(0, len(plain), 64)]
-        joined = [f" {_BREAK} ".join(g) for g in groups]
-        for group, got in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            ids = np.array(got.ids, "<u4")
-            ends = [*np.flatnonzero(ids == self.end[0]), len(ids)]
-            at = 0
-            for w, end in zip(group, ends, strict=True):
-                self.known[w.encode()] = ids[at:end].tobytes()
-                at = end + 1
-
-    def encode(self, text_words: list[bytes]) -> bytes:
-        """The ids of one text's words as little-endian unsigned 32-bit numbers."""
-        known = self.known
-        try:
-            return b"".join([known[w] for w in text_words])
-        except KeyError:
-            self.learn(set(text_words))
-            return b"".join([self.known[w] for w in text_words])
+        if len(plain) < len(new):
+            self.known.update((w.encode(), np.array(self._ids(w), "<u4").tobytes()) for w in new if _BREAK in w)
+        joined = [f" {_BREAK} ".join(plain[i : i + 256]) for i in range(0, len(plain), 256)]
+        at = 0
+        for got in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array([*got.ids, *self.end], "<u4")
+            raw, start = ids.tobytes(), 0
+            for end in (4 * np.flatnonzero(ids == self.end[0])).tolist():
+                self.known[plain[at].encode()] = raw[start:end]
+                start, at = end + 4, at + 1
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers."""
+        waiting, size = [], 0
+        for text in itertools.chain(texts, [_LAST]):
+            if text is not _LAST:
+                waiting.append(words(text))
+                size += len(waiting[-1])
+            if text is _LAST or size > 200_000:
+                self.learn(waiting)
+                known = self.known
+                for found in waiting:
+                    yield b"".join([known[w] for w in found])
+                waiting, size = [], 0
 
 
 _ENCODERS: dict[int, WordEncoder] = {}

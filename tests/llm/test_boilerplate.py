@@ -27,12 +27,12 @@ def test_only_widespread_lines_go(spark):
 
 
 def test_odd_rows_stay(spark):
-    rows = [(i, "banner  line\r\nown " + str(i), None, f"s{i}", None) for i in range(9)]
+    rows = [(i, "  banner line\r\nown " + str(i), None, f"s{i}", None) for i in range(9)]
     rows += [(None, "banner line", None, "s1", None), (20, None, None, "s2", None), (21, "", None, None, None), (22, "banner line", None, None, None)]
     rows += [rows[3]]
     docs = spark.createDataFrame(rows, DOC_SCHEMA)
     got = sorted(((-1 if r["doc_id"] is None else r["doc_id"], r["text"], r["removed_lines"]) for r in drop_widespread_lines(docs, 8).collect()), key=str)
-    want = [(0, "banner  line\r\nown 0", 0), *((i, f"own {i}", 1) for i in range(1, 9)), (3, "own 3", 1)]
+    want = [(0, "  banner line\r\nown 0", 0), *((i, f"own {i}", 1) for i in range(1, 9)), (3, "own 3", 1)]
     want += [(-1, "banner line", 0), (20, None, 0), (21, "", 0), (22, "", 1)]
     assert got == sorted(want, key=str)
     assert drop_widespread_lines(docs.limit(0)).count() == 0
