@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm import boilerplate, language_model, mixing, packing, quality, simhash
+from shopstar.llm import boilerplate, graph_search, language_model, mixing, near_vectors, packing, quality, repeats, simhash
 from shopstar.llm.words import id_remainder, spread, tokenizer_file
 
 
@@ -51,3 +51,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_remainder("doc_id", 10) == 0
     scored = language_model.score_texts(docs, ~held_out, tokenizer_file())
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings that share a label and a cosine of at least 0.93."""
+    return near_vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every one whose vec_id is divisible by 20."""
+    vectors = _table(spark, folder, "embeddings")
+    return graph_search.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of 50 words or more that a document shares with others."""
+    return repeats.repeated_passages(_table(spark, folder, "documents"))

@@ -19,7 +19,8 @@ def test_scores_of_all_texts(spark, monkeypatch):
     monkeypatch.setattr(language_model, "TRAINER_SYMBOLS", 30_000)
     monkeypatch.setattr(language_model, "RUN_EVERY", 64)
     rng = random.Random(4)
-    texts = [made_up_text(rng, rng.randint(1, 200)) for _ in range(150)] + [None, "", " ", "Only\x00 ONCE ü x  ", made_up_text(rng, 9_000)]
+    song = made_up_text(rng, 60).split()
+    texts = [" ".join((song * 5)[i % 60 : i % 60 + rng.randint(1, 200)]) for i in range(150)] + [None, "", " ", "Only\x00 ONCE ü x  ", made_up_text(rng, 9_000)]
     docs = documents(spark, texts, "chunk word n")
     got = {r["doc_id"]: r for r in language_model.score_texts(docs, F.col("doc_id") % 5 > 0, tokenizer_file()).collect()}
     split = [(t or "").encode().lower().split() + [None] for t in texts]
