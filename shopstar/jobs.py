@@ -272,7 +272,7 @@ def product_revenue_by_quarter(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def top_refunded_products_in_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    refunded = warehouse.fact_refunded_items(
+    refunded = warehouse.refunded_items(
         _t(spark, source_dir, "order_item_refunds"), _t(spark, source_dir, "order_items")
     )
     return reports.top_refunded_products_in_month(refunded, _t(spark, source_dir, "products"))

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstar.session import ensure_checkpoint_dir
+
 _PART = "__sk_part"
 _LOCAL = "__sk_local"
 _OFFSET = "__sk_offset"
@@ -40,6 +42,10 @@ def add_surrogate_key(
         # monotonically_increasing_id is (partition index << 33) + position in the partition.
         .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
     )
+    # Written once: counts and numbers must come from the same ranges, and a second run of the
+    # range partitioning may draw other bounds.
+    ensure_checkpoint_dir(spark)
+    local = local.checkpoint()
     counts = local.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))

@@ -56,13 +56,11 @@ MONTH_PARTITIONED: dict[str, str] = {
 
 
 def by_month(df: DataFrame, date_col: str) -> DataFrame:
-    """Add the month partition column and range-partition on the date before a partitioned write.
+    """Add the month partition column and bring each month together before a partitioned write.
 
-    Each writer task then holds a contiguous date range and writes one or two month folders,
-    and a large month is spread over as many tasks as its size needs.
+    Spark splits a month, or a single busy day, over as many tasks as its size needs.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.withColumn("month", F.date_format(date_col, "yyyy-MM")).repartitionByRange(n, F.col(date_col))
+    return df.withColumn("month", F.date_format(date_col, "yyyy-MM")).hint("rebalance", F.col("month"))
 
 
 class KeyCheckError(RuntimeError):

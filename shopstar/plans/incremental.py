@@ -75,12 +75,10 @@ def refresh_fact_sales(
 def write_base(fact: DataFrame, root: str) -> None:
     """Store a full fact as the base, one folder per month.
 
-    Rows are range-partitioned on the date first, so each writer task holds a contiguous date
-    range and writes one or two month folders, however large a month grows.
+    Each month is brought together first; Spark splits it over as many tasks as its size needs.
     """
-    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     month = F.date_format("date", "yyyy-MM")
-    staged = fact.withColumn("month", month).repartitionByRange(n, F.col("date"))
+    staged = fact.withColumn("month", month).hint("rebalance", F.col("month"))
     staged.write.mode("overwrite").partitionBy("month").parquet(f"{root.rstrip('/')}/base")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -62,17 +62,11 @@ def conversion_labels(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def conversion_pipeline() -> Pipeline:
-    # One indexer over all columns: a single pass counts every column's levels.
-    indexer = StringIndexer(
-        inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
-    )
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["is_repeat"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.02, elasticNetParam=0.0, maxIter=25)
-    return Pipeline(stages=[indexer, encoder, assembler, lr])
+def conversion_pipeline(n_features: int = 4096) -> Pipeline:
+    """Hashed features of a fixed number, so that no list of categories is gathered."""
+    hasher = FeatureHasher(inputCols=[*CATEGORICAL, "is_repeat"], outputCol="features", numFeatures=n_features)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.02, elasticNetParam=0.0)
+    return Pipeline(stages=[hasher, lr])
 
 
 def train_conversion_model(features: DataFrame, labels: DataFrame, cutoff: str) -> PipelineModel:

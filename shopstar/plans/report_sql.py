@@ -406,8 +406,8 @@ WITH sales AS (
 SELECT CAST(year(s.date) AS INTEGER) AS year, p.product_name, u.billing_country,
        count(*) AS items_sold, CAST(sum(s.price_usd) AS DECIMAL(38,2)) AS revenue
 FROM sales s
-JOIN (SELECT DISTINCT product_id, product_name FROM products) p ON s.product_id = p.product_id
-JOIN (SELECT DISTINCT user_id, billing_country FROM users) u ON s.user_id = u.user_id
+LEFT JOIN (SELECT DISTINCT product_id, product_name FROM products) p ON s.product_id = p.product_id
+LEFT JOIN (SELECT DISTINCT user_id, billing_country FROM users) u ON s.user_id = u.user_id
 WHERE year(s.date) >= 2022
 GROUP BY 1, 2, 3
 ORDER BY 1, 2 NULLS FIRST, 3 NULLS FIRST

@@ -569,12 +569,14 @@ def slice_fact(
     ``dims`` maps a dimension name to (dimension DataFrame, join key shared with the fact);
     only dimensions that supply a column of ``by`` or ``where`` are joined. ``measures`` maps
     output names to fact columns to sum. ``where`` is SQL text over fact and dimension
-    columns. The fact is first summed to the grain of the fact columns and join keys it needs,
+    columns. Fact rows that a dimension doesn't know count under NULL attributes, so slices always
+    add up to the fact. The fact is first summed to the grain of the fact columns and join keys it needs,
     so each dimension join sees one row per key and period instead of every fact row.
     """
     mentioned = set(by)
     if where:
-        mentioned |= set(re.findall(r"[A-Za-z_][A-Za-z_0-9]*", where))
+        names = re.sub(r"'(?:[^'\\]|\\.)*'", " ", where)  # words inside text literals name nothing
+        mentioned |= set(re.findall(r"[A-Za-z_][A-Za-z_0-9]*", names))
     needed = []
     for dim, key in dims.values():
         if key in fact.columns and any(c in mentioned for c in dim.columns if c != key):
@@ -584,7 +586,7 @@ def slice_fact(
     partial = fact.groupBy(*keep).agg(*[F.sum(col).alias(f"__sum_{out}") for out, col in measures.items()])
     joined = partial
     for dim, key in needed:
-        joined = joined.join(dim, key)
+        joined = joined.join(dim, key, "left")
     if where:
         joined = joined.where(F.expr(where))
     return joined.groupBy(*by).agg(*[F.sum(f"__sum_{out}").alias(out) for out in measures]).orderBy(*by)

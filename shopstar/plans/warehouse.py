@@ -158,16 +158,12 @@ def fact_purchased_items(items: DataFrame, orders: DataFrame, date_only: bool =
     )
 
 
-def fact_returned_items(items: DataFrame, limit: int | None = None) -> DataFrame:
+def fact_returned_items(items: DataFrame) -> DataFrame:
     """The compatibility returns fact: every order item counted as one returned item.
 
-    Rows are dated by the item. Repeated (order_id, product_id) pairs are kept. ``limit`` keeps
-    the lowest item ids, a deterministic stand-in for a bare row cap.
+    Rows are dated by the item. Repeated (order_id, product_id) pairs are kept.
     """
-    src = items
-    if limit is not None:
-        src = src.orderBy("order_item_id").limit(limit)
-    return src.select(
+    return items.select(
         "order_id",
         "product_id",
         "price_usd",
@@ -177,14 +173,14 @@ def fact_returned_items(items: DataFrame, limit: int | None = None) -> DataFrame
     )
 
 
-def fact_refunded_items(refunds: DataFrame, items: DataFrame, start: int = 1) -> DataFrame:
-    """The corrected returns fact: one row per refund of an existing item, dated by the refund.
+def refunded_items(refunds: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per refund of an existing item, dated by the refund; an item refunded twice gives two rows.
 
-    An item refunded twice gives two rows. ``return_id`` numbers rows by refund id.
+    The rows aren't numbered, so a filter on return_date reaches the scan of the refunds.
     """
     it = items.select("order_item_id", F.col("order_id"), "product_id", "price_usd", "cogs_usd")
     rf = refunds.select("order_item_refund_id", "order_item_id", "created_at", "return_reason")
-    rows = rf.join(it, "order_item_id").select(
+    return rf.join(it, "order_item_id").select(
         "order_item_refund_id",
         "order_id",
         "product_id",
@@ -194,6 +190,11 @@ def fact_refunded_items(refunds: DataFrame, items: DataFrame, start: int = 1) ->
         "price_usd",
         "cogs_usd",
     )
+
+
+def fact_refunded_items(refunds: DataFrame, items: DataFrame, start: int = 1) -> DataFrame:
+    """The corrected returns fact: ``refunded_items`` with ``return_id``, which numbers rows by refund id."""
+    rows = refunded_items(refunds, items)
     keyed = add_surrogate_key(rows, "return_id", ["order_item_refund_id"], start=start)
     return keyed.drop("order_item_refund_id")
 

@@ -25,7 +25,8 @@ def read_csv_typed(
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("enforceSchema", "true")
+        .option("escape", '"')
+        .option("enforceSchema", "false")
         .csv(path)
     )
     # Written rather than returned: Spark refuses queries (a count, say) that would read the

@@ -15,6 +15,8 @@ never see a mix of old and new tables.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +115,12 @@ class DuplicateKeyError(RuntimeError):
     """A load would repeat a key of the target table; nothing was written."""
 
 
+def _require_key(df: DataFrame, key: list[str]) -> None:
+    missing = [c for c in key if c not in df.columns]
+    if missing:
+        raise ValueError(f"the batch lacks the key columns {missing}")
+
+
 def append_rows(spark: SparkSession, df: DataFrame, path: str, key: list[str]) -> int:
     """Insert rows into the table at ``path`` by column name; a repeated key rejects the whole batch.
 
@@ -124,7 +132,10 @@ def append_rows(spark: SparkSession, df: DataFrame, path: str, key: list[str]) -
     except AnalysisException:
         existing = None
     cols = existing.columns if existing is not None else df.columns
+    _require_key(df, key)
     batch = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(existing.schema[c].dataType).alias(c) for c in cols])
+    if not batch.where(reduce(or_, [F.col(c).isNull() for c in key])).isEmpty():
+        raise DuplicateKeyError(f"the batch has a NULL in its key {key}")
     if batch.groupBy(*key).count().where(F.col("count") > 1).limit(1).count():
         raise DuplicateKeyError(f"the batch repeats a key {key}")
     if existing is not None and batch.join(existing.select(*key), key, "left_semi").limit(1).count():
@@ -134,14 +145,20 @@ def append_rows(spark: SparkSession, df: DataFrame, path: str, key: list[str]) -
 
 
 def append_new_keys(spark: SparkSession, df: DataFrame, path: str, key: list[str]) -> int:
-    """Insert only rows whose key is not yet in the table (one row per new key); existing rows win."""
+    """Insert only rows whose key is not yet in the table (one row per new key); existing rows win.
+
+    Columns of the table that ``df`` lacks are inserted as NULL; a missing key column is an error.
+    """
+    _require_key(df, key)
+    fresh, before = df.dropDuplicates(key), 0
     try:
         existing = spark.read.parquet(path)
-        before = existing.count()
-        fresh = df.dropDuplicates(key).join(existing.select(*key), key, "left_anti").select(*existing.columns)
     except AnalysisException:
-        before = 0
-        fresh = df.dropDuplicates(key)
+        existing = None
+    if existing is not None:
+        before = existing.count()
+        added = {f.name: F.lit(None).cast(f.dataType) for f in existing.schema if f.name not in df.columns}
+        fresh = fresh.join(existing.select(*key), key, "left_anti").withColumns(added).select(*existing.columns)
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path).count() - before
 
@@ -149,9 +166,3 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, key: list[str
 def reload_table(df: DataFrame, path: str) -> None:
     """Empty a table and load it again (one overwrite; a rerun gives the same table)."""
     df.write.mode("overwrite").parquet(path)
-
-
-def snapshot_table(spark: SparkSession, src: str, dst: str) -> DataFrame:
-    """Copy a table's rows to a new location and return the copy."""
-    spark.read.parquet(src).write.mode("overwrite").parquet(dst)
-    return spark.read.parquet(dst)

@@ -48,13 +48,6 @@ def test_dim_user_billing_option(spark, sf001):
     assert billed.where(F.col("billing_country").isNotNull()).count() > 0
 
 
-def test_returned_items_cap_keeps_lowest_item_ids(spark, sf001):
-    items = read_table(spark, sf001, "order_items")
-    capped = warehouse.fact_returned_items(items, limit=10)
-    lowest = items.orderBy("order_item_id").limit(10).select("order_id", "product_id").collect()
-    assert Counter(tuple(r) for r in capped.select("order_id", "product_id").collect()) == Counter(tuple(r) for r in lowest)
-
-
 def test_refresh_as_a_dataframe_equals_full_rebuild(spark, odd):
     src = read_sources(spark, odd)
     cut = F.lit("2024-07-01 00:00:00").cast("timestamp_ntz")
