@@ -24,7 +24,7 @@ from shopstar.llm.words import encoder, id_in, id_out, spread, stored, words
 from shopstar.session import run_dir
 
 CHUNK_BYTES = 8_000_000
-RUN_WORDS, RUN_EVERY = 64, 256
+RUN_WORDS, RUN_EVERY = 64, 512
 TRAINER_SYMBOLS = 4_000_000
 WORD_SHARE = 0.2
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -188,6 +188,42 @@ def _batches(sizes: np.ndarray, most: int) -> Iterator[slice]:
             start = end
 
 
+def score_chunk(
+    group: pd.DataFrame, counted: pd.DataFrame, lm: LanguageModel, spelling: Spelling, tokens: tuple[int, int, int]
+) -> pd.DataFrame:
+    """Scores of one chunk's texts; ``tokens``: all training tokens, the distinct ones, and the ends among them."""
+    if group.empty:
+        return pd.DataFrame({c.split()[0]: [] for c in SCORES.split(", ")})
+    total, distinct, ends = tokens
+    index: dict[bytes, int] = {}
+    found = [np.array([index.setdefault(w, len(index)) for w in words(t)], np.int64) for t in group["text"]]
+    by_hash = counted.sort_values("word")
+    own = list(index)
+    count = np.append(by_hash["count"].to_numpy()[np.searchsorted(by_hash["word"].to_numpy(), _word_hash(own))] if own else [], ends)
+    base = np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
+    with np.errstate(divide="ignore"):
+        share = np.log(WORD_SHARE * count / max(1, total))
+    symbols, lengths = spelling.symbols(own)
+    place, rare = lm.places(symbols)
+    place, rare, lengths = np.append(place, attention.END), np.append(rare, 0.0), np.append(lengths, 1)
+    starts = np.cumsum(lengths) - lengths
+    found = [np.append(f, len(own)) for f in found]
+    rows = []
+    for part in _batches(np.array([lengths[f].sum() for f in found]), 16_000):
+        flat = np.concatenate(found[part])
+        n = lengths[flat]
+        after = np.cumsum(n)
+        at = np.repeat(starts[flat] - (after - n), n) + np.arange(after[-1])
+        cuts = np.cumsum([len(f) for f in found[part]])
+        spelled = np.append(0.0, np.cumsum(lm.log_probabilities(np.split(place[at], after[cuts[:-1] - 1])) + rare[at]))
+        mixed = np.logaddexp(share[flat], np.log(1 - WORD_SHARE) + spelled[after] - spelled[after - n])
+        sums = [np.add.reduceat(x, np.append(0, cuts[:-1])) for x in ((count[flat] > 0).astype(int), base[flat], mixed / np.log(10))]
+        rows.append(np.array([np.diff(np.append(0, cuts)), *sums], float))
+    return pd.DataFrame(np.concatenate(rows, axis=1).T, columns=["n_tokens", "n_known", "base_score", "score"]).astype(
+        {"n_tokens": "int64", "n_known": "int64"}
+    ).assign(doc_id=group["doc_id"].to_numpy())[["doc_id", "n_tokens", "n_known", "base_score", "score"]]
+
+
 def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score for every row of ``docs`` (doc_id, text).
 
@@ -208,37 +244,7 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(LanguageModel(training_runs(texts, vocabulary)))
 
     def score(group: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
-        lm, spelling = model.value, Spelling(vocabulary.value)
-        index: dict[bytes, int] = {}
-        found = [np.array([index.setdefault(w, len(index)) for w in words(t)], np.int64) for t in group["text"]]
-        by_hash = counted.sort_values("word")
-        own = list(index)
-        count = np.append(by_hash["count"].to_numpy()[np.searchsorted(by_hash["word"].to_numpy(), _word_hash(own))] if own else [], ends)
-        base = np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
-        with np.errstate(divide="ignore"):
-            share = np.log(WORD_SHARE * count / max(1, total))
-        symbols, lengths = spelling.symbols(own)
-        place, rare = lm.places(symbols)
-        place, rare, lengths = np.append(place, attention.END), np.append(rare, 0.0), np.append(lengths, 1)
-        starts = np.cumsum(lengths) - lengths
-        found = [np.append(f, len(own)) for f in found]
-        rows = []
-        for part in _batches(np.array([lengths[f].sum() for f in found]), 16_000):
-            flat = np.concatenate(found[part])
-            n = lengths[flat]
-            after = np.cumsum(n)
-            at = np.repeat(starts[flat] - (after - n), n) + np.arange(after[-1])
-            cuts = np.cumsum([len(f) for f in found[part]])
-            spelled = np.append(0.0, np.cumsum(lm.log_probabilities(np.split(place[at], after[cuts[:-1] - 1])) + rare[at]))
-            mixed = np.logaddexp(share[flat], np.log(1 - WORD_SHARE) + spelled[after] - spelled[after - n])
-            sums = [np.add.reduceat(x, np.append(0, cuts[:-1])) for x in ((count[flat] > 0).astype(int), base[flat], mixed / np.log(10))]
-            rows.append(np.array([np.diff(np.append(0, cuts)), *sums], float))
-        return pd.DataFrame(np.concatenate(rows, axis=1).T, columns=["n_tokens", "n_known", "base_score", "score"]).astype(
-            {"n_tokens": "int64", "n_known": "int64"}
-        ).assign(doc_id=group["doc_id"].to_numpy())[["doc_id", "n_tokens", "n_known", "base_score", "score"]]
-
-    def score_chunk(group: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
-        return score(group, counted) if len(group) else pd.DataFrame({c.split()[0]: [] for c in SCORES.split(", ")})
-
-    scored = texts.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInPandas(score_chunk, SCORES)
+        return score_chunk(group, counted, model.value, Spelling(vocabulary.value), (total, distinct, ends))
+
+    scored = texts.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInPandas(score, SCORES)
     return scored.select(id_out(), "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score")
