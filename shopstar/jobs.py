@@ -581,3 +581,15 @@ def conversion_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.cohort_retention(_t(spark, source_dir, "shop_orders"))
+
+
+def page_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.page_flow(_t(spark, source_dir, "website_pageviews"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.products_bought_together(_t(spark, source_dir, "order_items"))
+
+
+def reconcile_orders_with_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.reconcile_orders_with_items(_t(spark, source_dir, "shop_orders"), _t(spark, source_dir, "order_items"))

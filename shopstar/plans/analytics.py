@@ -36,13 +36,15 @@ def unique_pageviews(pageviews: DataFrame) -> DataFrame:
 
 
 def session_entries(pageviews: DataFrame) -> DataFrame:
-    """Per session with pageviews: its landing page (earliest view, ties to the lowest id) and view count."""
+    """Per session with pageviews: its landing page (earliest view, ties to the lowest id) and whether it is the only view.
+
+    Copies of a view share its id, so they change neither the earliest view nor the range of ids.
+    """
     first = F.min_by(F.col("pageview_url"), F.struct("created_at", "website_pageview_id"))
     return (
-        unique_pageviews(pageviews)
-        .where(F.col("website_session_id").isNotNull())
+        pageviews.where(F.col("website_session_id").isNotNull())
         .groupBy("website_session_id")
-        .agg(first.alias("landing_page"), F.count(F.lit(1)).alias("n_pageviews"))
+        .agg(first.alias("landing_page"), (F.min("website_pageview_id") == F.max("website_pageview_id")).alias("only_view"))
     )
 
 
@@ -63,7 +65,7 @@ def landing_page_performance(pageviews: DataFrame, sessions: DataFrame, orders:
         per_session.groupBy("landing_page")
         .agg(
             F.count(F.lit(1)).alias("sessions"),
-            F.count_if(F.col("n_pageviews") == 1).alias("bounced_sessions"),
+            F.count_if(F.col("only_view")).alias("bounced_sessions"),
             F.coalesce(F.sum("n_orders"), F.lit(0)).cast("bigint").alias("orders"),
         )
         .withColumn("bounce_rate", F.col("bounced_sessions") / F.col("sessions"))
@@ -250,3 +252,66 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         .withColumn("retention_rate", F.col("buyers") / F.col("cohort_size"))
         .orderBy("cohort_month", "months_since_first")
     )
+
+
+def page_flow(pageviews: DataFrame) -> DataFrame:
+    """Per page and page viewed next in the session (NULL where the visitor leaves): views and their share.
+
+    Views are put in order per session and day. What follows a day's last view comes from one row
+    per session and day, so that no task has to sort all views of a very long session.
+    """
+    views = (
+        unique_pageviews(pageviews)
+        .where(F.col("website_session_id").isNotNull() & F.col("pageview_url").isNotNull())
+        .select(
+            "website_session_id",
+            F.to_date("created_at").alias("day"),
+            F.struct("created_at", "website_pageview_id").alias("at"),
+            url_path(F.col("pageview_url")).alias("page"),
+        )
+    )
+    in_day = Window.partitionBy("website_session_id", "day").orderBy("at")
+    same_day = views.select("page", F.lead("page").over(in_day).alias("next_page")).where("next_page IS NOT NULL")
+    days = views.groupBy("website_session_id", "day").agg(
+        F.min_by("page", "at").alias("first_page"), F.max_by("page", "at").alias("page")
+    )
+    next_day = F.lead("first_page").over(Window.partitionBy("website_session_id").orderBy("day"))
+    steps = same_day.unionByName(days.select("page", next_day.alias("next_page")))
+    counts = steps.groupBy("page", "next_page").agg(F.count(F.lit(1)).alias("views"))
+    share = F.col("views") / F.sum("views").over(Window.partitionBy("page"))
+    return counts.select("page", "next_page", "views", share.alias("share"))
+
+
+def products_bought_together(items: DataFrame) -> DataFrame:
+    """Per pair of products in a common order: orders with both, with each, and the lift over chance."""
+    bought = items.select("order_id", "product_id").distinct()
+    n = bought.agg(F.count_distinct("order_id")).first()[0]
+    orders = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    a = bought.select("order_id", F.col("product_id").alias("product_a"))
+    b = bought.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = (
+        a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    return (
+        pairs.join(orders.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
+        .join(orders.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
+        .select(
+            "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+            (F.col("orders_together") * F.lit(float(n)) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
+        )
+    )
+
+
+def reconcile_orders_with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders whose stored item count or price differs from what their items add up to."""
+    found = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"), F.sum("price_usd").alias("total"))
+    total = F.coalesce("total", F.lit(0)).cast("decimal(20,2)")
+    return (
+        orders.select("order_id", "items_purchased", "price_usd").join(found, "order_id", "left")
+        .withColumns({"items_found": F.coalesce("n", F.lit(0)).cast("long"), "items_total": total})
+        .where((F.col("items_purchased") != F.col("items_found")) | (F.col("price_usd") != F.col("items_total")))
+        .select(
+            "order_id", "items_purchased", "items_found", "price_usd", "items_total",
+            (F.col("price_usd") - F.col("items_total")).cast("decimal(21,2)").alias("difference"),
+        )
+    )

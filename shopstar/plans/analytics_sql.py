@@ -110,3 +110,33 @@ SELECT c.cohort_month, c.months_since_first, c.buyers, s.buyers AS cohort_size,
 FROM counts c JOIN counts s ON c.cohort_month = s.cohort_month AND s.months_since_first = 0
 ORDER BY 1, 2
 """
+
+PAGE_FLOW = """
+WITH v AS (
+  SELECT DISTINCT website_session_id AS s, created_at, website_pageview_id, split_part(pageview_url, '?', 1) AS page
+  FROM website_pageviews WHERE website_session_id IS NOT NULL AND pageview_url IS NOT NULL
+),
+steps AS (SELECT page, lead(page) OVER (PARTITION BY s ORDER BY created_at, website_pageview_id) AS next_page FROM v)
+SELECT page, next_page, count(*) AS views, count(*) / sum(count(*)) OVER (PARTITION BY page) AS share
+FROM steps GROUP BY 1, 2
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_items),
+k AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together,
+       any_value(ka.n) AS orders_a, any_value(kb.n) AS orders_b,
+       count(*) * (SELECT count(DISTINCT order_id) FROM b) / (any_value(ka.n) * any_value(kb.n)) AS lift
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN k ka ON ka.product_id = x.product_id JOIN k kb ON kb.product_id = y.product_id
+GROUP BY 1, 2
+"""
+
+RECONCILE_ORDERS_WITH_ITEMS = """
+SELECT o.order_id, o.items_purchased, count(i.order_item_id) AS items_found, o.price_usd,
+       CAST(coalesce(sum(i.price_usd), 0) AS DECIMAL(20,2)) AS items_total,
+       CAST(o.price_usd - coalesce(sum(i.price_usd), 0) AS DECIMAL(21,2)) AS difference
+FROM shop_orders o LEFT JOIN order_items i ON i.order_id = o.order_id
+GROUP BY o.order_id, o.items_purchased, o.price_usd
+HAVING o.items_purchased <> count(i.order_item_id) OR o.price_usd <> coalesce(sum(i.price_usd), 0)
+"""
