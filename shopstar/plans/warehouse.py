@@ -110,16 +110,21 @@ def dim_landing_page(
     return keyed.select("landing_page_id", "pageview_url", "created_at", "website_session_id")
 
 
+def landing_utm_rows(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The rows of ``dim_landing_page_utm`` before numbering."""
+    pv = pageviews.where(F.col("pageview_url").isNotNull() & F.col("website_session_id").isNotNull())
+    ses = sessions.select("website_session_id", "utm_campaign", "utm_source")
+    return pv.join(ses, "website_session_id").select(
+        "website_pageview_id", "pageview_url", "created_at", "website_session_id", "utm_campaign", "utm_source"
+    )
+
+
 def dim_landing_page_utm(pageviews: DataFrame, sessions: DataFrame, start: int = 1) -> DataFrame:
     """The landing-page dimension with each pageview's session campaign and source.
 
     Pageviews without a URL, without a session id or with an orphan session id drop out.
     """
-    pv = pageviews.where(F.col("pageview_url").isNotNull() & F.col("website_session_id").isNotNull())
-    ses = sessions.select("website_session_id", "utm_campaign", "utm_source")
-    rows = pv.join(ses, "website_session_id").select(
-        "website_pageview_id", "pageview_url", "created_at", "website_session_id", "utm_campaign", "utm_source"
-    )
+    rows = landing_utm_rows(pageviews, sessions)
     keyed = add_surrogate_key(rows, "landing_page_id", ["website_pageview_id"], start=start)
     return keyed.select(
         "landing_page_id", "pageview_url", "created_at", "website_session_id", "utm_campaign", "utm_source"

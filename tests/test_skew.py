@@ -101,7 +101,7 @@ def test_skewed_join_is_split(spark, skewed, skew_settings, name):
             src["order_items"],
         )
     else:
-        df = warehouse.dim_landing_page_utm(src["website_pageviews"], src["website_sessions"])
+        df = warehouse.landing_utm_rows(src["website_pageviews"], src["website_sessions"])
     df.collect()
     final_plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "skew=true" in final_plan
