@@ -48,17 +48,20 @@ def blocks(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return inputs.reshape(-1, BLOCK), targets.reshape(-1, BLOCK), opens, real
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
+def _exponentials(scores: np.ndarray) -> np.ndarray:
     """In place. The bound, far above any score that training leads to, keeps exp finite."""
-    np.exp(np.minimum(scores, 60, out=scores), out=scores)
-    scores /= scores @ np.ones((scores.shape[-1], 1), np.float32)
-    return scores
+    if scores.size and scores.max() > 60:
+        np.minimum(scores, 60, out=scores)
+    return np.exp(scores, out=scores)
 
 
 #: How far each key lies before each query; negative for the future.
 _BACK = (np.arange(BLOCK)[:, None] + BLOCK) - np.arange(2 * BLOCK)[None, :]
 
 
+_ONES = np.ones(max(SIDE, 2 * BLOCK), np.float32)
+
+
 def _windows(rows: np.ndarray) -> np.ndarray:
     """Each block's rows after those of the block before it."""
     before = np.concatenate([np.zeros_like(rows[:1]), rows[:-1]])
@@ -66,34 +69,47 @@ def _windows(rows: np.ndarray) -> np.ndarray:
 
 
 def log_probabilities(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, opens: np.ndarray, keep: dict | None = None) -> np.ndarray:
-    """Natural log probability of every target, flat; ``keep`` receives what gradients need."""
-    x = w["embed"].take(inputs, axis=0)
-    q, k, v = (w["embed"] @ w[n] for n in ("query", "key", "value"))
+    """Natural log probability of every target, flat; ``keep`` receives what gradients need.
+
+    What depends on one symbol alone is worked out per symbol and looked up, and probabilities are
+    divided by their sums only where they are used.
+    """
+    q, k, v = w["embed"] @ w["query"] * np.float32(DEPTH**-0.5), w["embed"] @ w["key"], w["embed"] @ w["value"]
+    own = w["embed"] @ w["own"] + w["hidden_bias"]
     keys, values, queries = _windows(k.take(inputs, axis=0)), _windows(v.take(inputs, axis=0)), q.take(inputs, axis=0)
-    scores = queries @ keys.transpose(0, 2, 1)
-    scores *= DEPTH**-0.5
-    scores += np.where(_BACK >= 0, w["distance"][np.maximum(_BACK, 0)], np.float32(-1e9))
-    scores[opens, :, :BLOCK] = -1e9
-    look = _softmax(scores)
+    look = queries @ keys.transpose(0, 2, 1)
+    look += np.where(_BACK >= 0, w["distance"][np.maximum(_BACK, 0)], np.float32(-1e9))
+    look[opens, :, :BLOCK] = -1e9
+    looked = (_exponentials(look).reshape(-1, 2 * BLOCK) @ _ONES[: 2 * BLOCK])[:, None]
     seen = (look @ values).reshape(-1, DEPTH)
-    hidden = np.maximum(x.reshape(-1, DEPTH) @ w["own"] + seen @ w["seen"] + w["hidden_bias"], 0)
-    flat = targets.ravel()
-    kind, member = np.divmod(flat, SIDE)
-    classes = _softmax(hidden @ w["class"] + w["class_bias"])
+    seen /= looked
+    hidden = seen @ w["seen"]
+    hidden += own.take(inputs.ravel(), axis=0)
+    np.maximum(hidden, 0, out=hidden)
+    kind, member = np.divmod(targets.ravel(), SIDE)
+    classes = hidden @ w["class"]
+    classes += w["class_bias"]
+    class_sums = _exponentials(classes) @ _ONES[:SIDE]
     order = np.argsort(kind.astype(np.uint8), kind="stable")
     ends = np.append(0, np.cumsum(np.bincount(kind, minlength=SIDE)))
-    members = np.empty((len(flat), SIDE), np.float32)
+    members = np.empty((len(kind), SIDE), np.float32)
     sorted_hidden = hidden.take(order, axis=0)
     for c in range(SIDE):
         a, b = ends[c], ends[c + 1]
         if a < b:
-            members[a:b] = _softmax(sorted_hidden[a:b] @ w["member"][c] + w["member_bias"][c])
-    at = np.arange(len(flat))
-    in_class = np.empty(len(flat), np.float32)
-    in_class[order] = members[at, member[order]]
+            np.matmul(sorted_hidden[a:b], w["member"][c], out=members[a:b])
+            members[a:b] += w["member_bias"][c]
+    member_sums = _exponentials(members) @ _ONES[:SIDE]
+    at = np.arange(len(kind))
+    in_class = np.empty(len(kind), np.float32)
+    in_class[order] = members[at, member[order]] / member_sums
+    of_class = classes[at, kind] / class_sums
     if keep is not None:
-        keep.update(x=x, q=queries, keys=keys, values=values, look=look, seen=seen, hidden=hidden, kind=kind, member=member, classes=classes, order=order, ends=ends, members=members)
-    return np.log(classes[at, kind] + 1e-30) + np.log(in_class + 1e-30)
+        look /= looked.reshape(*look.shape[:2], 1)
+        classes /= class_sums[:, None]
+        members /= member_sums[:, None]
+        keep.update(x=w["embed"].take(inputs, axis=0), q=queries, keys=keys, values=values, look=look, seen=seen, hidden=hidden, kind=kind, member=member, classes=classes, order=order, ends=ends, members=members)
+    return np.log(of_class + 1e-30) + np.log(in_class + 1e-30)
 
 
 def _unwindow(rows: np.ndarray) -> np.ndarray:
@@ -134,8 +150,7 @@ def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray,
     to_look = to_seen @ c["values"].transpose(0, 2, 1)
     to_scores = look * (to_look - (to_look * look).sum(axis=-1, keepdims=True))
     g["distance"] = np.bincount(np.maximum(_BACK, 0).ravel(), (to_scores.sum(axis=0) * (_BACK >= 0)).ravel(), 2 * BLOCK).astype(np.float32)
-    to_scores *= DEPTH**-0.5
-    to_query = to_scores @ c["keys"]
+    to_query = to_scores @ c["keys"] * np.float32(DEPTH**-0.5)
     to_keys = _unwindow(to_scores.transpose(0, 2, 1) @ c["q"])
     for name, grad in (("query", to_query), ("key", to_keys), ("value", to_values)):
         grad = grad.reshape(-1, DEPTH)

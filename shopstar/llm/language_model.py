@@ -12,7 +12,9 @@ fill; all start from one warmed-up model, and their weights are averaged.
 from __future__ import annotations
 
 import pickle
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -65,10 +67,9 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
-        seen: dict[bytes, int] = {}
-        for text, training in zip(group["text"], group["training"]):
-            for w in words(text):
-                seen[w] = seen.get(w, 0) + training
+        taught = group["training"] == 1
+        seen = dict.fromkeys(chain.from_iterable(map(words, group["text"][~taught])), 0)
+        seen |= Counter(chain.from_iterable(map(words, group["text"][taught])))
         return pd.DataFrame({"chunk": group["chunk"].iloc[0], "word": _word_hash(list(seen)), "n": list(seen.values())})
 
     same = Window.partitionBy("word")
@@ -195,10 +196,12 @@ def score_chunk(
     if group.empty:
         return pd.DataFrame({c.split()[0]: [] for c in SCORES.split(", ")})
     total, distinct, ends = tokens
-    index: dict[bytes, int] = {}
-    found = [np.array([index.setdefault(w, len(index)) for w in words(t)], np.int64) for t in group["text"]]
+    split = [words(t) for t in group["text"]]
+    own = list(dict.fromkeys(chain.from_iterable(split)))
+    index = dict(zip(own, range(len(own))))
+    found = [np.fromiter(map(index.__getitem__, w), np.int64, len(w)) for w in split]
+    del split, index
     by_hash = counted.sort_values("word")
-    own = list(index)
     count = np.append(by_hash["count"].to_numpy()[np.searchsorted(by_hash["word"].to_numpy(), _word_hash(own))] if own else [], ends)
     base = np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
     with np.errstate(divide="ignore"):
