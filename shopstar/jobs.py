@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopstar import schemas
 from shopstar.operators import identity, quality
-from shopstar.plans import analytics, models, reports, warehouse
+from shopstar.plans import analytics, answers, attribution, models, reports, warehouse
 from shopstar.plans.build import build_warehouse as run_warehouse_build
 from shopstar.session import run_dir
 from shopstar.sources import exports
@@ -420,8 +420,21 @@ def count_unattributed_orders(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_warehouse_build(read_sources(spark, source_dir), run_dir(spark, "warehouse"))
+def build_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """The whole load into ``warehouse_dir``, a new folder by default; the ``run_id`` of a stopped build resumes it."""
+    return run_warehouse_build(read_sources(spark, source_dir), warehouse_dir or run_dir(spark, "warehouse"), run_id)
+
+
+def answer_questions_from_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Store the tables in ``warehouse_dir``, a new folder by default, and write the twelve reports beside them."""
+    wh, run = Warehouse(spark, warehouse_dir or run_dir(spark, "answers")), run_id or new_run_id()
+    names = ["users", "products", "shop_orders", "order_items", "website_sessions", "website_pageviews"]
+    answers.store_tables(read_sources(spark, source_dir, names), wh, run)
+    return answers.answer_questions(wh, run)
 
 
 # ------------------------------------------------------------------ pageview exports
@@ -583,6 +596,12 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.cohort_retention(_t(spark, source_dir, "shop_orders"))
 
 
+def attribute_revenue_to_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attribution.attribute_revenue_to_campaigns(
+        _t(spark, source_dir, "shop_orders"), _t(spark, source_dir, "website_sessions")
+    )
+
+
 def page_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.page_flow(_t(spark, source_dir, "website_pageviews"))
 

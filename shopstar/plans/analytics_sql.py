@@ -140,3 +140,17 @@ FROM shop_orders o LEFT JOIN order_items i ON i.order_id = o.order_id
 GROUP BY o.order_id, o.items_purchased, o.price_usd
 HAVING o.items_purchased <> count(i.order_item_id) OR o.price_usd <> coalesce(sum(i.price_usd), 0)
 """
+
+ATTRIBUTE_REVENUE_TO_CAMPAIGNS = """
+WITH t AS (
+  SELECT o.order_id, o.price_usd, s.utm_campaign,
+         count(*) OVER (PARTITION BY o.order_id) AS n,
+         row_number() OVER (PARTITION BY o.order_id ORDER BY s.created_at, s.website_session_id) AS k
+  FROM shop_orders o JOIN website_sessions s ON o.user_id = s.user_id AND s.created_at <= o.created_at
+)
+SELECT utm_campaign, count(DISTINCT order_id) AS orders,
+       CAST(coalesce(sum(price_usd) FILTER (WHERE k = 1), 0) AS DECIMAL(20, 2)) AS first_touch_revenue,
+       CAST(coalesce(sum(price_usd) FILTER (WHERE k = n), 0) AS DECIMAL(20, 2)) AS last_touch_revenue,
+       sum(CAST(price_usd AS DOUBLE) / n) AS linear_revenue
+FROM t GROUP BY 1
+"""

@@ -103,6 +103,10 @@ class Warehouse:
             return all_manifests.join(latest, "run_id", "left_semi")
         return all_manifests.where(F.col("run_id") == F.lit(run_id))
 
+    def tables(self, run_id: str | None = None) -> dict[str, DataFrame]:
+        """All tables of one build, the newest by default: a later publish can't mix into them."""
+        return {r.table_name: self.read_version(r.table_name, r.version) for r in self.manifest(run_id).collect()}
+
     def table(self, name: str) -> DataFrame:
         """The published version of a table."""
         row = self.manifest().where(F.col("table_name") == F.lit(name)).select("version").first()
