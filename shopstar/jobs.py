@@ -354,16 +354,17 @@ def source_time_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repair_pageview_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orphan pageviews removed; orphan counts and ids are written beside the new version,
+    """Orphan pageviews removed; their session ids and row counts are written beside the new version,
     which is published only once the reference to sessions holds."""
     pageviews = _t(spark, source_dir, "website_pageviews")
     sessions = _t(spark, source_dir, "website_sessions")
     key = "website_session_id"
     wh = Warehouse(spark, run_dir(spark, "website_pageviews"))
     version = new_run_id()
-    wh.write_version(quality.check_foreign_key(pageviews, sessions, key), "orphan_rows_before", version)
+    # The ids are found once; their row counts add up to the orphans removed.
     wh.write_version(quality.orphan_keys(pageviews, sessions, key), "orphan_session_ids", version)
-    wh.write_version(quality.delete_orphans(pageviews, sessions, key), "website_pageviews", version)
+    orphans = wh.read_version("orphan_session_ids", version)
+    wh.write_version(quality.without_keys(pageviews, orphans, key), "website_pageviews", version)
     repaired = wh.read_version("website_pageviews", version)
     after = quality.check_foreign_key(repaired, sessions, key).first()["n_bad"]
     if after:
@@ -390,10 +391,11 @@ def dedupe_pageviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per pageview id; the number of rows removed is written beside the table."""
     pageviews = _t(spark, source_dir, "website_pageviews")
     deduped = quality.dedupe_rows(pageviews, ["website_pageview_id"])
-    # Distinct over a struct so that a NULL id, kept once, is counted once.
-    counts = pageviews.agg(
-        F.count(F.lit(1)).alias("rows_read"), F.count_distinct(F.struct("website_pageview_id")).alias("rows_kept")
-    ).withColumn("rows_removed", F.col("rows_read") - F.col("rows_kept"))
+
+    def counts(written: DataFrame) -> DataFrame:
+        read, kept = pageviews.count(), written.count()
+        return spark.createDataFrame([(read, kept, read - kept)], "rows_read long, rows_kept long, rows_removed long")
+
     return _publish(spark, deduped, "website_pageviews", ["website_pageview_id"], {"dedupe_counts": counts})
 
 

@@ -161,7 +161,12 @@ def delete_orphans(
     Idempotent: the output has no orphan, so a second pass removes nothing. ``null_aware``
     follows ``NOT IN`` semantics as in ``orphan_keys`` (an empty parent removes every row).
     """
-    bad = orphan_keys(child, parent, key, parent_key, null_aware).select(key)
+    return without_keys(child, orphan_keys(child, parent, key, parent_key, null_aware), key)
+
+
+def without_keys(child: DataFrame, orphans: DataFrame, key: str) -> DataFrame:
+    """The child without the rows whose key is listed in ``orphans``."""
+    bad = orphans.select(key)
     return child.join(bad, child[key].eqNullSafe(bad[key]), "left_anti").select(*child.columns)
 
 

@@ -48,10 +48,11 @@ def recompute_dates(orders: DataFrame, items: DataFrame, refunds: DataFrame, dat
     """Sales fact rows of the given order dates only.
 
     The date list is bounded by the calendar (one row per day), so it is broadcast and the
-    orders are cut to those days before they meet the items.
+    orders are cut to those days before they meet the items, and the items to those orders
+    before the refunded ones are taken out.
     """
     day_orders = orders.join(F.broadcast(dates), F.to_date(orders["created_at"]) == dates["date"], "left_semi")
-    return fact_sales(items, day_orders, refunds)
+    return fact_sales(items.join(day_orders, "order_id", "left_semi"), day_orders, refunds)
 
 
 def refresh_fact_sales(

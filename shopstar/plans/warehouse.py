@@ -278,10 +278,14 @@ def order_detail(
     it = items.select(
         "order_id", F.col("product_id").alias("item_product_id"), F.col("price_usd").alias("item_price_usd")
     )
-    pv = pageviews.select("website_pageview_id", "website_session_id", "pageview_url").dropDuplicates(
-        ["website_pageview_id"]
+    # Few sessions have an order: only their pageviews are de-duplicated.
+    ordered = orders.select("website_session_id").where(F.col("website_session_id").isNotNull()).distinct()
+    pv = (
+        pageviews.select("website_pageview_id", "website_session_id", "pageview_url")
+        .join(ordered, "website_session_id", "left_semi")
+        .dropDuplicates(["website_pageview_id"])
+        .drop("website_pageview_id")
     )
-    pv = pv.where(F.col("website_session_id").isNotNull()).drop("website_pageview_id")
     with_items = base.join(it, "order_id", "left")
     # The pageview fan-out is an inner join plus the orders without pageviews, instead of one
     # left outer join: adaptive execution can split a skewed key (a session with millions of

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,28 +13,71 @@ from pyspark.sql import types as T
 CORRUPT = "_corrupt_record"
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` grouped by the column order of their header; only first lines are read."""
+    files = spark.read.text(path).inputFiles()
+    with ThreadPoolExecutor(8) as pool:
+        headers = pool.map(lambda f: tuple(spark.read.option("header", "true").csv(f).columns), files)
+        groups: dict[tuple[str, ...], list[str]] = {}
+        for file, header in zip(files, headers):
+            groups.setdefault(header, []).append(file)
+    return groups
+
+
 def read_csv_typed(
-    spark: SparkSession, path: str, schema: T.StructType, quarantine: str, header: bool = True
+    spark: SparkSession, path: str, schema: T.StructType, quarantine: str, header: bool = True, multi_line: bool = False
 ) -> DataFrame:
     """Rows of CSV files read with a declared schema; nothing is inferred.
 
-    Rows that do not fit the schema (wrong field count, unparsable values) are written to
-    ``quarantine`` as parquet, with their raw text and whatever fields did parse, before the
-    good rows are returned. The parse stays a distributed scan, one task per file split.
+    Columns are matched by header name, in whatever order a file has them. Rows that do not fit the
+    schema (wrong field count, unparsable values) are written to ``quarantine`` as parquet, with their
+    raw text and whatever fields did parse, before the good rows are returned.
+
+    Each file split is a task. With ``multi_line``, texts can hold line breaks and each file is one
+    task, so large exports should come as several files. A text that holds a whole line with as many
+    commas as a record is then taken for an unclosed quote that ran into the next records, and set aside.
     """
-    with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType(), True)])
-    raw = (
-        spark.read.schema(with_corrupt)
-        .option("header", str(header).lower())
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("escape", '"')
-        .option("enforceSchema", "false")
-        .csv(path)
-    )
+    names = schema.fieldNames()
+    groups = _files_by_header(spark, path) if header else {tuple(names): [path]}
+    if odd := [h for h in groups if sorted(h) != sorted(names)]:
+        raise ValueError(f"columns {odd[0]} of a file under {path} are not {names}")
+
+    def read(columns: tuple[str, ...], files: list[str]) -> DataFrame:
+        fields = [*[schema[c] for c in columns], T.StructField(CORRUPT, T.StringType(), True)]
+        return (
+            spark.read.schema(T.StructType(fields))
+            .option("header", str(header).lower())
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT)
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+            .option("escape", '"')
+            .option("enforceSchema", "false")
+            .option("multiLine", str(multi_line).lower())
+            .csv(files)
+            .select(*names, CORRUPT)
+        )
+
+    raw = reduce(DataFrame.unionByName, [read(h, f) for h, f in groups.items()])
+    texts = [f.name for f in schema if f.dataType == T.StringType()]
+    if multi_line and texts:
+        swallowed = r"[\r\n][^,\r\n]*(,[^,\r\n]*){%d}" % (len(names) - 1)
+        runs_on = reduce(or_, [F.coalesce(F.col(c).rlike(swallowed), F.lit(False)) for c in texts])
+        raw = raw.withColumn(CORRUPT, F.coalesce(CORRUPT, F.when(runs_on, F.concat_ws(",", *names))))
     # Written rather than returned: Spark refuses queries (a count, say) that would read the
     # corrupt-record column alone, and a write always reads every column.
-    bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), *schema.fieldNames())
+    bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), *names)
     bad.write.mode("overwrite").parquet(quarantine)
-    return raw.where(F.col(CORRUPT).isNull()).select(*schema.fieldNames())
+    return raw.where(F.col(CORRUPT).isNull()).select(*names)
+
+
+def load_csv(spark: SparkSession, path: str, schema: T.StructType, root: str) -> DataFrame:
+    """The typed table of the CSV files, stored as ``<root>/rows``.
+
+    Malformed records go to ``<root>/quarantine``, the numbers of records to ``<root>/counts``.
+    """
+    read_csv_typed(spark, path, schema, f"{root}/quarantine", multi_line=True).write.mode("overwrite").parquet(f"{root}/rows")
+    rows = spark.read.parquet(f"{root}/rows")
+    loaded, quarantined = rows.count(), spark.read.parquet(f"{root}/quarantine").count()
+    counts = spark.createDataFrame([(loaded + quarantined, loaded, quarantined)], "read long, loaded long, quarantined long")
+    counts.write.mode("overwrite").parquet(f"{root}/counts")
+    return rows
