@@ -5,8 +5,8 @@ subword symbol occurs, and a causal self-attention model (see ``attention``) tha
 symbols from those before. A word's probability mixes its share of the corpus with the model's
 probability of its spelling, so known words cost little and unknown ones stay possible.
 
-Training reads a fixed share of every training text. Its runs are dealt over as many trainers as they
-fill; all start from one warmed-up model, and their weights are averaged.
+Training reads every training text as a whole, cut into runs. The runs are dealt over as many trainers
+as they fill; all start from one warmed-up model, and their weights are averaged.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from shopstar.llm.words import encoder, id_in, id_out, spread, stored, words
 from shopstar.session import run_dir
 
 CHUNK_BYTES = 8_000_000
-RUN_WORDS, RUN_EVERY = 64, 512
+RUN_WORDS = 64
 TRAINER_SYMBOLS = 4_000_000
 WORD_SHARE = 0.2
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -81,16 +81,22 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def training_runs(texts: DataFrame, vocabulary) -> DataFrame:
-    """(run binary): symbols of the first RUN_WORDS of every RUN_EVERY words of each training text."""
+    """(doc_id, at, run): symbols of every RUN_WORDS words of each training text, ``at`` numbering its runs."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         spelling = Spelling(vocabulary.value)
         for batch in batches:
-            found = [w[i : i + RUN_WORDS] for w in map(words, batch["text"]) for i in range(0, len(w), RUN_EVERY)]
-            spelling.encoder.learn(found)
-            yield pd.DataFrame({"run": [spelling.symbols(f)[0].astype("<u4").tobytes() for f in found]})
+            split = list(map(words, batch["text"]))
+            spelling.encoder.learn(split)
+            runs = [
+                (doc, at, spelling.symbols(found[i : i + RUN_WORDS])[0].astype("<u4").tobytes())
+                for doc, found in zip(batch["doc_id"], split)
+                for at, i in enumerate(range(0, len(found), RUN_WORDS))
+            ]
+            yield pd.DataFrame(runs, columns=["doc_id", "at", "run"])
 
-    return _written(spread(texts.sparkSession, texts.where("training = 1").select("text")).mapInPandas(cut, "run binary"), "training-runs")
+    taught = spread(texts.sparkSession, texts.where("training = 1").select("doc_id", "text"))
+    return _written(taught.mapInPandas(cut, "doc_id long, at long, run binary"), "training-runs")
 
 
 def _symbol_counts(runs: DataFrame) -> np.ndarray:
@@ -105,7 +111,7 @@ def _symbol_counts(runs: DataFrame) -> np.ndarray:
         found = np.flatnonzero(total)
         yield pd.DataFrame({"symbol": found, "n": total[found]})
 
-    rows = runs.mapInPandas(count, "symbol long, n long").groupBy("symbol").agg(F.sum("n")).collect()
+    rows = runs.select("run").mapInPandas(count, "symbol long, n long").groupBy("symbol").agg(F.sum("n")).collect()
     counts = np.zeros(1 + max((r[0] for r in rows), default=0), np.int64)
     for symbol, n in rows:
         counts[symbol] = n
@@ -149,7 +155,7 @@ class LanguageModel:
 
     def _train(self, runs: DataFrame, total: int) -> dict[str, np.ndarray]:
         trainers = max(1, -(-total // TRAINER_SYMBOLS))
-        dealt = runs.withColumn("part", F.pmod(F.xxhash64("run"), F.lit(trainers)))
+        dealt = runs.withColumn("part", F.pmod(F.xxhash64("doc_id", "at"), F.lit(trainers)))
         places, weights = self.places, attention.new_weights()
 
         def learn(least_steps: int, rate: float):

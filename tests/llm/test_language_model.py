@@ -10,14 +10,13 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shopstar.llm import attention, language_model
-from shopstar.llm.words import tokenizer_file
+from shopstar.llm.words import WordEncoder, tokenizer_file
 from tests.llm.rows import documents, made_up_text
 
 
 def test_scores_of_all_texts(spark, monkeypatch):
     monkeypatch.setattr(language_model, "CHUNK_BYTES", 20_000)
     monkeypatch.setattr(language_model, "TRAINER_SYMBOLS", 30_000)
-    monkeypatch.setattr(language_model, "RUN_EVERY", 64)
     rng = random.Random(4)
     song = made_up_text(rng, 60).split()
     texts = [" ".join((song * 5)[i % 60 : i % 60 + rng.randint(1, 200)]) for i in range(150)] + [None, "", " ", "Only\x00 ONCE ü x  ", made_up_text(rng, 9_000)]
@@ -37,6 +36,19 @@ def test_scores_of_all_texts(spark, monkeypatch):
     assert language_model.score_texts(docs.limit(0), F.lit(True), tokenizer_file()).count() == 0
 
 
+def test_training_reads_whole_texts(spark):
+    rng = random.Random(6)
+    texts = [made_up_text(rng, n) for n in (1, 64, 65, 700, 1_500)] + ["", made_up_text(rng, 300)]
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        vocabulary = spark.sparkContext.broadcast(f.read())
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "int(doc_id < 6) AS training")
+    got = [b""] * len(texts)
+    for r in language_model.training_runs(docs, vocabulary).orderBy("doc_id", "at").collect():
+        got[r["doc_id"]] += r["run"]
+    want = [np.frombuffer(ids, "<u4").tolist() for ids in WordEncoder(vocabulary.value).encode(texts[:6])]
+    assert [(np.frombuffer(runs, "<u4") // 2).tolist() for runs in got] == [*want, []]
+
+
 def test_probabilities_sum_to_one_and_see_only_the_past():
     w, rng = attention.new_weights(1), np.random.default_rng(1)
     text = rng.integers(1, attention.SYMBOLS, 40)
