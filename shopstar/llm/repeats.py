@@ -1,10 +1,9 @@
-"""Passages that documents share, found with a sparse suffix array.
+"""Passages that documents share, found by their word windows.
 
-Of every stretch of words only the suffixes that start at its smallest hashed word run are
-kept, so equal passages keep the same suffixes wherever they stand. Suffixes whose first run occurs in
-one document only are dropped early. The rest are sorted over the cluster; each is compared with
-its nearest neighbours of other documents, and a match is extended to the right and to the left.
-No group of equal passages is gathered in one place, and each suffix gives two comparisons at most.
+Equal windows have the same smallest hashed word run, so only windows around runs that several
+documents have can be shared, and all others are dropped early. The rest are compared by a hash of
+all their words, which finds every shared window however many documents have parts of it. No group of
+equal windows is gathered in one place.
 """
 
 from __future__ import annotations
@@ -13,16 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstar.llm.words import spread, stored, words
+from shopstar.llm.words import spread, words
 from shopstar.session import run_dir
 
 RUN = 8
-SUFFIX = "key long, later binary, earlier binary, doc_id long, at long"
-MATCH = "doc_id long, start long, stop long, other_id long, " + ", ".join(f"edge_{c}" for c in SUFFIX.split(", ")) + ", edge long"
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -56,42 +52,29 @@ def chosen_suffixes(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.
     return at, keys[at].view(np.int64)
 
 
-def _equal_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many 4-byte words two columns of byte strings have in common from their start."""
-    out = np.zeros(len(a), np.int64)
-    for start in range(0, len(a), 10_000):
-        rows = [list(x[start : start + 10_000]) for x in (a, b)]
-        sizes = np.minimum(*(np.array([len(r) // 4 for r in side]) for side in rows))
-        width = max(1, max(len(r) for side in rows for r in side))
-        x, y = (np.frombuffer(b"".join(bytes(r).ljust(width, b"\0") for r in side), np.uint8).reshape(-1, width) for side in rows)
-        differ = np.pad(x != y, ((0, 0), (0, 1)), constant_values=True).argmax(axis=1) // 4
-        out[start : start + 10_000] = np.minimum(differ, sizes)
-    return out
-
-
-def _matches(rows: pd.DataFrame, min_words: int) -> pd.DataFrame:
-    """Matches of sorted suffixes with the nearest ones of other documents before and after them."""
-    doc, n = rows["doc_id"].to_numpy(), len(rows)
-    starts = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
-    run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, n)))
-    own = np.tile(np.arange(n), 2)
-    other = np.concatenate([starts[run] - 1, np.append(starts, n)[run + 1]])
-    inside = (other >= 0) & (other < n)
-    own, other = own[inside], other[inside]
-    key, later, earlier, at = (rows[c].to_numpy() for c in ("key", "later", "earlier", "at"))
-    same = key[own] == key[other]
-    own, other = own[same], other[same]
-    after, before = _equal_words(later[own], later[other]), _equal_words(earlier[own], earlier[other])
-    long = after + before >= min_words
-    own, other, after, before = own[long], other[long], after[long], before[long]
-    return pd.DataFrame({"doc_id": doc[own], "start": at[own] - before, "stop": at[own] + after, "other_id": doc[other]})
+def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    mixed = (a ^ (a >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + b
+    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each ``width`` words in a row, put together from those of 1, 2, 4, ... words."""
+    n = len(hashes) - width + 1
+    out, start, size = np.zeros(n, np.uint64), 0, 1
+    while size <= width:
+        if width & size:
+            out = _joined(out, hashes[start : start + n])
+            start += size
+        hashes = _joined(hashes[:-size], hashes[size:])
+        size *= 2
+    return out.view(np.int64)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """doc_id, start_word, n_words and other_id of stretches that other documents repeat.
 
     Passages have at least ``min_words`` words, compared without regard to A-Z case and white space;
-    overlapping ones make one stretch. other_id is the smallest doc_id met with a part of it.
+    overlapping ones make one stretch. other_id is the smallest other doc_id that has ``min_words`` of it.
     Repeats within a document don't count, nor do rows without a doc_id or text.
     """
     spark = docs.sparkSession
@@ -112,58 +95,29 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     wanted = chosen.join(shared.select("key"), "key").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Every window of ``min_words`` words that holds a run which other documents have."""
         for batch in batches:
             for doc, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
                 hashes = word_hashes(text)
-                at, keys = chosen_suffixes(hashes, min_words)
-                kept = np.isin(at, places)
-                at, keys = at[kept], keys[kept]
-                small = (hashes >> np.uint64(32)).astype("<u4")
-                back = small[::-1].copy()
-                later = [small[a : a + min_words].tobytes() for a in at]
-                earlier = [back[len(back) - a : len(back) - a + min_words - RUN].tobytes() for a in at]
-                yield pd.DataFrame({"key": keys, "later": later, "earlier": earlier, "doc_id": doc, "at": at})
-
-    texts.join(wanted, "doc_id").mapInPandas(cut, SUFFIX).write.parquet(f"{path}/kept")
-    order = ["key", "later", "doc_id", "at"]
-    suffixes = spark.read.parquet(f"{path}/kept").distinct()
-    columns = [c.split()[0] for c in SUFFIX.split(", ")]
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Matches within this part of the order, and its first and last documents' suffixes for its neighbours."""
-        part, held = TaskContext.get().partitionId(), None
-        for batch in batches:
-            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            yield _matches(rows, min_words)
-            if held is None:
-                yield rows.iloc[:1].add_prefix("edge_").assign(edge=2 * part)
-            last = rows.iloc[-1]
-            tail = np.flatnonzero((rows["doc_id"] != last["doc_id"]) | (rows["key"] != last["key"]))
-            held = rows.iloc[tail[-1] if len(tail) else 0 :]
-        if held is not None:
-            yield held.iloc[-1:].add_prefix("edge_").assign(edge=2 * part + 1)
-
-    def filled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = [c.split()[0] for c in MATCH.split(", ")]
-        for out in compare(batches):
-            yield out.reindex(columns=names).astype({c: "Int64" for c in names if c not in ("edge_later", "edge_earlier")})
-
-    found = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(filled, MATCH))
-    edges = found.where("edge IS NOT NULL").select("edge", *(F.col(f"edge_{c}").alias(c) for c in columns))
-
-    def across(group: pd.DataFrame) -> pd.DataFrame:
-        return _matches(group.sort_values("edge", ignore_index=True), min_words)
-
-    spans = found.where("edge IS NULL").select("doc_id", "start", "stop", "other_id").unionByName(
-        edges.groupBy("key").applyInPandas(across, "doc_id long, start long, stop long, other_id long")
-    )
-    by_start = Window.partitionBy("doc_id").orderBy("start", "stop")
-    before = F.max("stop").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    spans = spans.groupBy("doc_id", "start", "stop").agg(F.min("other_id").alias("other_id"))
+                at = np.intersect1d(chosen_suffixes(hashes, min_words)[0], places)
+                if len(at):
+                    starts = np.unique(at[:, None] - np.arange(min_words - RUN + 1))
+                    starts = starts[(starts >= 0) & (starts <= len(hashes) - min_words)]
+                    yield pd.DataFrame({"hash": window_hashes(hashes, min_words)[starts], "doc_id": doc, "at": starts})
+
+    texts.join(wanted, "doc_id").mapInPandas(cut, "hash long, doc_id long, at long").write.parquet(f"{path}/windows")
+    windows = spark.read.parquet(f"{path}/windows")
+    nth = F.dense_rank().over(Window.partitionBy("hash").orderBy("doc_id"))
+    first_two = windows.select("hash", "doc_id").withColumn("nth", nth).where("nth <= 2")
+    holders = first_two.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("next")).where("low < next")
+    holders.write.parquet(f"{path}/holders")
+    other = F.when(F.col("doc_id") == F.col("low"), F.col("next")).otherwise(F.col("low"))
+    met = windows.join(spark.read.parquet(f"{path}/holders"), "hash").select("doc_id", "at", other.alias("other_id"))
+    by_start = Window.partitionBy("doc_id").orderBy("at")
     return (
-        spans.withColumn("opens", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
+        met.withColumn("opens", F.coalesce(F.col("at") > F.lag("at").over(by_start) + min_words, F.lit(True)).cast("int"))
         .withColumn("stretch", F.sum("opens").over(by_start))
         .groupBy("doc_id", "stretch")
-        .agg(F.min("start").alias("start_word"), F.max("stop").alias("stop"), F.min("other_id").alias("other_id"))
-        .select("doc_id", "start_word", (F.col("stop") - F.col("start_word")).alias("n_words"), "other_id")
+        .agg(F.min("at").alias("start_word"), (F.max("at") - F.min("at") + min_words).alias("n_words"), F.min("other_id").alias("other_id"))
+        .drop("stretch")
     )

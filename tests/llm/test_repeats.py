@@ -48,6 +48,16 @@ def test_finds_exactly_the_shared_passages(spark, partitions):
     assert got == covered(texts, 50)
 
 
+def test_own_words_before_a_common_notice(spark):
+    rng = random.Random(8)
+    notice = made_up_text(rng, 40)
+    own = [made_up_text(rng, 20) for _ in range(20)]
+    texts = [f"{made_up_text(rng, 30)} {notice} {made_up_text(rng, 5)}" for _ in range(100)]
+    texts += [f"{made_up_text(rng, 6)} open{i} {own[i % 20]} {notice} close{i} {made_up_text(rng, 9)}" for i in range(60)]
+    got = {tuple(r) for r in repeats.repeated_passages(documents(spark, texts)).collect()}
+    assert got == {(100 + i, 7, 60, 100 + i % 20 + 20 * (i < 20)) for i in range(60)}
+
+
 def test_every_stretch_keeps_a_suffix():
     hashes = np.random.default_rng(1).integers(0, 2**64, 3_000, dtype=np.uint64)
     at, _ = repeats.chosen_suffixes(hashes, 50)
