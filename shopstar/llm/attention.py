@@ -3,7 +3,8 @@
 Tokens come in blocks of BLOCK. The tokens of a block attend to the block before and to their own
 past, so context windows overlap and every token is scored once, with at least BLOCK tokens
 of context where the text has them. The next symbol's probability is that of its class times
-that within its class, which keeps the work per token small.
+that within its class, which keeps the work per token small. There are as many classes as members in
+each, and enough of them for all symbols.
 """
 
 from __future__ import annotations
@@ -15,18 +16,21 @@ SYMBOLS = SIDE * SIDE
 START, END, RARE = 0, 1, 2
 
 
-def new_weights(seed: int = 0) -> dict[str, np.ndarray]:
+def new_weights(seed: int = 0, side: int = SIDE) -> dict[str, np.ndarray]:
+    """Weights for side * side symbols. RARE, which training never meets, adds nothing to its context."""
     rng = np.random.default_rng(seed)
     shapes = {
-        "embed": (SYMBOLS, DEPTH), "query": (DEPTH, DEPTH), "key": (DEPTH, DEPTH), "value": (DEPTH, DEPTH),
+        "embed": (side * side, DEPTH), "query": (DEPTH, DEPTH), "key": (DEPTH, DEPTH), "value": (DEPTH, DEPTH),
         "distance": (2 * BLOCK,), "own": (DEPTH, 2 * DEPTH), "seen": (DEPTH, 2 * DEPTH), "hidden_bias": (2 * DEPTH,),
-        "class": (2 * DEPTH, SIDE), "class_bias": (SIDE,), "member": (SIDE, 2 * DEPTH, SIDE), "member_bias": (SIDE, SIDE),
+        "class": (2 * DEPTH, side), "class_bias": (side,), "member": (side, 2 * DEPTH, side), "member_bias": (side, side),
     }
     flat = ("distance", "hidden_bias", "class_bias", "member_bias")
-    return {
+    weights = {
         k: np.zeros(s, np.float32) if k in flat else rng.normal(0, 0.5 if k == "embed" else s[-2] ** -0.5, s).astype(np.float32)
         for k, s in shapes.items()
     }
+    weights["embed"][RARE] = 0
+    return weights
 
 
 def blocks(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,9 +63,6 @@ def _exponentials(scores: np.ndarray) -> np.ndarray:
 _BACK = (np.arange(BLOCK)[:, None] + BLOCK) - np.arange(2 * BLOCK)[None, :]
 
 
-_ONES = np.ones(max(SIDE, 2 * BLOCK), np.float32)
-
-
 def _windows(rows: np.ndarray) -> np.ndarray:
     """Each block's rows after those of the block before it."""
     before = np.concatenate([np.zeros_like(rows[:1]), rows[:-1]])
@@ -74,32 +75,34 @@ def log_probabilities(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.
     What depends on one symbol alone is worked out per symbol and looked up, and probabilities are
     divided by their sums only where they are used.
     """
+    side = len(w["class_bias"])
+    ones = np.ones(max(side, 2 * BLOCK), np.float32)
     q, k, v = w["embed"] @ w["query"] * np.float32(DEPTH**-0.5), w["embed"] @ w["key"], w["embed"] @ w["value"]
     own = w["embed"] @ w["own"] + w["hidden_bias"]
     keys, values, queries = _windows(k.take(inputs, axis=0)), _windows(v.take(inputs, axis=0)), q.take(inputs, axis=0)
     look = queries @ keys.transpose(0, 2, 1)
     look += np.where(_BACK >= 0, w["distance"][np.maximum(_BACK, 0)], np.float32(-1e9))
     look[opens, :, :BLOCK] = -1e9
-    looked = (_exponentials(look).reshape(-1, 2 * BLOCK) @ _ONES[: 2 * BLOCK])[:, None]
+    looked = (_exponentials(look).reshape(-1, 2 * BLOCK) @ ones[: 2 * BLOCK])[:, None]
     seen = (look @ values).reshape(-1, DEPTH)
     seen /= looked
     hidden = seen @ w["seen"]
     hidden += own.take(inputs.ravel(), axis=0)
     np.maximum(hidden, 0, out=hidden)
-    kind, member = np.divmod(targets.ravel(), SIDE)
+    kind, member = np.divmod(targets.ravel(), side)
     classes = hidden @ w["class"]
     classes += w["class_bias"]
-    class_sums = _exponentials(classes) @ _ONES[:SIDE]
-    order = np.argsort(kind.astype(np.uint8), kind="stable")
-    ends = np.append(0, np.cumsum(np.bincount(kind, minlength=SIDE)))
-    members = np.empty((len(kind), SIDE), np.float32)
+    class_sums = _exponentials(classes) @ ones[:side]
+    order = np.argsort(kind.astype(np.uint16), kind="stable")
+    ends = np.append(0, np.cumsum(np.bincount(kind, minlength=side)))
+    members = np.empty((len(kind), side), np.float32)
     sorted_hidden = hidden.take(order, axis=0)
-    for c in range(SIDE):
+    for c in range(side):
         a, b = ends[c], ends[c + 1]
         if a < b:
             np.matmul(sorted_hidden[a:b], w["member"][c], out=members[a:b])
             members[a:b] += w["member_bias"][c]
-    member_sums = _exponentials(members) @ _ONES[:SIDE]
+    member_sums = _exponentials(members) @ ones[:side]
     at = np.arange(len(kind))
     in_class = np.empty(len(kind), np.float32)
     in_class[order] = members[at, member[order]] / member_sums
@@ -135,7 +138,7 @@ def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray,
     to_member[at, c["member"][order]] -= 1
     to_member *= weight[order][:, None]
     sorted_hidden, back = c["hidden"][order], np.empty_like(to_hidden)
-    for k in range(SIDE):
+    for k in range(len(ends) - 1):
         a, b = ends[k], ends[k + 1]
         g["member"][k], g["member_bias"][k] = sorted_hidden[a:b].T @ to_member[a:b], to_member[a:b].sum(axis=0)
         back[a:b] = to_member[a:b] @ w["member"][k].T

@@ -119,44 +119,47 @@ def _symbol_counts(runs: DataFrame) -> np.ndarray:
 
 
 def _averaged(models: DataFrame) -> DataFrame:
-    """(part, weights) averaged 64 at a time until one is left."""
+    """(part, weights) averaged 8 at a time until one is left."""
 
     def mean(group: pd.DataFrame) -> pd.DataFrame:
         found, sizes = [pickle.loads(w) for w in group["weights"]], group["n"].to_numpy(float)
         weights = {k: sum(m[k] * n for m, n in zip(found, sizes)) / sizes.sum() for k in found[0]}
         out = pickle.dumps({k: v.astype(np.float32) for k, v in weights.items()})
-        return pd.DataFrame({"part": [int(group["part"].iloc[0]) // 64], "n": [int(sizes.sum())], "weights": [out]})
+        return pd.DataFrame({"part": [int(group["part"].iloc[0]) // 8], "n": [int(sizes.sum())], "weights": [out]})
 
     while models.count() > 1:
-        models = stored(models.groupBy(F.floor(F.col("part") / 64)).applyInPandas(mean, models.schema))
+        models = stored(models.groupBy(F.floor(F.col("part") / 8)).applyInPandas(mean, models.schema))
     return models
 
 
 class LanguageModel:
-    """What scoring needs: the attention weights and the symbols' places and rare shares."""
+    """What scoring needs: the attention weights, the symbols' places in them, and the share of unseen symbols.
+
+    Every symbol of the training texts has its own place. The others share as much probability as
+    the symbols that were met once, whatever the context.
+    """
 
     def __init__(self, runs: DataFrame):
         counts = _symbol_counts(runs)
-        kept = attention.SYMBOLS - 3
-        order = np.argsort(-counts, kind="stable")
-        top, rest = order[:kept], order[kept:]
+        met = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         self.place = np.full(len(counts), attention.RARE)
-        self.place[top] = np.arange(3, 3 + len(top))
-        self.rare = np.log((counts + 0.5) / (counts[rest].sum() + 0.5 * (len(rest) + 200_000)))
-        self.unseen = float(np.log(0.5 / (counts[rest].sum() + 0.5 * (len(rest) + 200_000))))
+        self.place[met] = np.arange(3, 3 + len(met))
+        self.side = int(np.ceil((3 + len(met)) ** 0.5))
+        unseen = (np.count_nonzero(counts == 1) + 0.5) / (counts.sum() + 1)
+        self.seen, self.unseen = float(np.log(1 - unseen)), float(np.log(unseen / 200_000))
         self.weights = self._train(runs, int(counts.sum()))
 
     def places(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each symbol's place in the model, and the log probability that a rare one adds."""
+        """Each symbol's place in the model, and the log probability to add to the model's."""
         known = symbols < len(self.place)
         at = np.where(known, symbols, 0)
         place = np.where(known, self.place[at], attention.RARE)
-        return place, np.where(place == attention.RARE, np.where(known, self.rare[at], self.unseen), 0.0)
+        return place, np.where(place == attention.RARE, self.unseen, self.seen)
 
     def _train(self, runs: DataFrame, total: int) -> dict[str, np.ndarray]:
         trainers = max(1, -(-total // TRAINER_SYMBOLS))
         dealt = runs.withColumn("part", F.pmod(F.xxhash64("doc_id", "at"), F.lit(trainers)))
-        places, weights = self.places, attention.new_weights()
+        places, weights = self.places, attention.new_weights(side=self.side)
 
         def learn(least_steps: int, rate: float):
             def fit(group: pd.DataFrame) -> pd.DataFrame:
@@ -176,7 +179,7 @@ class LanguageModel:
         return weights
 
     def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Natural log probability of every symbol of the texts (places, each with its END), in a row."""
+        """Natural log probability of every symbol of the texts (places, each with its END), in a row; 0 for RARE."""
         inputs, targets, opens, real = attention.blocks(texts)
         out = np.empty(inputs.shape, np.float32)
         for start in range(0, len(inputs), 1_000):
@@ -184,6 +187,7 @@ class LanguageModel:
             part = slice(start - lead, start + 1_000)
             got = attention.log_probabilities(self.weights, inputs[part], targets[part], opens[part])
             out[start : start + 1_000] = got.reshape(-1, attention.BLOCK)[lead:]
+        out[targets == attention.RARE] = 0
         return out.ravel()[real].astype(np.float64)
 
 
@@ -213,8 +217,8 @@ def score_chunk(
     with np.errstate(divide="ignore"):
         share = np.log(WORD_SHARE * count / max(1, total))
     symbols, lengths = spelling.symbols(own)
-    place, rare = lm.places(symbols)
-    place, rare, lengths = np.append(place, attention.END), np.append(rare, 0.0), np.append(lengths, 1)
+    place, added = lm.places(symbols)
+    place, added, lengths = np.append(place, attention.END), np.append(added, lm.seen), np.append(lengths, 1)
     starts = np.cumsum(lengths) - lengths
     found = [np.append(f, len(own)) for f in found]
     rows = []
@@ -224,7 +228,7 @@ def score_chunk(
         after = np.cumsum(n)
         at = np.repeat(starts[flat] - (after - n), n) + np.arange(after[-1])
         cuts = np.cumsum([len(f) for f in found[part]])
-        spelled = np.append(0.0, np.cumsum(lm.log_probabilities(np.split(place[at], after[cuts[:-1] - 1])) + rare[at]))
+        spelled = np.append(0.0, np.cumsum(lm.log_probabilities(np.split(place[at], after[cuts[:-1] - 1])) + added[at]))
         mixed = np.logaddexp(share[flat], np.log(1 - WORD_SHARE) + spelled[after] - spelled[after - n])
         sums = [np.add.reduceat(x, np.append(0, cuts[:-1])) for x in ((count[flat] > 0).astype(int), base[flat], mixed / np.log(10))]
         rows.append(np.array([np.diff(np.append(0, cuts)), *sums], float))

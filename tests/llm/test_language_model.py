@@ -49,6 +49,17 @@ def test_training_reads_whole_texts(spark):
     assert [(np.frombuffer(runs, "<u4") // 2).tolist() for runs in got] == [*want, []]
 
 
+def test_every_symbol_of_the_training_texts_has_its_place(spark):
+    symbols = np.arange(0, 6_000, 3)
+    runs = [(i, 0, np.random.default_rng(i).permutation(symbols).astype("<u4").tobytes()) for i in range(3)]
+    model = language_model.LanguageModel(spark.createDataFrame(runs, "doc_id long, at long, run binary"))
+    place, added = model.places(symbols)
+    assert len(set(place)) == len(symbols) and attention.RARE not in place
+    assert (model.places(np.array([1, 5_999, 90_000]))[0] == attention.RARE).all()
+    share = np.exp(model.log_probabilities([np.array([p]) for p in place]) + added).sum()
+    assert 0.9 < share < 1
+
+
 def test_probabilities_sum_to_one_and_see_only_the_past():
     w, rng = attention.new_weights(1), np.random.default_rng(1)
     text = rng.integers(1, attention.SYMBOLS, 40)
