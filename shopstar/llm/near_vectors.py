@@ -4,7 +4,7 @@ Each half of a vector has its own codebook, and a pair of codes is a cell of the
 vector lives in one cell and visits the cells nearest to it, in the order of its distance to
 their borders, up to a reach at which the target share of vectors at the similarity
 threshold is met. Vectors that meet in a cell are compared exactly. Copies are compared once, and
-a cell with many vectors is worked on in parts.
+a cell with many vectors is worked on in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -92,7 +92,8 @@ def fit_grid(sample: np.ndarray, cells: int, threshold: float, recall: float) ->
 
 
 def _compare(group: pd.DataFrame, grid: Grid, threshold: float) -> pd.DataFrame:
-    """(id, links, root) of the vectors that link in this part of a cell; each pair counts in one place only."""
+    """(id, links, root) of the vectors that link in this pair of a cell's blocks; each pair counts in one place only."""
+    within = group["part"].iloc[0] == group["other"].iloc[0]
     group = group.sort_values(["home", "id"], ascending=[False, True], ignore_index=True)
     rows, ids, copies = unit(matrix(group["embedding"], grid.width)), group["id"].to_numpy(), group["copies"].to_numpy()
     cell, home, labels = int(group["cell"].iloc[0]), group["home"].to_numpy(), pd.factorize(group["label"])[0]
@@ -101,6 +102,7 @@ def _compare(group: pd.DataFrame, grid: Grid, threshold: float) -> pd.DataFrame:
     for label in np.unique(labels[home]):
         members = np.flatnonzero(labels == label)
         homes = members[home[members]]
+        members = members if within else members[~home[members]]
         for start in range(0, len(homes), 1_024):
             part = homes[start : start + 1_024]
             a, b = np.nonzero(rows[part] @ rows[members].T >= threshold)
@@ -115,6 +117,27 @@ def _compare(group: pd.DataFrame, grid: Grid, threshold: float) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[found], "links": links[found], "root": ids[root[found]]})
 
 
+def in_blocks(guests: DataFrame, part_rows: int) -> DataFrame:
+    """The guests dealt to pairs (part, other) of their cell's blocks of about ``part_rows`` vectors.
+
+    In a pair, the vectors at home in block ``part`` meet the visitors of block ``other`` and, up to their
+    own block, the cell's own vectors of block ``other``. So all that can link meet once, and no pair
+    grows with its cell. ``home`` marks the vectors of ``part``.
+    """
+    sizes = guests.groupBy("cell").agg(
+        F.ceil(F.count_if("home") / part_rows).alias("own_blocks"),
+        F.greatest(F.ceil(F.count_if(~F.col("home")) / part_rows), F.lit(1)).alias("visitor_blocks"),
+    )
+    block = F.pmod(F.xxhash64("id"), F.when(F.col("home"), F.col("own_blocks")).otherwise(F.col("visitor_blocks")))
+    as_home = "transform(filter(sequence(0L, greatest(block, visitor_blocks - 1)), n -> home), n -> struct(block AS part, n AS other, true AS home))"
+    as_guest = "transform(filter(sequence(if(home, block + 1, 0L), own_blocks), n -> n < own_blocks), n -> struct(n AS part, block AS other, false AS home))"
+    return (
+        guests.join(sizes.where("own_blocks > 0"), "cell")
+        .withColumn("block", block)
+        .selectExpr("cell", "id", "label", "copies", "embedding", f"inline(concat({as_home}, {as_guest}))")
+    )
+
+
 def near_vectors(
     vectors: DataFrame, threshold: float = 0.93, recall: float = 0.999, sample_rows: int = 20_000, cell_rows: int = 4_096, part_rows: int = 20_000
 ) -> DataFrame:
@@ -150,16 +173,7 @@ def near_vectors(
         return _compare(group, grid, threshold)
 
     guests = spread(spark, distinct).mapInPandas(visit, GUEST)
-    parts = guests.where("home").groupBy("cell").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
-    own_part = F.when(F.col("home"), F.pmod(F.xxhash64("id"), F.col("parts"))).otherwise(F.lit(0))
-    dealt = (
-        guests.join(parts, "cell")
-        .withColumn("own_part", own_part)
-        .withColumn("part", F.explode(F.sequence("own_part", F.col("parts") - 1)))
-        .withColumn("home", F.col("home") & (F.col("part") == F.col("own_part")))
-        .drop("parts", "own_part")
-    )
-    found = stored(dealt.groupBy("cell", "part").applyInPandas(compare, "id long, links long, root long"))
+    found = stored(in_blocks(guests, part_rows).groupBy("cell", "part", "other").applyInPandas(compare, "id long, links long, root long"))
     edges = found.where("id <> root").select(F.col("id").alias("src"), F.col("root").alias("dst")).distinct()
     ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     named = (

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 
-from shopstar.llm.near_vectors import near_vectors
+from shopstar.llm.near_vectors import GUEST, in_blocks, near_vectors
 
 
 def made_up_vectors(seed, n, dims=16):
@@ -44,6 +46,20 @@ def test_links_and_components(spark, cell_rows, part_rows):
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got.values())
 
 
+@pytest.mark.parametrize("n_home,n_visitors", [(300, 500), (300, 0), (20, 700), (0, 100)])
+def test_blocks_of_a_full_cell_meet_once(spark, n_home, n_visitors):
+    guests = spark.createDataFrame([(7, i < n_home, i, "x", 1, [1.0]) for i in range(n_home + n_visitors)], GUEST)
+    pairs = defaultdict(list)
+    for r in in_blocks(guests, 50).collect():
+        pairs[r["part"], r["other"]].append((r["id"], r["home"]))
+    met = Counter()
+    for (part, other), rows in pairs.items():
+        assert len(rows) < 4 * 50
+        for a in (i for i, home in rows if home):
+            met.update((min(a, b), max(a, b)) for b, home in rows if (a < b if home else True) and (part == other or not home))
+    assert met == Counter((a, b) for a in range(n_home) for b in range(a + 1, n_home + n_visitors))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     v = [1.0, 2.0]
     rows = [(1, v, 1), (2, v, 1), (2, v, 1), (3, v, None), (4, None, 1), (5, [0.0, 0.0], 1), (6, [1.0, None], 1), (7, [float("nan"), 1.0], 1), (8, [float("inf"), 1.0], 1), (9, [], 1), (10, v, 2), (None, v, 1)]
