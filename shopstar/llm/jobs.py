@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm import boilerplate, graph_search, language_model, mixing, near_vectors, packing, quality, repeats, simhash
+from shopstar.llm import (
+    boilerplate, graph_search, infilling, language_model, mixing, near_vectors, packing, quality, repeats, search, secret_scan, simhash,
+)
 from shopstar.llm.words import id_remainder, spread, tokenizer_file
 
 
@@ -67,3 +69,30 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of 50 words or more that a document shares with others."""
     return repeats.repeated_passages(_table(spark, folder, "documents"))
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and tokens per document: counts, all spans, and a digest of those without checksums."""
+    found = secret_scan.find_secrets(_table(spark, folder, "documents"))
+    plain = ("assign", "access", "hex")
+    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in plain]
+    unchecked = F.filter("secrets", lambda s: s["kind"].isin(*plain))
+    return found.select("doc_id", *counts, F.sha2(_listed(unchecked), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 50)
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form, cuts and digests of every document's output and of the text restored from it."""
+    made = infilling.fill_in_middle(_table(spark, folder, "documents"))
+    restored = infilling.restored_text(F.col("output"), F.col("form"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    return made.select(*made.columns[:-1], *digests)
