@@ -79,10 +79,13 @@ def _listed(spans: Column) -> Column:
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, keys and tokens per document: counts, all spans, and a digest of those without checksums."""
     found = secret_scan.find_secrets(_table(spark, folder, "documents"))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
     plain = ("assign", "access", "hex")
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in plain]
-    unchecked = F.filter("secrets", lambda s: s["kind"].isin(*plain))
-    return found.select("doc_id", *counts, F.sha2(_listed(unchecked), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in plain]
+    return found.select("doc_id", *counts, F.sha2(_listed(of(*plain)), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
 
 
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
