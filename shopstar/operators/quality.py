@@ -25,20 +25,33 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 # ------------------------------------------------------------------ schema rules
 
 
+def typed_value(raw: Column, source: T.DataType, target: T.DataType) -> Column:
+    """``raw`` as the target type, or NULL if it doesn't fit: it fails to parse, overflows or would be rounded."""
+    if source == target:
+        return raw
+    typed = raw.try_cast(target)
+    if isinstance(target, (T.IntegralType, T.DecimalType)):
+        exact = T.DecimalType(38, 18)
+        return F.when(raw.try_cast(exact) == typed.try_cast(exact), typed)
+    return typed
+
+
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Retype columns to a declared schema and add missing ones as NULL, in schema order.
 
-    Text that does not parse as the declared type becomes NULL (``try_cast``); run
-    ``validate_schema`` first to count such values.
+    A value that doesn't fit its type stops the job; ``land_deliveries`` sets such rows aside instead.
     """
-    present = set(df.columns)
     cols = []
     for f in schema.fields:
-        if f.name in present:
-            c = F.col(f.name)
-            cols.append((c.try_cast(f.dataType) if df.schema[f.name].dataType != f.dataType else c).alias(f.name))
-        else:
+        if f.name not in df.columns:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        raw, source = F.col(f.name), df.schema[f.name].dataType
+        value = typed_value(raw, source, f.dataType)
+        if source != f.dataType:
+            message = F.concat(F.lit(f"{f.name} is no {f.dataType.simpleString()}: "), raw.cast("string"))
+            value = F.when(raw.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
+        cols.append(value.alias(f.name))
     return df.select(*cols)
 
 
@@ -65,7 +78,7 @@ def validate_schema(tables: dict[str, DataFrame], with_types: bool = False) -> D
                 if f.name not in present:
                     rules.append((f.name, "missing", F.lit(True)))
                     continue
-                bad_type = F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()
+                bad_type = F.col(f.name).isNotNull() & typed_value(F.col(f.name), df.schema[f.name].dataType, f.dataType).isNull()
                 same = df.schema[f.name].dataType == f.dataType
                 rules.append((f.name, "type", F.lit(False) if same else bad_type))
         counts = df.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
@@ -248,10 +261,6 @@ def clean_source(df: DataFrame, key: str) -> DataFrame:
 # ------------------------------------------------------------------ profiling
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n"))
-
-
 def join_row_count(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Rows of ``left`` matching ``right`` on ``key``, counting fan-out (right pre-counted per key)."""
     per_key = right.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("k"))

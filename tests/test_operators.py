@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopstar import schemas
@@ -18,12 +19,19 @@ from shopstar.sources.tables import read_sources, read_table
 
 
 def test_conform_schema_retypes_and_adds_missing_columns(spark):
-    raw = spark.createDataFrame([("7", "2024-01-01 10:00:00"), ("x", "bad")], "order_id string, created_at string")
+    raw = spark.createDataFrame([("7", "2024-01-01 10:00:00", 1.5), (None, None, None)], "order_id string, created_at string, price_usd double")
     out = quality.conform_schema(raw, schemas.SHOP_ORDERS)
     assert out.schema == schemas.SHOP_ORDERS
     rows = out.orderBy(F.asc_nulls_last("order_id")).collect()
-    assert rows[0].order_id == 7 and rows[0].created_at == dt.datetime(2024, 1, 1, 10)
-    assert rows[1].order_id is None and rows[1].created_at is None and rows[1].price_usd is None
+    assert rows[0].order_id == 7 and rows[0].created_at == dt.datetime(2024, 1, 1, 10) and rows[0].price_usd == D("1.5")
+    assert rows[1].order_id is None and rows[1].created_at is None and rows[1].items_purchased is None
+
+
+@pytest.mark.parametrize("values", [("x", None, None), ("7.5", None, None), (None, "bad", None), (None, None, 1.005), (None, None, 1e9)])
+def test_conform_schema_never_loses_a_value(spark, values):
+    raw = spark.createDataFrame([values], "order_id string, created_at string, price_usd double")
+    with pytest.raises(Exception, match="is no "):
+        quality.conform_schema(raw, schemas.SHOP_ORDERS).collect()
 
 
 def test_append_rows_fills_missing_columns(spark):
