@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shopstar import schemas
 from shopstar.operators import quality
 from shopstar.plans import warehouse
-from shopstar.sources.store import Warehouse, new_run_id
+from shopstar.sources.store import MONTH, Warehouse, by_month, new_run_id
 
 PUBLISHED = [
     "dim_date",
@@ -46,7 +46,7 @@ KEYS: dict[str, list[str]] = {
 }
 
 
-# Facts stored in one folder per month of their date column, so month filters prune files.
+# Facts stored in one folder per month of their date column, so that updates and reports can touch single months.
 MONTH_PARTITIONED: dict[str, str] = {
     "fact_purchased_items": "order_date",
     "fact_refunded_items": "return_date",
@@ -55,14 +55,6 @@ MONTH_PARTITIONED: dict[str, str] = {
 }
 
 
-def by_month(df: DataFrame, date_col: str) -> DataFrame:
-    """Add the month partition column and bring each month together before a partitioned write.
-
-    Spark splits a month, or a single busy day, over as many tasks as its size needs.
-    """
-    return df.withColumn("month", F.date_format(date_col, "yyyy-MM")).hint("rebalance", F.col("month"))
-
-
 class KeyCheckError(RuntimeError):
     """A table about to be published breaks its key; nothing was published."""
 
@@ -94,7 +86,7 @@ def build_warehouse(
         df = make()
         if table in MONTH_PARTITIONED:
             df = by_month(df, MONTH_PARTITIONED[table])
-            wh.write_version(df, table, run, partition_by=["month"])
+            wh.write_version(df, table, run, partition_by=[MONTH])
         else:
             wh.write_version(df, table, run)
         return wh.read_version(table, run)
@@ -158,7 +150,7 @@ def build_warehouse(
     if problems:
         raise KeyCheckError(f"key checks failed for {problems}; nothing published")
 
-    return wh.publish(run, {name: run for name in PUBLISHED}).select("table_name", "n_rows")
+    return wh.publish(run, {name: run for name in PUBLISHED}, MONTH_PARTITIONED).select("table_name", "n_rows")
 
 
 def _published_or_none(wh: Warehouse, table: str) -> DataFrame | None:

@@ -3,34 +3,49 @@
 Layout under a root folder that every executor can reach::
 
     <root>/<table>/<run_id>/        one complete parquet version of a table (with _SUCCESS)
-    <root>/_manifests/<run_id>/     (table_name, version, n_rows) of one published build
+    <root>/<table>/<run_id>/month=<yyyy-MM>/    the same for a table kept by month
+    <root>/_manifests/<run_id>/     what one published build consists of
 
 A build writes each table into a fresh version folder in overwrite mode, so a retried or
 restarted write replaces its own partial output and never appends twice. A version whose
 ``_SUCCESS`` marker exists is complete and is skipped on restart. The manifest is written
 last, only after every table succeeded; readers take the newest complete manifest, so they
 never see a mix of old and new tables.
+
+The manifest names the version of every month on its own. An update writes only the months it
+changes, and reading a table costs the same after many updates as after one.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
+from collections.abc import Collection, Iterable
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MANIFEST = T.StructType(
-    [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("version", T.StringType()),
-        T.StructField("n_rows", T.LongType()),
-    ]
-)
+MONTH = "month"
+NO_MONTH = "none"
+
+
+class Part(NamedTuple):
+    """One line of a manifest: a table, or one month of it, in one version."""
+
+    run_id: str
+    table_name: str
+    month: str | None
+    version: str
+    n_rows: int
+    columns: str
+
+
+_MANIFEST = "run_id string, table_name string, month string, version string, n_rows long, columns string"
 
 
 def new_run_id() -> str:
@@ -47,6 +62,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def by_month(df: DataFrame, date_col: str) -> DataFrame:
+    """Add the month folder's column and bring each month together before it is written.
+
+    Spark splits a month, or a single busy day, over as many tasks as its size needs.
+    """
+    month = F.coalesce(F.date_format(date_col, "yyyy-MM"), F.lit(NO_MONTH))
+    return df.withColumn(MONTH, month).hint("rebalance", F.col(MONTH))
+
+
 class Warehouse:
     """Tables of one warehouse root, published together by manifests."""
 
@@ -70,49 +94,74 @@ class Warehouse:
     def read_version(self, table: str, version: str) -> DataFrame:
         return self.spark.read.parquet(self.version_path(table, version))
 
-    def publish(self, run_id: str, versions: dict[str, str]) -> DataFrame:
-        """Record the given table versions, with their row counts, as the current warehouse."""
-        counts = [
-            self.read_version(t, v).agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(run_id).alias("run_id"), F.lit(t).alias("table_name"), F.lit(v).alias("version"), "n_rows"
-            )
-            for t, v in versions.items()
-        ]
-        manifest = counts[0]
-        for c in counts[1:]:
-            manifest = manifest.unionByName(c)
+    def parts_of(self, run_id: str, table: str, df: DataFrame, version: str, monthly: bool = False) -> list[Part]:
+        """Manifest lines of a written version; ``df`` is the table that was written, with its month column if ``monthly``."""
+        columns = T.StructType([f for f in df.schema if not monthly or f.name != MONTH]).json()
+        path = self.version_path(table, version)
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        if not monthly:
+            return [Part(run_id, table, None, version, stored.count(), columns)]
+        months = stored.groupBy(MONTH).agg(F.count(F.lit(1)).alias("n")).collect()
+        return [Part(run_id, table, r[MONTH], version, r["n"], columns) for r in months] or [Part(run_id, table, None, version, 0, columns)]
+
+    def publish(self, run_id: str, versions: dict[str, str], monthly: Collection[str] = ()) -> DataFrame:
+        """Record the given table versions, with their row counts, as the current warehouse.
+
+        The tables named in ``monthly`` were written with a folder per month.
+        """
+        parts = []
+        for table, version in versions.items():
+            df = self.read_version(table, version)
+            parts += self.parts_of(run_id, table, df, version, table in monthly)
+        return self.publish_parts(run_id, parts)
+
+    def publish_parts(self, run_id: str, parts: Iterable[Part]) -> DataFrame:
+        """Record exactly these parts as the current warehouse."""
         path = f"{self.root}/_manifests/{run_id}"
         if not is_complete(self.spark, path):
-            manifest.coalesce(1).write.mode("overwrite").json(path)
+            lines = [part._replace(run_id=run_id) for part in parts]
+            self.spark.createDataFrame(lines, _MANIFEST).coalesce(1).write.mode("overwrite").json(path)
         return self.manifest(run_id)
 
     def publish_replacing(self, run_id: str, versions: dict[str, str]) -> DataFrame:
         """Publish new versions of some tables; every other table keeps its current version."""
+        new = [p for t, v in versions.items() for p in self.parts_of(run_id, t, self.read_version(t, v), v)]
+        return self.publish_parts(run_id, [p for p in self.parts() if p.table_name not in versions] + new)
+
+    def parts(self, run_id: str | None = None) -> list[Part]:
+        """The manifest lines of a build, of the newest by default; none where nothing is published yet."""
         try:
-            current = self.manifest().select("table_name", "version")
-            others = {r.table_name: r.version for r in current.collect() if r.table_name not in versions}
+            lines = self.spark.read.schema(_MANIFEST).json(f"{self.root}/_manifests/*")
+            wanted = F.col("run_id") == (run_id or lines.agg(F.max("run_id")).first()[0])
+            return [Part(*row) for row in lines.where(wanted).collect()]
         except AnalysisException:
-            others = {}
-        return self.publish(run_id, {**others, **versions})
+            return []
 
     def manifest(self, run_id: str | None = None) -> DataFrame:
-        """The manifest of a given build, or of the newest published build."""
-        all_manifests = self.spark.read.schema(_MANIFEST).json(f"{self.root}/_manifests/*")
-        if run_id is None:
-            latest = all_manifests.agg(F.max("run_id").alias("run_id"))
-            return all_manifests.join(latest, "run_id", "left_semi")
-        return all_manifests.where(F.col("run_id") == F.lit(run_id))
+        """(run_id, table_name, n_rows) of every table of a given build, or of the newest published one."""
+        lines = self.spark.createDataFrame(self.parts(run_id), _MANIFEST)
+        return lines.groupBy("run_id", "table_name").agg(F.sum("n_rows").alias("n_rows"))
+
+    def read_parts(self, parts: Collection[Part]) -> DataFrame:
+        """The rows of some parts of one table, with exactly its own columns."""
+        columns = T.StructType.fromJson(json.loads(next(iter(parts)).columns))
+        paths = [self.version_path(p.table_name, p.version) + (f"/{MONTH}={p.month}" if p.month else "") for p in parts if p.n_rows]
+        return self.spark.read.schema(columns).parquet(*paths) if paths else self.spark.createDataFrame([], columns)
 
     def tables(self, run_id: str | None = None) -> dict[str, DataFrame]:
         """All tables of one build, the newest by default: a later publish can't mix into them."""
-        return {r.table_name: self.read_version(r.table_name, r.version) for r in self.manifest(run_id).collect()}
-
-    def table(self, name: str) -> DataFrame:
-        """The published version of a table."""
-        row = self.manifest().where(F.col("table_name") == F.lit(name)).select("version").first()
-        if row is None:
+        grouped: dict[str, list[Part]] = {}
+        for part in self.parts(run_id):
+            grouped.setdefault(part.table_name, []).append(part)
+        return {name: self.read_parts(parts) for name, parts in grouped.items()}
+
+    def table(self, name: str, months: Collection[str] | None = None) -> DataFrame:
+        """The published version of a table, or only some months of one that is kept by month."""
+        parts = [p for p in self.parts() if p.table_name == name]
+        if not parts:
             raise KeyError(f"table {name} is not published under {self.root}")
-        return self.read_version(name, row[0])
+        chosen = [p if months is None or p.month in months else p._replace(n_rows=0) for p in parts]
+        return self.read_parts(chosen)
 
 
 class DuplicateKeyError(RuntimeError):

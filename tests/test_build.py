@@ -66,11 +66,14 @@ def test_repaired_tables_hold_their_keys(spark, sf001):
     assert landed.schema == schemas.SHOP_ORDERS
 
 
-def test_month_filter_prunes_published_fact_partitions(spark, sf001):
-    root = run_dir(spark, "wh-prune")
+def test_facts_have_their_own_columns_and_open_by_month(spark, sf001):
+    root = run_dir(spark, "wh-months")
     build.build_warehouse(read_sources(spark, sf001), root, run_id="p1")
-    sales = Warehouse(spark, root).table("fact_sales").where(F.col("month") == "2024-06")
-    plan = sales._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(month" in plan and "(month#" in plan
-    assert sales.where(F.date_format("date", "yyyy-MM") != "2024-06").count() == 0
-    assert sales.count() > 0
+    wh = Warehouse(spark, root)
+    assert wh.table("fact_sales").schema == schemas.FACT_SALES
+    assert wh.table("fact_purchased_items").schema == schemas.FACT_PURCHASED_ITEMS
+    june = wh.table("fact_sales", ["2024-06"])
+    assert june.inputFiles() and all("/month=2024-06/" in file for file in june.inputFiles())
+    in_june = F.date_format("date", "yyyy-MM") == "2024-06"
+    assert june.where(~in_june).isEmpty()
+    assert june.count() == wh.table("fact_sales").where(in_june).count() > 0
