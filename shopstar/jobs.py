@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from shopstar import schemas
 from shopstar.operators import identity, quality
+from shopstar.operators.keys import next_key
 from shopstar.plans import analytics, answers, attribution, models, reports, warehouse
 from shopstar.plans.build import build_warehouse as run_warehouse_build
 from shopstar.session import run_dir
 from shopstar.sources import exports
 from shopstar.sources.landing import land_tables
-from shopstar.sources.store import DuplicateKeyError, Warehouse, append_new_keys, new_run_id, reload_table
+from shopstar.sources.store import (
+    DuplicateKeyError, Warehouse, append_new_keys, append_rows, is_complete, new_run_id, reload_table,
+)
 from shopstar.sources.tables import read_sources, read_table
 
 
@@ -38,14 +41,16 @@ def _publish(
     table: str,
     key: list[str] | None = None,
     checks: dict[str, DataFrame | Callable[[DataFrame], DataFrame]] | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Write ``df`` as a new version of ``table``, check ``key`` on what was written, publish it.
 
     A repeated or NULL key rejects the whole load: the version is never published. ``checks``
     are small tables of reported counts, written beside the table; a callable check is given
-    the written version, so it reads the stored rows instead of recomputing them.
+    the written version, so it reads the stored rows instead of recomputing them. In a lasting
+    ``warehouse_dir`` the new version replaces the table, and all other tables stay.
     """
-    wh = Warehouse(spark, run_dir(spark, table))
+    wh = Warehouse(spark, warehouse_dir or run_dir(spark, table))
     version = new_run_id()
     wh.write_version(df, table, version)
     written = wh.read_version(table, version)
@@ -53,13 +58,13 @@ def _publish(
         raise DuplicateKeyError(f"{table}: the load repeats a key {key}; nothing published")
     for name, report in (checks or {}).items():
         wh.write_version(report(written) if callable(report) else report, f"{table}_{name}", version)
-    wh.publish(version, {table: version})
+    wh.publish_replacing(version, {table: version})
     return wh.table(table)
 
 
-def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order days appended to the date dimension; existing dates are never added again."""
-    path = f"{run_dir(spark, 'dim_date')}/dim_date"
+def build_dim_date(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Order days appended to the date dimension in ``table_dir``; existing dates are never added again."""
+    path = f"{table_dir or run_dir(spark, 'dim_date')}/dim_date"
     append_new_keys(spark, warehouse.dim_date(_t(spark, source_dir, "shop_orders")), path, ["date"])
     return spark.read.parquet(path)
 
@@ -76,9 +81,13 @@ def build_dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish(spark, warehouse.dim_user(_t(spark, source_dir, "users")), "dim_user", ["user_id"])
 
 
-def build_dim_landing_page(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim = warehouse.dim_landing_page(_t(spark, source_dir, "website_pageviews"))
-    return _publish(spark, dim, "dim_landing_page", ["landing_page_id"])
+def build_dim_landing_page(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The folder's pageviews appended to the dimension in ``table_dir``, numbered on from the highest id there."""
+    path = f"{table_dir or run_dir(spark, 'dim_landing_page')}/dim_landing_page"
+    stored = spark.read.parquet(path) if is_complete(spark, path) else None
+    start = next_key(stored, "landing_page_id")
+    append_rows(spark, warehouse.dim_landing_page(_t(spark, source_dir, "website_pageviews"), start=start), path, ["landing_page_id"])
+    return spark.read.parquet(path)
 
 
 def build_dim_landing_page_utm(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,10 +108,10 @@ def build_fact_purchased_items(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
-def build_fact_returned_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reloaded in full on every run; repeated (order_id, product_id) pairs are reported, kept."""
+def build_fact_returned_items(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Reloaded in full on every run, in ``table_dir``; repeated (order_id, product_id) pairs are reported, kept."""
     fact = warehouse.fact_returned_items(_t(spark, source_dir, "order_items"))
-    path = f"{run_dir(spark, 'fact_returned_items')}/fact_returned_items"
+    path = f"{table_dir or run_dir(spark, 'fact_returned_items')}/fact_returned_items"
     reload_table(fact, path)
     written = spark.read.parquet(path)
     repeated = quality.check_primary_key(written, ["order_id", "product_id"], "fact_returned_items")
@@ -117,22 +126,22 @@ def build_fact_refunded_items(spark: SparkSession, source_dir: str) -> DataFrame
     return _publish(spark, fact, "fact_refunded_items", ["return_id"])
 
 
-def build_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_fact_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     fact = warehouse.fact_sales(
         _t(spark, source_dir, "order_items"),
         _t(spark, source_dir, "shop_orders"),
         _t(spark, source_dir, "order_item_refunds"),
     )
-    return _publish(spark, fact, "fact_sales")
+    return _publish(spark, fact, "fact_sales", warehouse_dir=warehouse_dir)
 
 
-def build_fact_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_fact_returns(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     fact = warehouse.fact_returns(
         _t(spark, source_dir, "order_item_refunds"),
         _t(spark, source_dir, "order_items"),
         _t(spark, source_dir, "shop_orders"),
     )
-    return _publish(spark, fact, "fact_returns")
+    return _publish(spark, fact, "fact_returns", warehouse_dir=warehouse_dir)
 
 
 def order_detail_extract(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -288,22 +297,37 @@ def campaign_device_performance(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
-def returns_by_product_user(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = warehouse.fact_returns(
-        _t(spark, source_dir, "order_item_refunds"),
-        _t(spark, source_dir, "order_items"),
-        _t(spark, source_dir, "shop_orders"),
-    )
-    return reports.returns_by_product_user(fact)
+def _stored_fact(spark: SparkSession, source_dir: str, name: str, warehouse_dir: str | None) -> DataFrame:
+    """A fact as published in ``warehouse_dir``, or built from the sources where none is given."""
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir).table(name)
+    items, orders, refunds = (_t(spark, source_dir, t) for t in ("order_items", "shop_orders", "order_item_refunds"))
+    return warehouse.fact_sales(items, orders, refunds) if name == "fact_sales" else warehouse.fact_returns(refunds, items, orders)
+
 
+def returns_by_product_user(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return reports.returns_by_product_user(_stored_fact(spark, source_dir, "fact_returns", warehouse_dir))
 
-def slice_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+
+def build_sales_returns_cube(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Sales and returns with all subtotals, stored beside the two facts they are read from.
+
+    The facts are those published in ``warehouse_dir``; a new folder gets them first.
+    """
+    wh = Warehouse(spark, warehouse_dir or run_dir(spark, "cube"))
+    if not {"fact_sales", "fact_returns"} <= {part.table_name for part in wh.parts()}:
+        build_fact_sales(spark, source_dir, wh.root)
+        build_fact_returns(spark, source_dir, wh.root)
+    facts = wh.tables()
+    cube = reports.sales_returns_cube(facts["fact_sales"], facts["fact_returns"], _t(spark, source_dir, "users"))
+    return _publish(spark, cube, "sales_returns_cube", warehouse_dir=wh.root)
+
+
+def slice_fact(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Example slice: items sold and revenue of the sales fact by year, product name and country,
     from 2022 on, with the calendar, product and (billing-filled) user dimensions."""
     orders = _t(spark, source_dir, "shop_orders")
-    sales = warehouse.fact_sales(
-        _t(spark, source_dir, "order_items"), orders, _t(spark, source_dir, "order_item_refunds")
-    )
+    sales = _stored_fact(spark, source_dir, "fact_sales", warehouse_dir)
     calendar = warehouse.dim_calendar(orders).select("date", "year", "quarter", "month")
     products = warehouse.dim_product(_t(spark, source_dir, "products")).select("product_id", "product_name")
     users = warehouse.dim_user(_t(spark, source_dir, "users"), with_billing=True).select(
@@ -322,8 +346,9 @@ def slice_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ landing, checks and repairs
 
 
-def land_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return land_tables(read_sources(spark, source_dir), run_dir(spark, "landed"))
+def land_source_tables(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Every source written to ``table_dir`` with its declared types, in place of what an earlier run left there."""
+    return land_tables(read_sources(spark, source_dir), table_dir or run_dir(spark, "landed"))
 
 
 def validate_source_schema(spark: SparkSession, source_dir: str) -> DataFrame:

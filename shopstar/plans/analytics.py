@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopstar import schemas
 from shopstar.functions import dates
+from shopstar.plans.reports import in_ordered_sessions
 
 # Checkout steps: output column and the URL paths that count as reaching it.
 FUNNEL_STEPS: list[tuple[str, list[str] | None]] = [
@@ -186,11 +187,7 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10000) -> Da
 
 def approx_orders_by_page(pageviews: DataFrame, orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct orders per URL viewed in the order's session (no exact distinct shuffle)."""
-    pages = (
-        pageviews.select("website_session_id", "pageview_url")
-        .where(F.col("website_session_id").isNotNull())
-        .distinct()
-    )
+    pages = in_ordered_sessions(pageviews.select("website_session_id", "pageview_url"), orders).distinct()
     o = orders.select("website_session_id", "order_id").where(F.col("website_session_id").isNotNull())
     return (
         pages.join(o, "website_session_id")

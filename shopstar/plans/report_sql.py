@@ -430,3 +430,18 @@ FROM first f JOIN shop_orders o ON f.website_session_id = o.website_session_id
 WHERE f.rn = 1
 GROUP BY 1 ORDER BY 2 DESC, 1 NULLS FIRST
 """
+
+BUILD_SALES_RETURNS_CUBE = f"""
+WITH sales AS ({BUILD_FACT_SALES}), returned AS ({BUILD_FACT_RETURNS}),
+rows AS (
+  SELECT date, product_id, user_id, items_sold, revenue, 0 AS items_returned, 0 AS lost_revenue FROM sales
+  UNION ALL SELECT date, product_id, user_id, 0, 0, items_returned, lost_revenue FROM returned),
+named AS (
+  SELECT r.*, u.billing_country, unnest(['all', strftime(date, '%Y'), strftime(date, '%Y') || '-Q' || quarter(date), strftime(date, '%Y-%m')]) AS period
+  FROM rows r LEFT JOIN (SELECT user_id, any_value(billing_country) AS billing_country FROM users GROUP BY 1) u ON r.user_id = u.user_id)
+SELECT period, product_id, grouping(billing_country) = 1 AS all_countries, billing_country,
+       CAST(sum(items_sold) AS BIGINT) AS items_sold, CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue,
+       CAST(sum(items_returned) AS BIGINT) AS items_returned, CAST(sum(lost_revenue) AS DECIMAL(20,2)) AS lost_revenue
+FROM named
+GROUP BY GROUPING SETS ((period, product_id, billing_country), (period, product_id), (period, billing_country), (period))
+"""

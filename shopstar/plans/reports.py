@@ -228,19 +228,22 @@ def _session_orders(orders: DataFrame) -> DataFrame:
     return orders.select("website_session_id", "order_id").where(F.col("website_session_id").isNotNull())
 
 
+def in_ordered_sessions(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows whose session has an order. Few sessions have one, so this comes before any de-duplication."""
+    ordered = _session_orders(orders).select("website_session_id").distinct()
+    return rows.join(ordered, "website_session_id", "left_semi").select(*rows.columns)
+
+
 def orders_by_page(pageviews: DataFrame, orders: DataFrame, first_only: bool = False) -> DataFrame:
     """Distinct orders per URL viewed anywhere in the order's session, most orders first.
 
-    Pageviews shrink to distinct (session, URL) pairs before the join, so repeated rows and
-    a bot session with millions of views become a handful of rows. ``first_only=True``
+    Pageviews of sessions with an order shrink to distinct (session, URL) pairs before the join, so
+    repeated rows and a bot session with millions of views become a handful of rows. ``first_only=True``
     counts only each session's true landing page (its first pageview).
     """
-    source = warehouse.first_pageviews(pageviews) if first_only else pageviews
-    pages = (
-        source.select("website_session_id", "pageview_url")
-        .where(F.col("website_session_id").isNotNull())
-        .distinct()
-    )
+    viewed = in_ordered_sessions(pageviews, orders)
+    source = warehouse.first_pageviews(viewed) if first_only else viewed
+    pages = source.select("website_session_id", "pageview_url").distinct()
     # Order ids are unique and each order has one session, so after the (session, URL)
     # de-duplication every (URL, order) pair occurs once: a count is the distinct count.
     return (
@@ -415,11 +418,8 @@ def purchasing_cities(
 
 def orders_by_page_campaign(orders: DataFrame, landing: DataFrame, sessions: DataFrame) -> DataFrame:
     """Distinct orders per landing-page URL, campaign and source, through the landing dimension."""
-    pages = (
-        landing.select("website_session_id", F.col("pageview_url").alias("landing_page"))
-        .where(F.col("website_session_id").isNotNull())
-        .distinct()
-    )
+    viewed = in_ordered_sessions(landing.select("website_session_id", "pageview_url"), orders)
+    pages = viewed.withColumnRenamed("pageview_url", "landing_page").distinct()
     s = sessions.select("website_session_id", "utm_campaign", "utm_source")
     return (
         _session_orders(orders)
@@ -590,3 +590,31 @@ def slice_fact(
     if where:
         joined = joined.where(F.expr(where))
     return joined.groupBy(*by).agg(*[F.sum(f"__sum_{out}").alias(out) for out in measures]).orderBy(*by)
+
+
+def sales_returns_cube(fact_sales: DataFrame, fact_returns: DataFrame, users: DataFrame) -> DataFrame:
+    """Sums of both facts for every period (month, quarter, year, all), product and country, with all subtotals.
+
+    Both facts shrink to one row per month, product and country before they are spread over the levels. A
+    total over all products has a NULL product_id; one over all countries has all_countries set.
+    """
+    sums = {"items_sold": "bigint", "revenue": _SUM, "items_returned": "bigint", "lost_revenue": _SUM}
+    countries = users.select("user_id", "billing_country").dropDuplicates(["user_id"])
+    month = F.trunc("date", "month").alias("month")
+
+    def by_user(fact: DataFrame) -> DataFrame:
+        measures = [F.sum(c).alias(c) if c in fact.columns else F.sum(F.lit(0)).alias(c) for c in sums]
+        return fact.groupBy(month, "product_id", "user_id").agg(*measures)
+
+    both = by_user(fact_sales).unionByName(by_user(fact_returns)).join(countries, "user_id", "left")
+    months = both.groupBy("month", "product_id", "billing_country").agg(*[F.sum(c).alias(c) for c in sums])
+    year = F.date_format("month", "yyyy")
+    quarter = F.concat(year, F.lit("-Q"), F.quarter("month"))
+    periods = F.explode(F.array(F.lit("all"), year, quarter, F.date_format("month", "yyyy-MM")))
+    levels = [["period", "product_id", "billing_country"], ["period", "product_id"], ["period", "billing_country"], ["period"]]
+    return (
+        months.withColumn("period", periods)
+        .groupingSets([[F.col(c) for c in level] for level in levels], *map(F.col, levels[0]))
+        .agg((F.grouping("billing_country") == 1).alias("all_countries"), *[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
+        .select("period", "product_id", "all_countries", "billing_country", *sums)
+    )

@@ -56,6 +56,7 @@ CASES = [
     ("returns_by_product_user", report_sql.RETURNS_BY_PRODUCT_USER, False),
     ("order_detail_extract", report_sql.ORDER_DETAIL_EXTRACT, False),
     ("slice_fact", report_sql.SLICE_FACT, True),
+    ("build_sales_returns_cube", report_sql.BUILD_SALES_RETURNS_CUBE, False),
     ("orders_by_device_own_session", report_sql.ORDERS_BY_DEVICE_OWN_SESSION, True),
     ("orders_by_first_page", report_sql.ORDERS_BY_FIRST_PAGE, True),
 ]
