@@ -5,12 +5,14 @@ reaches: dates of new orders, order dates of new items, and order dates of the i
 refunds remove (which can be old dates). Those dates are recomputed from the full sources
 with the same ``fact_sales`` code; every other date is kept as it is.
 
-Storage keeps a base fact partitioned by month (``base/month=<yyyy-MM>``) plus, per applied
-update, the recomputed rows (``updates/rows/update_id=<id>``) and the list of dates they
-replace (``updates/dates/update_id=<id>``). A date replaced by an update is read from
-its latest update, even when the update left it empty (every sale of that day refunded),
-which plain dynamic partition overwrite cannot express. Applying the same batch again writes
-the same rows for the same dates, so the result does not change.
+Storage keeps a base fact by month plus, per update applied since, the recomputed rows
+(``rows/update_id=<id>``) and the list of dates they replace (``dates/update_id=<id>``). A date
+replaced by an update is read from its latest update, even when the update left it empty (every
+sale of that day refunded), which plain dynamic partition overwrite cannot express. Applying the
+same batch again writes the same rows for the same dates, so the result does not change.
+
+``fold_updates`` writes the months that updates reached into a new base version. Later updates go to
+a folder of their own, so a read never opens more than the base and the updates since the last fold.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.plans.warehouse import fact_sales
-from shopstar.sources.store import is_complete, new_run_id
+from shopstar.sources.store import MONTH, Warehouse, by_month, is_complete, new_run_id
 
 
 def touched_dates(
@@ -73,14 +75,19 @@ def refresh_fact_sales(
 # ------------------------------------------------------------------ stored form
 
 
+FACT = "fact_sales"
+
+
 def write_base(fact: DataFrame, root: str) -> None:
-    """Store a full fact as the base, one folder per month.
+    """Store a full fact as the base, by month; updates applied before no longer count."""
+    wh, run = Warehouse(fact.sparkSession, root), new_run_id()
+    wh.write_version(by_month(fact, "date"), FACT, run, [MONTH])
+    wh.publish(run, {FACT: run}, [FACT])
 
-    Each month is brought together first; Spark splits it over as many tasks as its size needs.
-    """
-    month = F.date_format("date", "yyyy-MM")
-    staged = fact.withColumn("month", month).hint("rebalance", F.col("month"))
-    staged.write.mode("overwrite").partitionBy("month").parquet(f"{root.rstrip('/')}/base")
+
+def _updates_dir(wh: Warehouse) -> str:
+    """Where the updates since the current base lie."""
+    return f"{wh.root}/updates/after-{wh.parts()[0].run_id}"
 
 
 def apply_update(
@@ -98,8 +105,8 @@ def apply_update(
     ``orders``, ``items`` and ``refunds`` are the full tables with the batch included.
     """
     uid = update_id or new_run_id()
-    base = f"{root.rstrip('/')}/updates"
     spark = orders.sparkSession
+    base = _updates_dir(Warehouse(spark, root))
     if is_complete(spark, f"{base}/dates/update_id={uid}"):
         return uid
     dates = touched_dates(orders, items, new_orders, new_items, new_refunds)
@@ -114,15 +121,31 @@ def apply_update(
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The fact as of the latest update of each date."""
-    base = spark.read.parquet(f"{root.rstrip('/')}/base").drop("month")
+    wh = Warehouse(spark, root)
+    base, updates = wh.table(FACT), _updates_dir(wh)
     cols = base.columns
-    updates = f"{root.rstrip('/')}/updates"
     try:
         dates = spark.read.option("mergeSchema", "false").parquet(f"{updates}/dates")
     except AnalysisException:
-        return base.select(*cols)
+        return base
     latest = dates.groupBy("date").agg(F.max(F.col("update_id").cast("string")).alias("update_id"))
     rows = spark.read.parquet(f"{updates}/rows").withColumn("update_id", F.col("update_id").cast("string"))
     fresh = rows.join(F.broadcast(latest), ["date", "update_id"], "left_semi")
     kept = base.join(F.broadcast(latest.select("date")), "date", "left_anti")
     return kept.select(*cols).unionByName(fresh.select(*cols))
+
+
+def fold_updates(spark: SparkSession, root: str) -> set[str]:
+    """Write the months that updates have reached into the base; return them. The fact doesn't change."""
+    wh, run = Warehouse(spark, root), new_run_id()
+    try:
+        dates = spark.read.parquet(f"{_updates_dir(wh)}/dates")
+    except AnalysisException:
+        return set()
+    month = F.date_format("date", "yyyy-MM")
+    months = {r[0] for r in dates.select(month).distinct().collect()}
+    folded = by_month(read_current(spark, root).where(month.isin(*months)), "date")
+    wh.write_version(folded, FACT, run, [MONTH])
+    kept = [p for p in wh.parts() if p.month and p.month not in months]
+    wh.publish_parts(run, [*kept, *(p for p in wh.parts_of(run, FACT, folded, run, True) if p.month or not kept)])
+    return months
