@@ -13,7 +13,7 @@ import numpy as np
 
 BLOCK, SIDE, DEPTH = 16, 32, 16
 SYMBOLS = SIDE * SIDE
-START, END, RARE = 0, 1, 2
+START, RARE, FIRST_FREE = 0, 1, 2
 
 
 def new_weights(seed: int = 0, side: int = SIDE) -> dict[str, np.ndarray]:
@@ -69,9 +69,11 @@ def _windows(rows: np.ndarray) -> np.ndarray:
     return np.concatenate([before, rows], axis=1)
 
 
-def log_probabilities(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, opens: np.ndarray, keep: dict | None = None) -> np.ndarray:
+def log_probabilities(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, opens: np.ndarray, keep: dict | None = None, mass_of: int = 0) -> np.ndarray:
     """Natural log probability of every target, flat; ``keep`` receives what gradients need.
 
+    With ``mass_of``, a second row has the log probability that the symbol is of one of the first so many classes.
+
     What depends on one symbol alone is worked out per symbol and looked up, and probabilities are
     divided by their sums only where they are used.
     """
@@ -112,7 +114,8 @@ def log_probabilities(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.
         classes /= class_sums[:, None]
         members /= member_sums[:, None]
         keep.update(x=w["embed"].take(inputs, axis=0), q=queries, keys=keys, values=values, look=look, seen=seen, hidden=hidden, kind=kind, member=member, classes=classes, order=order, ends=ends, members=members)
-    return np.log(of_class + 1e-30) + np.log(in_class + 1e-30)
+    found = np.log(of_class + 1e-30) + np.log(in_class + 1e-30)
+    return np.stack([found, np.log(classes[:, :mass_of].sum(axis=1) / class_sums + 1e-30)]) if mass_of else found
 
 
 def _unwindow(rows: np.ndarray) -> np.ndarray:

@@ -5,6 +5,10 @@ subword symbol occurs, and a causal self-attention model (see ``attention``) tha
 symbols from those before. A word's probability mixes its share of the corpus with the model's
 probability of its spelling, so known words cost little and unknown ones stay possible.
 
+Symbols that start a word and those that carry one on have classes of their own in the model. The chance
+that a word ends is therefore the chance that a starting symbol comes next. With it, the probabilities of all
+words and of the text's end add up to one after any beginning.
+
 Training reads every training text as a whole, cut into runs. The runs are dealt over as many trainers
 as they fill; all start from one warmed-up model, and their weights are averaged.
 """
@@ -18,7 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.llm import attention
@@ -28,7 +32,11 @@ from shopstar.session import run_dir
 CHUNK_BYTES = 8_000_000
 RUN_WORDS = 64
 TRAINER_SYMBOLS = 4_000_000
+SLICE_WORDS = 200_000
 WORD_SHARE = 0.2
+# Subword ids beyond every vocabulary used here: for the end of a text, and for words without any subword.
+IDS = 1 << 16
+TEXT_END, NOTHING = IDS - 1, IDS - 2
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -41,13 +49,16 @@ class Spelling:
     def symbols(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The words' symbols in a row, and how many each word has."""
         self.encoder.learn([found])
-        raw = [self.encoder.known[w] for w in found]
+        raw = [self.encoder.known[w] or _NOTHING for w in found]
         lengths = np.array([len(r) // 4 for r in raw], np.int64)
         out = np.frombuffer(b"".join(raw), "<u4").astype(np.int64) * 2 + 1
-        out[(np.cumsum(lengths) - lengths)[lengths > 0]] -= 1
+        out[np.cumsum(lengths) - lengths] -= 1
         return out, lengths
 
 
+_NOTHING = np.array([NOTHING], "<u4").tobytes()
+
+
 def _word_hash(found: list[bytes]) -> np.ndarray:
     import xxhash
 
@@ -60,10 +71,10 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(chunk, word, count, first): per chunk and word hash, its count in all training texts.
+def word_counts(texts: DataFrame) -> tuple[DataFrame, int, int]:
+    """(chunk, word, count) per chunk and word hash, with the count in all training texts; then all words and distinct ones.
 
-    ``first`` marks one row of each word. A chunk sends each of its words once.
+    A chunk sends each of its words once, and counts are added up before chunks look them up.
     """
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
@@ -72,28 +83,31 @@ def word_counts(texts: DataFrame) -> DataFrame:
         seen |= Counter(chain.from_iterable(map(words, group["text"][taught])))
         return pd.DataFrame({"chunk": group["chunk"].iloc[0], "word": _word_hash(list(seen)), "n": list(seen.values())})
 
-    same = Window.partitionBy("word")
-    found = texts.groupBy("chunk").applyInPandas(count, "chunk long, word long, n long")
-    return _written(
-        found.select("chunk", "word", F.sum("n").over(same).alias("count"), (F.min("chunk").over(same) == F.col("chunk")).alias("first")),
-        "word-counts",
-    )
+    found = _written(texts.groupBy("chunk").applyInPandas(count, "chunk long, word long, n long"), "chunk-words")
+    counts = _written(found.groupBy("word").agg(F.sum("n").alias("count")), "word-counts")
+    total, distinct = counts.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
+    return found.select("chunk", "word").join(counts, "word"), total or 0, distinct
 
 
 def training_runs(texts: DataFrame, vocabulary) -> DataFrame:
-    """(doc_id, at, run): symbols of every RUN_WORDS words of each training text, ``at`` numbering its runs."""
+    """(doc_id, at, run): symbols of every RUN_WORDS words of each training text, ``at`` numbering its runs.
+
+    The last run closes with the text's end.
+    """
+    end = np.array([2 * TEXT_END], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         spelling = Spelling(vocabulary.value)
         for batch in batches:
-            split = list(map(words, batch["text"]))
-            spelling.encoder.learn(split)
-            runs = [
-                (doc, at, spelling.symbols(found[i : i + RUN_WORDS])[0].astype("<u4").tobytes())
-                for doc, found in zip(batch["doc_id"], split)
-                for at, i in enumerate(range(0, len(found), RUN_WORDS))
-            ]
-            yield pd.DataFrame(runs, columns=["doc_id", "at", "run"])
+            for part in _batches(batch["text"].str.len().to_numpy() // 4 + 1, SLICE_WORDS):
+                split = list(map(words, batch["text"].iloc[part]))
+                spelling.encoder.learn(split)
+                runs = [
+                    (doc, at, spelling.symbols(found[i : i + RUN_WORDS])[0].astype("<u4").tobytes() + end * (i + RUN_WORDS >= len(found)))
+                    for doc, found in zip(batch["doc_id"].iloc[part], split)
+                    for at, i in enumerate(range(0, max(1, len(found)), RUN_WORDS))
+                ]
+                yield pd.DataFrame(runs, columns=["doc_id", "at", "run"])
 
     taught = spread(texts.sparkSession, texts.where("training = 1").select("doc_id", "text"))
     return _written(taught.mapInPandas(cut, "doc_id long, at long, run binary"), "training-runs")
@@ -142,19 +156,23 @@ class LanguageModel:
     def __init__(self, runs: DataFrame):
         counts = _symbol_counts(runs)
         met = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+        starting, further = met[met % 2 == 0], met[met % 2 == 1]
+        opening = attention.FIRST_FREE + len(starting)
+        side = int(np.ceil((opening + len(further)) ** 0.5))
+        while -(-opening // side) + -(-len(further) // side) > side:
+            side += 1
+        self.side, self.start_classes = side, -(-opening // side)
         self.place = np.full(len(counts), attention.RARE)
-        self.place[met] = np.arange(3, 3 + len(met))
-        self.side = int(np.ceil((3 + len(met)) ** 0.5))
+        self.place[starting] = np.arange(attention.FIRST_FREE, opening)
+        self.place[further] = self.start_classes * side + np.arange(len(further))
         unseen = (np.count_nonzero(counts == 1) + 0.5) / (counts.sum() + 1)
-        self.seen, self.unseen = float(np.log(1 - unseen)), float(np.log(unseen / 200_000))
+        self.seen, self.unseen = float(np.log(1 - unseen)), float(np.log(unseen / IDS))
         self.weights = self._train(runs, int(counts.sum()))
 
-    def places(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each symbol's place in the model, and the log probability to add to the model's."""
+    def places(self, symbols: np.ndarray) -> np.ndarray:
+        """Each symbol's place in the model."""
         known = symbols < len(self.place)
-        at = np.where(known, symbols, 0)
-        place = np.where(known, self.place[at], attention.RARE)
-        return place, np.where(place == attention.RARE, self.unseen, self.seen)
+        return np.where(known, self.place[np.where(known, symbols, 0)], attention.RARE)
 
     def _train(self, runs: DataFrame, total: int) -> dict[str, np.ndarray]:
         trainers = max(1, -(-total // TRAINER_SYMBOLS))
@@ -163,7 +181,7 @@ class LanguageModel:
 
         def learn(least_steps: int, rate: float):
             def fit(group: pd.DataFrame) -> pd.DataFrame:
-                texts = [places(np.frombuffer(r, "<u4").astype(np.int64))[0] for r in group["run"].sort_values()]
+                texts = [places(np.frombuffer(r, "<u4").astype(np.int64)) for r in group["run"].sort_values()]
                 part = int(group["part"].iloc[0])
                 out = attention.train(weights, texts, least_steps, rate, part)
                 return pd.DataFrame({"part": [part], "n": [sum(map(len, texts))], "weights": [pickle.dumps(out)]})
@@ -178,17 +196,27 @@ class LanguageModel:
             weights = pickle.loads(_averaged(models).first()["weights"])
         return weights
 
-    def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Natural log probability of every symbol of the texts (places, each with its END), in a row; 0 for RARE."""
+    def spellings(self, texts: list[np.ndarray], lengths: np.ndarray) -> np.ndarray:
+        """Natural log probability of every word's spelling after what comes before it, the texts' ends included.
+
+        ``texts`` has each text's places, ``lengths`` the number of symbols of every word, in a row.
+        """
         inputs, targets, opens, real = attention.blocks(texts)
-        out = np.empty(inputs.shape, np.float32)
+        out = np.empty((2, *inputs.shape), np.float32)
         for start in range(0, len(inputs), 1_000):
             lead = int(start > 0)
             part = slice(start - lead, start + 1_000)
-            got = attention.log_probabilities(self.weights, inputs[part], targets[part], opens[part])
-            out[start : start + 1_000] = got.reshape(-1, attention.BLOCK)[lead:]
-        out[targets == attention.RARE] = 0
-        return out.ravel()[real].astype(np.float64)
+            got = attention.log_probabilities(self.weights, inputs[part], targets[part], opens[part], mass_of=self.start_classes)
+            out[:, start : start + 1_000] = got.reshape(2, -1, attention.BLOCK)[:, lead:]
+        symbol, starting = out.reshape(2, -1)[:, real].astype(np.float64)
+        rare = targets.ravel()[real] == attention.RARE
+        after = np.cumsum(lengths)
+        first = np.zeros(len(symbol), bool)
+        first[after - lengths] = True
+        further = np.log1p(-np.minimum(np.exp(starting), 1 - 1e-9))
+        symbol = np.where(rare, self.unseen + np.where(first, 0, further), self.seen + symbol - np.where(first, starting, 0))
+        ends = np.isin(after, np.cumsum([len(t) for t in texts]))
+        return np.add.reduceat(symbol, after - lengths) + np.where(ends, 0, np.append(starting, 0)[after])
 
 
 def _batches(sizes: np.ndarray, most: int) -> Iterator[slice]:
@@ -216,9 +244,8 @@ def score_chunk(
     base = np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
     with np.errstate(divide="ignore"):
         share = np.log(WORD_SHARE * count / max(1, total))
-    symbols, lengths = spelling.symbols(own)
-    place, added = lm.places(symbols)
-    place, added, lengths = np.append(place, attention.END), np.append(added, lm.seen), np.append(lengths, 1)
+    symbols, lengths = spelling.symbols(own) if own else (np.empty(0, np.int64), np.empty(0, np.int64))
+    place, lengths = lm.places(np.append(symbols, 2 * TEXT_END)), np.append(lengths, 1)
     starts = np.cumsum(lengths) - lengths
     found = [np.append(f, len(own)) for f in found]
     rows = []
@@ -228,8 +255,8 @@ def score_chunk(
         after = np.cumsum(n)
         at = np.repeat(starts[flat] - (after - n), n) + np.arange(after[-1])
         cuts = np.cumsum([len(f) for f in found[part]])
-        spelled = np.append(0.0, np.cumsum(lm.log_probabilities(np.split(place[at], after[cuts[:-1] - 1])) + added[at]))
-        mixed = np.logaddexp(share[flat], np.log(1 - WORD_SHARE) + spelled[after] - spelled[after - n])
+        spelled = lm.spellings(np.split(place[at], after[cuts[:-1] - 1]), n)
+        mixed = np.logaddexp(share[flat], np.log(1 - WORD_SHARE) + spelled)
         sums = [np.add.reduceat(x, np.append(0, cuts[:-1])) for x in ((count[flat] > 0).astype(int), base[flat], mixed / np.log(10))]
         rows.append(np.array([np.diff(np.append(0, cuts)), *sums], float))
     return pd.DataFrame(np.concatenate(rows, axis=1).T, columns=["n_tokens", "n_known", "base_score", "score"]).astype(
@@ -251,9 +278,8 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
     sums = texts.agg(F.sum(F.octet_length("text")), F.sum("training")).first()
     chunks, ends = max(1, -(-(sums[0] or 0) // CHUNK_BYTES)), sums[1] or 0
     texts = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
-    counts = word_counts(texts)
-    known = counts.where("first AND count > 0").agg(F.sum("count"), F.count("*")).first()
-    total, distinct = (known[0] or 0) + ends, known[1] + (ends > 0)
+    counts, total, distinct = word_counts(texts)
+    total, distinct = total + ends, distinct + (ends > 0)
     model = docs.sparkSession.sparkContext.broadcast(LanguageModel(training_runs(texts, vocabulary)))
 
     def score(group: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:

@@ -70,7 +70,7 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.end = self._ids(_BREAK)
         self.limit = limit
         self.known: dict[bytes, bytes] = {}
@@ -78,6 +78,14 @@ class WordEncoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def split(self, text: str | None) -> list[bytes]:
+        """The text's words; those that hold a special token's letters keep their case, as it counts only as written."""
+        raw = (text or "").encode("utf-8", "replace")
+        folded = raw.lower()
+        if not any(mark in folded for mark in self.special):
+            return folded.split()
+        return [w if any(mark in w.lower() for mark in self.special) else w.lower() for w in raw.split()]
+
     def learn(self, texts: list[list[bytes]]) -> None:
         """Encode the words not yet known, many per call, parted by a word that none of them holds."""
         if len(self.known) > self.limit:
@@ -100,7 +108,7 @@ class WordEncoder:
         waiting, size = [], 0
         for text in itertools.chain(texts, [_LAST]):
             if text is not _LAST:
-                waiting.append(words(text))
+                waiting.append(self.split(text))
                 size += len(waiting[-1])
             if text is _LAST or size > 200_000:
                 self.learn(waiting)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shopstar.llm import attention, language_model
@@ -46,18 +48,59 @@ def test_training_reads_whole_texts(spark):
     for r in language_model.training_runs(docs, vocabulary).orderBy("doc_id", "at").collect():
         got[r["doc_id"]] += r["run"]
     want = [np.frombuffer(ids, "<u4").tolist() for ids in WordEncoder(vocabulary.value).encode(texts[:6])]
-    assert [(np.frombuffer(runs, "<u4") // 2).tolist() for runs in got] == [*want, []]
+    assert [(np.frombuffer(runs, "<u4") // 2).tolist() for runs in got] == [*([*ids, language_model.TEXT_END] for ids in want), []]
 
 
 def test_every_symbol_of_the_training_texts_has_its_place(spark):
     symbols = np.arange(0, 6_000, 3)
     runs = [(i, 0, np.random.default_rng(i).permutation(symbols).astype("<u4").tobytes()) for i in range(3)]
     model = language_model.LanguageModel(spark.createDataFrame(runs, "doc_id long, at long, run binary"))
-    place, added = model.places(symbols)
-    assert len(set(place)) == len(symbols) and attention.RARE not in place
-    assert (model.places(np.array([1, 5_999, 90_000]))[0] == attention.RARE).all()
-    share = np.exp(model.log_probabilities([np.array([p]) for p in place]) + added).sum()
-    assert 0.9 < share < 1
+    place = model.places(symbols)
+    assert len(set(place)) == len(symbols) and attention.RARE not in place and place.max() < model.side**2
+    assert ((place < model.start_classes * model.side) == (symbols % 2 == 0)).all()
+    assert (model.places(np.array([1, 5_999, 90_000])) == attention.RARE).all()
+
+
+@pytest.fixture(scope="module")
+def toy_model(spark):
+    """Learned from made-up texts of three first and two further symbols, ten words each."""
+    rng, runs = np.random.default_rng(5), []
+    for i in range(300):
+        found = [s for _ in range(10) for s in (rng.integers(3) * 2, *(rng.integers(2, size=rng.integers(3)) * 2 + 1))]
+        runs.append((i, 0, np.array([*found, 2 * language_model.TEXT_END], "<u4").tobytes()))
+    return language_model.LanguageModel(spark.createDataFrame(runs, "doc_id long, at long, run binary"))
+
+
+@pytest.mark.parametrize("before", [[], [(0,), (2, 1, 3)], [(4, 9), (8,)], [(0, 1)] * 10])
+def test_all_next_words_and_the_end_add_up_to_one(toy_model, before):
+    unseen = 10**6
+    further = [(), *((a,) for a in (1, 3)), *((a, b) for a in (1, 3) for b in (1, 3)), *itertools.product((1, 3), repeat=3), *itertools.product((1, 3), repeat=4)]
+    ways = [(first, *more) for first in (0, 2, 4) for more in further] + [(2 * language_model.TEXT_END,)]
+    total = 0
+    for word in ways:
+        text = [*before, word] if word == ways[-1] else [*before, word, (2 * language_model.TEXT_END,)]
+        places = toy_model.places(np.array([s for w in text for s in w]))
+        total += np.exp(toy_model.spellings([places], np.array([len(w) for w in text]))[len(before)])
+    rare = toy_model.places(np.array([unseen, 2 * language_model.TEXT_END]))
+    rare_share = np.exp(toy_model.spellings([rare], np.array([1, 1]))[0])
+    assert 0.93 < total < 1.0001 and rare_share < 1e-4
+
+
+def test_text_ends_are_learned(toy_model):
+    end, word = 2 * language_model.TEXT_END, [0]
+    lengths = np.ones(11, int)
+    at_ten = toy_model.spellings([toy_model.places(np.array([*word * 10, end]))], lengths)[-1]
+    assert at_ten > np.log(0.02)
+
+
+def test_texts_score_the_same_alone_and_together(toy_model):
+    rng = np.random.default_rng(2)
+    texts = [[tuple([rng.integers(3) * 2, *(rng.integers(3, size=rng.integers(3)) * 2 + 1)]) for _ in range(n)] + [(2 * language_model.TEXT_END,)] for n in (0, 1, 5, 40, 900)]
+    places = [toy_model.places(np.array([s for w in t for s in w])) for t in texts]
+    lengths = [np.array([len(w) for w in t]) for t in texts]
+    together = toy_model.spellings(places, np.concatenate(lengths))
+    alone = np.concatenate([toy_model.spellings([p], n) for p, n in zip(places, lengths)])
+    assert np.allclose(together, alone, atol=1e-4)
 
 
 def test_probabilities_sum_to_one_and_see_only_the_past():

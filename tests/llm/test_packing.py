@@ -13,7 +13,7 @@ from shopstar.llm import packing
 from shopstar.llm.words import tokenizer_file
 from tests.llm.rows import DOC_SCHEMA, documents, made_up_text
 
-ODD = [None, "", " ", "Ünïcode Straße ΑΣ ΟΔΟΣ", "it's 'S we'LL x y a\x00b", "<|endoftext|> <|startoftext|>x", "é İx 12,345!!"]
+ODD = [None, "", " ", "Ünïcode Straße ΑΣ ΟΔΟΣ", "it's 'S we'LL x y a\x00b", "<|endoftext|> <|startoftext|>x", "a<|endoftext|>b", "A<|EndOfText|>B Xy<|endoftext|>Zé <|endoftext", "é İx 12,345!!"]
 
 
 def test_pieces_and_places(spark):
@@ -21,7 +21,6 @@ def test_pieces_and_places(spark):
     texts = [*ODD, *(made_up_text(rng, rng.randint(1, 90)) for _ in range(60)), made_up_text(rng, 700)]
     rows = [r.asDict() for r in packing.pack_documents(documents(spark, texts, "length piece"), tokenizer_file(), 64).collect()]
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     pieces, places = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r["doc_id"]].append(r)
