@@ -1,26 +1,31 @@
 """Web pages as WARC archives, and a fixity audit of archive copies over Merkle trees.
 
-Records are hashed, ranges of offsets in a file are hashed from their records, wider ranges from
-narrower ones, and the archive's root from its files. Two copies with one root are equal. Where roots
-differ, only the branches that differ are followed down to the damaged records.
+Records are hashed, ranges of consecutive records are hashed from them, wider ranges from narrower ones,
+and the archive's root from its files. Two copies with one root are equal. Where roots differ, only the
+branches that differ are followed down to the damaged records.
+
+A range ends where a hash inside it says so, not after a fixed number of bytes. A record that became longer
+or is missing therefore moves the offsets after it, but only changes the ranges around it.
 """
 
 from __future__ import annotations
 
-import gzip
 import hashlib
+import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstar.llm.words import stored
 
 BREAK = "\r\n\r\n"
-RANGE_BYTES, FANOUT, BUCKETS = 65_536, 16, 4_096
-RECORDS = "file string, offset long, length long, record_id string, digest string"
+NEXT = BREAK + "WARC/"
+#: Levels of ranges in every file; a range holds 16 parts on average.
+LEVELS, BUCKETS = 5, 4_096
+NODES = "file string, level int, node long, above long, digest string, offset long, length long, record_id string"
 _LENGTH = re.compile(rb"\r\nContent-Length: *(\d+)", re.I)
 _ID = re.compile(rb"\r\nWARC-Record-ID: *<([^>\r\n]*)>", re.I)
 
@@ -43,95 +48,128 @@ def write_warc(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z")
     pages.select(record.alias("value")).write.option("lineSep", BREAK).option("compression", "gzip").text(path)
 
 
-def split_records(data: bytes) -> Iterator[tuple[int, int, str]]:
-    """(offset, length, record id) of the records in a WARC file, gapless.
+def split_records(pieces: Iterable[bytes]) -> Iterator[tuple[int, bytes, str]]:
+    """(offset, record, record id) from a file cut before every line that could open a record.
 
-    Where a damaged header gives no usable length, the record ends before the next one's first line.
+    A piece that its header declares longer goes on in the next ones, as a page can hold such a line itself.
+    Where no end fits the declared length, the header is damaged and the record ends with its first piece.
     """
-    at, gap = 0, BREAK.encode()
-    while at < len(data):
-        head = data.find(gap, at)
-        header = data[at:head] if head >= 0 else b""
+    at, waiting, source = 0, [], iter(pieces)
+    while True:
+        if not waiting:
+            waiting = list(itertools.islice(source, 1))
+            if not waiting:
+                return
+        header = waiting[0].partition(BREAK.encode())[0]
         length, name = _LENGTH.search(header), _ID.search(header)
-        end = head + 4 + int(length[1]) + 4 if length else -1
-        if not length or data[end - 4 : end] != gap or data[end : end + 5] not in (b"WARC/", b""):
-            found = data.find(gap + b"WARC/", at + 1)
-            end = found + 4 if found >= 0 else len(data)
-        yield at, end - at, name[1].decode("utf-8", "replace") if name else ""
-        at = end
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Place, id and SHA-256 of every record under ``path``; a file is read by one task.
+        want = len(header) + 8 + int(length[1]) if length else 0
+        size, n = len(waiting[0]), 1
+        while size < want < 2**31:
+            if n == len(waiting):
+                waiting += itertools.islice(source, 1)
+            if n == len(waiting):
+                break
+            size, n = size + len(waiting[n]), n + 1
+        n = n if size == want else 1
+        record = b"".join(waiting[:n])
+        yield at, record, name[1].decode("utf-8", "replace") if name else ""
+        at, waiting = at + len(record), waiting[n:]
+
+
+def file_tree(file: str, records: Iterable[tuple[int, bytes, str]]) -> Iterator[tuple]:
+    """One row per record (level 0) and per range; the single range of the last level stands for the file."""
+    numbers, hashes = [0] * (LEVELS + 2), [hashlib.sha256() for _ in range(LEVELS + 2)]
+
+    def close(level: int) -> Iterator[tuple]:
+        digest = hashes[level].hexdigest()
+        yield file, level, numbers[level], numbers[level + 1], digest, None, None, None
+        hashes[level] = hashlib.sha256()
+        numbers[level] += 1
+        if level < LEVELS:
+            hashes[level + 1].update(digest.encode())
+            if level + 1 < LEVELS and digest[level] == "0":
+                yield from close(level + 1)
+
+    for offset, record, name in records:
+        digest = hashlib.sha256(record).hexdigest()
+        yield file, 0, numbers[0], numbers[1], digest, offset, len(record), name
+        numbers[0] += 1
+        hashes[1].update(digest.encode())
+        if digest[0] == "0":
+            yield from close(1)
+    open_ranges = hashlib.sha256().digest()
+    for level in range(1, LEVELS + 1):
+        if level == LEVELS or hashes[level].digest() != open_ranges:
+            yield from close(level)
+
+
+def archive_tree(spark: SparkSession, path: str) -> DataFrame:
+    """Records and ranges of every gzipped WARC file under ``path``. A task reads its file record by record.
 
     ``file`` is the file's name without the run id that Spark puts into the names it writes.
     """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for file, data in zip(batch["file"], batch["content"]):
-                data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else bytes(data)
-                rows = [(file, at, n, name, hashlib.sha256(data[at : at + n]).hexdigest()) for at, n, name in split_records(data)]
-                yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORDS.split(", ")])
+        rows = (row for batch in batches for row in zip(batch["file"], batch["value"]))
+        for file, values in itertools.groupby(rows, key=lambda row: row[0]):
+            nodes = file_tree(file, split_records(_whole(value for _, value in values)))
+            while part := list(itertools.islice(nodes, 10_000)):
+                yield pd.DataFrame(part, columns=[c.split()[0] for c in NODES.split(", ")]).astype({"offset": "Int64", "length": "Int64"})
+
+    name = F.regexp_replace(F.col("_metadata.file_name"), "-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "")
+    lines = spark.read.option("lineSep", NEXT).option("pathGlobFilter", "*.gz").text(path)
+    return lines.select(name.alias("file"), F.col("value").cast("binary")).mapInPandas(parse, NODES)
+
 
-    name = F.regexp_replace(F.element_at(F.split("path", "/"), -1), "-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-    return files.select(name.alias("file"), "content").mapInPandas(parse, RECORDS)
+def _whole(values: Iterator[bytes]) -> Iterator[bytes]:
+    """The file's bytes again: what the reader took out between two values goes back to both."""
+    before, start = next(values), b""
+    for value in values:
+        yield start + bytes(before) + BREAK.encode()
+        before, start = value, b"WARC/"
+    yield start + bytes(before)
 
 
-def _parents(nodes: DataFrame, *keys: Column) -> DataFrame:
-    """Hashes of each key's few children, in order."""
-    children = F.array_sort(F.collect_list(F.struct("file", "node", "digest")))
-    text = F.array_join(F.transform(children, lambda c: F.concat_ws(":", c["file"], c["node"], c["digest"])), "\n")
-    return nodes.groupBy(*keys).agg(F.sha2(text, 256).alias("digest"))
+def _parents(nodes: DataFrame, node: str) -> DataFrame:
+    """Hashes of each node's few children, in order."""
+    text = F.array_join(F.array_sort(F.collect_list(F.concat_ws(":", "file", "digest"))), "\n")
+    return nodes.groupBy(F.expr(node).alias("bucket")).agg(F.sha2(text, 256).alias("digest"))
 
 
-def merkle_levels(records: DataFrame, depth: int) -> list[DataFrame]:
-    """The tree from its records up: (file, node, digest) per level, then buckets of files, then the root."""
-    levels = [records.select("file", F.col("offset").alias("node"), "digest")]
-    levels.append(_parents(levels[0], F.col("file"), F.floor(F.col("node") / RANGE_BYTES).alias("node")))
-    for _ in range(depth):
-        levels.append(_parents(levels[-1], F.col("file"), F.floor(F.col("node") / FANOUT).alias("node")))
-    bucket = F.pmod(F.xxhash64("file"), F.lit(BUCKETS)).alias("node")
-    levels.append(_parents(levels[-1], F.lit("").alias("file"), bucket))
-    levels.append(_parents(levels[-1], F.lit("").alias("file"), F.lit(0).cast("long").alias("node")))
-    return [levels[0], *map(stored, levels[1:])]
+def _only_in_one(sides: list[DataFrame], *same: str) -> list[DataFrame]:
+    """The rows of either side that have no counterpart on the other; repeated ones are counted off against each other."""
+    nth = F.row_number().over(Window.partitionBy(*same).orderBy("node"))
+    counted = [side.withColumn("nth", nth) for side in sides]
+    keys = [side.select(*same, "nth") for side in counted]
+    return [stored(a.join(b, [*same, "nth"], "left_anti").select(*sides[0].columns)) for a, b in zip(counted, reversed(keys))]
 
 
 def audit_copies(spark: SparkSession, first: str, second: str) -> DataFrame:
     """file, offset, length, record_id and fault of the records in which two archive copies differ.
 
-    fault is ``changed``, ``missing`` (only in the first copy) or ``extra`` (only in the second). Equal
-    copies give no rows.
+    fault is ``changed``, ``missing`` (only in the first copy) or ``extra`` (only in the second); the place is
+    that in the first copy, or of an extra record in the second. Equal copies give no rows, nor do
+    records that only stand in another order within their file.
     """
-    copies = [stored(read_records(spark, path)) for path in (first, second)]
-    widest = max(c.agg(F.max("offset")).first()[0] or 0 for c in copies) // RANGE_BYTES
-    depth = 0
-    while widest >= FANOUT**depth:
-        depth += 1
-    trees = [merkle_levels(c, depth) for c in copies]
-    bad = None
-    for level in range(len(trees[0]) - 1, -1, -1):
-        sides = [t[level] for t in trees]
-        if bad is not None:
-            if level == len(trees[0]) - 2:
-                up = [F.lit("").alias("up_file"), F.lit(0).cast("long").alias("up_node")]
-            elif level == len(trees[0]) - 3:
-                up = [F.lit("").alias("up_file"), F.pmod(F.xxhash64("file"), F.lit(BUCKETS)).alias("up_node")]
-            else:
-                up = [F.col("file").alias("up_file"), F.floor(F.col("node") / (FANOUT if level else RANGE_BYTES)).alias("up_node")]
-            above = bad.select(F.col("file").alias("up_file"), F.col("node").alias("up_node"))
-            sides = [s.select("*", *up).join(above, ["up_file", "up_node"], "left_semi").drop("up_file", "up_node") for s in sides]
-        a, b = (s.withColumnRenamed("digest", f"digest{i}") for i, s in enumerate(sides))
-        bad = stored(a.join(b, ["file", "node"], "full").where(~F.col("digest0").eqNullSafe(F.col("digest1"))))
-        if bad.isEmpty():
-            break
-    fault = F.when(F.col("digest0").isNull(), "extra").when(F.col("digest1").isNull(), "missing").otherwise("changed")
-    faults = bad.select("file", F.col("node").alias("offset"), fault.alias("fault"))
-    places = [c.select("file", "offset", "length", "record_id") for c in copies]
-    extra = F.col("fault") == "extra"
-    return (
-        faults.where(~extra).join(places[0], ["file", "offset"])
-        .unionByName(faults.where(extra).join(places[1], ["file", "offset"]))
-        .select("file", "offset", "length", "record_id", "fault")
-    )
+    trees = [stored(archive_tree(spark, path)) for path in (first, second)]
+    files = [tree.where(F.col("level") == LEVELS) for tree in trees]
+    buckets = [stored(_parents(f, f"pmod(xxhash64(file), {BUCKETS})")) for f in files]
+    roots = [_parents(b.withColumn("file", F.col("bucket").cast("string")), "0").first() for b in buckets]
+    if roots[0] == roots[1]:
+        differing = [f.limit(0) for f in files]
+    else:
+        both = buckets[0].join(buckets[1].withColumnRenamed("digest", "other"), "bucket", "full_outer")
+        wanted = stored(both.where(~F.col("digest").eqNullSafe(F.col("other"))).select("bucket"))
+        differing = [f.join(wanted, F.expr(f"pmod(xxhash64(file), {BUCKETS})") == F.col("bucket"), "left_semi") for f in files]
+        differing = _only_in_one(differing, "file", "digest")
+    for level in range(LEVELS - 1, -1, -1):
+        below = []
+        for tree, bad in zip(trees, differing):
+            up = bad.select("file", F.col("node").alias("above"))
+            below.append(tree.where(F.col("level") == level).join(up, ["file", "above"], "left_semi").select(*tree.columns))
+        differing = _only_in_one(below, "file", "digest")
+    gone, new = _only_in_one(differing, "file", "record_id")
+    changed = differing[0].join(gone.select("file", "node"), ["file", "node"], "left_anti")
+    faults = [(changed, "changed"), (gone, "missing"), (new, "extra")]
+    found = [rows.select("file", "offset", "length", "record_id", F.lit(fault).alias("fault")) for rows, fault in faults]
+    return found[0].unionByName(found[1]).unionByName(found[2])
