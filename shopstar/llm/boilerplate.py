@@ -46,9 +46,10 @@ def widespread_lines(lines: DataFrame, min_sites: int = 8) -> DataFrame:
     shared = stored(shared.where(F.col("about") >= math.floor(min_sites * (1 - margin))))
     sure = F.col("about") > math.ceil(min_sites * (1 + margin))
     close = shared.where(~sure).select("line_hash", "first_id")
+    # A line's many copies on one site become one row in every task before they are dealt out.
     exact = (
-        lines.join(close, "line_hash").groupBy("line_hash", "first_id", "site").agg(F.lit(1).alias("one"))
-        .groupBy("line_hash", "first_id").agg(F.count("one").alias("sites"))
+        lines.select("line_hash", "site").distinct().join(close, "line_hash")
+        .groupBy("line_hash", "first_id").agg(F.count("site").alias("sites"))
     )
     return stored(
         shared.where(sure).select("line_hash", "first_id").unionByName(
@@ -61,8 +62,8 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = 8, site: str = "sour
     """``docs`` (doc_id, text, site) without the lines that at least ``min_sites`` sites share.
 
     The document with the smallest doc_id keeps its copy of such a line, so no text is lost from
-    the whole; elsewhere every copy goes. A new last column, removed_lines, counts them. All rows and
-    columns stay. Null texts stay null, blank lines stay, and rows without a doc_id stay as they are.
+    the whole; elsewhere every copy goes. The last column, removed_lines, counts them and replaces one of
+    that name. All rows and other columns stay. Null texts stay null, blank lines stay, and rows without a doc_id stay as they are.
     """
     lines = stored(line_hashes(docs, site))
     shared = widespread_lines(lines, min_sites)
@@ -77,5 +78,5 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = 8, site: str = "sour
     text = F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("row.text"))
     removed = F.when(changed, F.size(lines) - F.size(kept)).otherwise(0)
     done = rows.select("row", text.alias("text"), removed.cast("int").alias("removed_lines"))
-    columns = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    columns = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]
     return done.select(*columns, F.col("removed_lines"))

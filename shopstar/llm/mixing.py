@@ -74,7 +74,7 @@ def mix_sources(
     """``docs`` (doc_id, text, source) in the order and number in which to train on them.
 
     Each source runs through whole permutations of its documents and a part of one more, cut
-    where its token budget ends. New last columns: mix_epoch (0 for a row's first reading) and
+    where its token budget ends. The last columns replace any of their names: mix_epoch (0 for a row's first reading) and
     mix_position in [0, 1): in this order, every stretch holds the sources by their weights.
     Tokens are words; a null or empty text counts as one. Null and empty sources are one source.
     """
@@ -88,6 +88,8 @@ def mix_sources(
     a = exponent(shares, max_repeat, target_entropy)
     largest = shares.agg(F.max("share")).first()[0] or 1.0
     plan = totals.withColumn("repeats", F.pow(F.lit(largest) * everything / F.col("source_tokens"), F.lit(1 - a)))
+    # Few sources are sent to every task, so that the rows of a large one needn't meet in one place.
+    near = F.broadcast if totals.count() <= SMALL_ROWS else lambda rows: rows
     whole, part = F.floor(F.col("repeats") + 1e-9).cast("int"), F.col("repeats") - F.floor(F.col("repeats") + 1e-9)
     plan = plan.withColumn("whole", whole).withColumn("budget", F.when(part > 1e-9, part).otherwise(0) * F.col("source_tokens"))
 
@@ -97,7 +99,7 @@ def mix_sources(
             "block", F.floor(F.col("place") * F.ceil(F.col("source_tokens") / block_tokens))
         )
 
-    partial = placed(sizes.join(plan, "mix_source").where("budget > 0").withColumn("mix_epoch", F.col("whole")))
+    partial = placed(sizes.join(near(plan), "mix_source").where("budget > 0").withColumn("mix_epoch", F.col("whole")))
     blocks = partial.groupBy("mix_source", "budget", "block").agg(F.sum("tokens").alias("block_tokens"))
     before = F.sum("block_tokens").over(Window.partitionBy("mix_source").orderBy("block")) - F.col("block_tokens")
     ends = (
@@ -107,17 +109,15 @@ def mix_sources(
     )
     used = F.sum("tokens").over(Window.partitionBy("mix_source").orderBy("place", "row_hash"))
     cuts = (
-        partial.join(ends, ["mix_source", "block"])
+        partial.join(near(ends), ["mix_source", "block"])
         .withColumn("fits", used <= F.col("room"))
         .groupBy("mix_source")
         .agg(F.coalesce(F.min(F.when(~F.col("fits"), F.col("place"))), F.lit(1.0)).alias("end_place"))
     )
-    plan = stored(plan.join(cuts, "mix_source", "left"))
-    if plan.count() <= SMALL_ROWS:
-        plan = F.broadcast(plan)
+    plan = near(stored(plan.join(cuts, "mix_source", "left")))
     epochs = F.sequence(F.lit(0), F.when(F.col("budget") > 0, F.col("whole")).otherwise(F.col("whole") - 1))
     read = placed(docs.select(*key, F.struct("*").alias("row")).join(plan, "mix_source").withColumn("mix_epoch", F.explode(epochs)))
     position = (F.col("mix_epoch") + F.col("place")) / F.col("repeats")
     return read.where((F.col("mix_epoch") < F.col("whole")) | (F.col("place") < F.col("end_place"))).select(
-        *(F.col("row")[c].alias(c) for c in docs.columns), "mix_epoch", position.alias("mix_position")
+        *(F.col("row")[c].alias(c) for c in docs.columns if c not in ("mix_epoch", "mix_position")), "mix_epoch", position.alias("mix_position")
     )

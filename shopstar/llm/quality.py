@@ -7,7 +7,8 @@ into a few features, and their mean over the chunks gives the text's probability
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -82,7 +83,7 @@ class ByteNetwork:
         }
 
     def fit(self, texts: list[str | None], labels: list[int], steps: int = 600, batch: int = 16, seed: int = 0) -> ByteNetwork:
-        """Adam on batches that hold both labels in equal parts; a text trains on a random window of itself.
+        """Adam on batches of whole texts that hold both labels in equal parts.
 
         With a single label in the data the network learns to give that label.
         """
@@ -98,9 +99,8 @@ class ByteNetwork:
             for n in range(batch):
                 side = n % len(sides)
                 own = data[rng.choice(sides[side])]
-                start = int(rng.integers(max(1, len(own) - 4 * CHUNK + 1)))
                 label = int(labels[sides[side][0]])
-                for k, g in self.gradients(own[start : start + 4 * CHUNK], label, 2 * share[side]).items():
+                for k, g in self.gradients(own, label, 2 * share[side]).items():
                     total[k] += g / batch
             rate = 0.02 * (1 - step / (steps + 1))
             for k, g in total.items():
@@ -121,13 +121,23 @@ def as_bytes(text: str | None) -> np.ndarray:
 def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000) -> ByteNetwork:
     """A network fitted on the labelled documents, at most ``max_rows`` of them, drawn by hashed id.
 
-    ``labels`` has doc_id and quality (1 good, 0 not); rows with a null in either teach nothing.
+    ``labels`` has doc_id and quality (1 good, 0 not); rows with a null in either teach nothing, and of rows
+    that repeat a doc_id one does. The texts stay on the cluster: one task fits the network.
     """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("label in (0, 1)")
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"] or ""))
-    return ByteNetwork().fit([r["text"] for r in rows], [r["label"] for r in rows])
+    rows = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(known.dropDuplicates(["doc_id"])), "doc_id")
+    rows = rows.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("label"))
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "label": []}), *batches]).sort_values("doc_id")
+        network = ByteNetwork().fit(found["text"].tolist(), found["label"].astype(int).tolist())
+        yield pd.DataFrame({"weights": [pickle.dumps(network.weights)]})
+
+    network = ByteNetwork()
+    if fitted := rows.repartition(1).mapInPandas(fit, "weights binary").first():
+        network.weights = pickle.loads(fitted["weights"])
+    return network
 
 
 def quality_score(network: ByteNetwork) -> Callable[[Column], Column]:

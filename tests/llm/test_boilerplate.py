@@ -36,3 +36,6 @@ def test_odd_rows_stay(spark):
     want += [(-1, "banner line", 0), (20, None, 0), (21, "", 0), (22, "", 1)]
     assert got == sorted(want, key=str)
     assert drop_widespread_lines(docs.limit(0)).count() == 0
+    again = drop_widespread_lines(drop_widespread_lines(docs, 8), 8)
+    assert again.columns == [*docs.columns, "removed_lines"]
+    assert {r["removed_lines"] for r in again.collect()} == {0}

@@ -45,3 +45,5 @@ def test_odd_rows(spark):
     first = [r for r in mix_sources(docs).collect() if r["mix_epoch"] == 0]
     assert Counter(r["doc_id"] for r in first) == {1: 2, None: 1, 3: 1}
     assert mix_sources(docs.limit(0)).count() == 0
+    twice = mix_sources(mix_sources(docs))
+    assert twice.columns == [*docs.columns, "mix_epoch", "mix_position"] and twice.count() >= 4
