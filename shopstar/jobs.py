@@ -639,3 +639,7 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_orders_with_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.reconcile_orders_with_items(_t(spark, source_dir, "shop_orders"), _t(spark, source_dir, "order_items"))
+
+
+def split_sessions_into_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.split_into_visits(_t(spark, source_dir, "website_pageviews"))

@@ -312,3 +312,40 @@ def reconcile_orders_with_items(orders: DataFrame, items: DataFrame) -> DataFram
             (F.col("price_usd") - F.col("items_total")).cast("decimal(21,2)").alias("difference"),
         )
     )
+
+
+# ------------------------------------------------------------------ visits
+
+
+def split_into_visits(pageviews: DataFrame, away: str = "30 minutes") -> DataFrame:
+    """Each session's pageviews cut into visits wherever more than ``away`` passed between two of them.
+
+    A bot's session can hold a tenth of all pageviews, so they are first cut within each day. What is left
+    per session is at most a few visits for every day, and those that touch across midnight are joined.
+    """
+    gap = F.expr(f"INTERVAL {away}")
+    once = pageviews.where(F.col("website_session_id").isNotNull()).dropDuplicates(["website_pageview_id"])
+
+    def numbered(rows: DataFrame, *within: str) -> DataFrame:
+        """Rows numbered by the visit they belong to, in the order of their start."""
+        order = Window.partitionBy(*within).orderBy("started_at", "first_id")
+        opens = F.coalesce(F.col("started_at") > F.lag("ended_at").over(order) + gap, F.lit(True)).cast("long")
+        return rows.withColumn("opens", opens).withColumn("visit_no", F.sum("opens").over(order))
+
+    single = once.select(
+        "website_session_id", F.to_date("created_at").alias("day"), F.col("website_pageview_id").alias("first_id"),
+        F.col("website_pageview_id").alias("last_id"), F.col("created_at").alias("started_at"), F.col("created_at").alias("ended_at"),
+        F.lit(1).cast("long").alias("pageviews"), F.col("pageview_url").alias("entry_page"), F.col("pageview_url").alias("exit_page"),
+    )
+
+    def merged(rows: DataFrame, *key: str) -> DataFrame:
+        first, last = F.struct("started_at", "first_id"), F.struct("ended_at", "last_id")
+        return rows.groupBy(*key, "visit_no").agg(
+            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("pageviews").alias("pageviews"),
+            F.min_by("entry_page", first).alias("entry_page"), F.max_by("exit_page", last).alias("exit_page"),
+            F.min_by("first_id", first).alias("first_id"), F.max_by("last_id", last).alias("last_id"),
+        )
+
+    by_day = merged(numbered(single, "website_session_id", "day"), "website_session_id", "day").drop("visit_no")
+    visits = merged(numbered(by_day, "website_session_id"), "website_session_id")
+    return visits.drop("first_id", "last_id")

@@ -154,3 +154,15 @@ SELECT utm_campaign, count(DISTINCT order_id) AS orders,
        sum(CAST(price_usd AS DOUBLE) / n) AS linear_revenue
 FROM t GROUP BY 1
 """
+
+SPLIT_SESSIONS_INTO_VISITS = """
+WITH once AS (SELECT DISTINCT ON (website_pageview_id) * FROM website_pageviews WHERE website_session_id IS NOT NULL),
+marked AS (
+  SELECT *, coalesce(created_at > lag(created_at) OVER w + INTERVAL 30 MINUTE, true) AS opens
+  FROM once WINDOW w AS (PARTITION BY website_session_id ORDER BY created_at, website_pageview_id)),
+numbered AS (
+  SELECT *, CAST(sum(opens::INT) OVER (PARTITION BY website_session_id ORDER BY created_at, website_pageview_id) AS BIGINT) AS visit_no FROM marked)
+SELECT website_session_id, visit_no, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS pageviews,
+       first(pageview_url ORDER BY created_at, website_pageview_id) AS entry_page, last(pageview_url ORDER BY created_at, website_pageview_id) AS exit_page
+FROM numbered GROUP BY 1, 2
+"""

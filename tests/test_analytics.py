@@ -18,6 +18,7 @@ EXACT = [
     ("conversion_by_month", analytics_sql.CONVERSION_BY_MONTH),
     ("cohort_retention", analytics_sql.COHORT_RETENTION),
     ("page_flow", analytics_sql.PAGE_FLOW),
+    ("split_sessions_into_visits", analytics_sql.SPLIT_SESSIONS_INTO_VISITS),
     ("products_bought_together", analytics_sql.PRODUCTS_BOUGHT_TOGETHER),
     ("reconcile_orders_with_items", analytics_sql.RECONCILE_ORDERS_WITH_ITEMS),
 ]
