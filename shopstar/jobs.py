@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopstar import schemas
 from shopstar.operators import identity, quality
 from shopstar.operators.keys import next_key
-from shopstar.plans import analytics, answers, attribution, models, reports, warehouse
+from shopstar.plans import analytics, answers, attribution, models, reports, reserve, warehouse
 from shopstar.plans.build import build_warehouse as run_warehouse_build
 from shopstar.session import run_dir
 from shopstar.sources import exports
@@ -643,3 +643,9 @@ def reconcile_orders_with_items(spark: SparkSession, source_dir: str) -> DataFra
 
 def split_sessions_into_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.split_into_visits(_t(spark, source_dir, "website_pageviews"))
+
+
+def estimate_reserve_for_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The reserve at each month's start; the total error of the estimates is written beside it."""
+    estimates = reserve.reserve_for_returns(_t(spark, source_dir, "order_items"), _t(spark, source_dir, "order_item_refunds"))
+    return _publish(spark, estimates, "reserve_for_returns", ["as_of"], {"error": reserve.reserve_error})
