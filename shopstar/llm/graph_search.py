@@ -9,12 +9,16 @@ distance; scores are inner products of the original vectors in double precision.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass, fields
+from functools import cached_property
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstar.llm.vectors import matrix, usable
+from shopstar.llm.vectors import matrix, unit, usable
 from shopstar.llm.words import stored
 
 DEGREE, BEAM, EXPAND, RELAXED = 32, 64, 4, 1.2
@@ -106,18 +110,57 @@ def build_graph(points: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarr
     return graph, entry
 
 
-def _numbers(count: int) -> Column:
-    """A row for each number from 0 to count - 1."""
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+@dataclass
+class Shard:
+    """A shard's vectors in node order with their ids, its graph, and the nodes at which searches begin."""
+
+    original: np.ndarray
+    ids: np.ndarray
+    graph: np.ndarray
+    entry: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: pd.DataFrame, width: int) -> Shard:
+        original = matrix(nodes["embedding"], width).astype(np.float32)
+        return cls(original, nodes["ids"].to_numpy(), np.stack(nodes["near"]), nodes["node"].to_numpy()[nodes["entry"].astype(bool)])
+
+    @classmethod
+    def joined(cls, parts: list[Shard]) -> Shard:
+        return cls(*(np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(cls)))
+
+    @cached_property
+    def points(self) -> np.ndarray:
+        return lifted(self.original.astype(np.float64))
+
+    def nearest(self, queries: pd.DataFrame, k: int, beam: int) -> pd.DataFrame:
+        """(query_id, vec_id, score) of the ``k`` nearest vectors found for each query but itself."""
+        wanted = matrix(queries["embedding"], self.original.shape[1])
+        aims = np.concatenate([unit(wanted), np.zeros((len(wanted), 1))], axis=1).astype(np.float32)
+        asking, out = np.array([ids[0] for ids in queries["ids"]]), []
+        for start in range(0, len(wanted), 256):
+            part = slice(start, start + 256)
+            for own, query, near in zip(asking[part], wanted[part], beam_search(self.points, self.graph, self.entry, aims[part], beam)):
+                near = near[near >= 0]
+                scores = (self.original[near] * query).sum(axis=1)
+                found = [(own, v, s) for at, s in zip(near, scores) for v in self.ids[at] if v != own]
+                out += sorted(found, key=lambda r: (-r[2], r[1]))[:k]
+        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
+
+
+def shard_count(n: int, shard_rows: int) -> int:
+    """Shards for ``n`` vectors: of ``shard_rows`` up to 100 shards, then larger ones, up to 20 times that.
+
+    Every query visits every shard, so with shards of one size the visits would grow with the table's square.
+    """
+    return max(1, round(n / shard_rows / min(max((n / shard_rows / 100) ** 0.5, 1), 20)))
 
 
-def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 10_000, query_rows: int = 5_000, beam: int = 128
-) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 10_000, beam: int = 128) -> DataFrame:
     """query_id, rank, vec_id and score: each query's ``k`` nearest rows of ``vectors`` but itself.
 
     Both tables have vec_id and embedding. Nearest is the largest inner product, ties go to the
     smaller vec_id. Rows without an id or usable numbers take no part; repeated rows count once.
+    A task holds one shard's graph, and the queries stream past it.
     """
     ready = usable("embedding") & F.col("vec_id").isNotNull()
 
@@ -133,7 +176,7 @@ def nearest_vectors(
     asked = stored(rows(queries))
     n, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     width = max(width or 1, asked.agg(F.max(F.size("embedding"))).first()[0] or 1)
-    shards, blocks = max(1, round(n / shard_rows)), max(1, -(-asked.count() // query_rows))
+    shards = shard_count(n, shard_rows)
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         graph, entry = build_graph(lifted(matrix(group["embedding"], width)))
@@ -146,27 +189,24 @@ def nearest_vectors(
         distinct.select(F.pmod(F.xxhash64("embedding"), F.lit(shards)).alias("shard"), "embedding", "ids").groupBy("shard").applyInPandas(build, schema)
     )
 
-    def search(key: tuple, nodes: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(nodes) and len(block):
-            nodes = nodes.sort_values("node")
-            original, wanted = matrix(nodes["embedding"], width), matrix(block["embedding"], width)
-            points, graph = lifted(original), np.stack(nodes["near"])
-            length = np.abs(wanted).max(axis=1, keepdims=True)
-            aims = wanted / length / np.linalg.norm(wanted / length, axis=1, keepdims=True)
-            aims = np.concatenate([aims, np.zeros((len(aims), 1))], axis=1).astype(np.float32)
-            ids, entry = nodes["ids"].to_numpy(), np.flatnonzero(nodes["entry"])
-            for start in range(0, len(block), 256):
-                part = slice(start, start + 256)
-                for own, query, near in zip(block["vec_id"].iloc[part], wanted[part], beam_search(points, graph, entry, aims[part], beam)):
-                    near = near[near >= 0]
-                    scores = (original[near] * query).sum(axis=1)
-                    found = [(own, v, s) for at, s in zip(near, scores) for v in ids[at] if v != own]
-                    out += sorted(found, key=lambda r: (-r[2], r[1]))[:k]
-        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
-
-    blocked = asked.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), _numbers(shards).alias("shard"))
-    spread = index.withColumn("block", _numbers(blocks))
-    found = spread.groupBy("shard", "block").cogroup(blocked.groupBy("shard", "block")).applyInPandas(search, "query_id long, vec_id long, score double")
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, parts, shard = None, [], None
+        for batch in batches:
+            for number, rows in batch.groupby("shard"):
+                if number != held:
+                    held, parts, shard = number, [], None
+                asks = rows["node"] < 0
+                if not asks.all():
+                    parts.append(Shard.of(rows[~asks], width))
+                if asks.any() and parts:
+                    shard = shard or Shard.joined(parts)
+                    parts = [shard]
+                    yield shard.nearest(rows[asks], k, beam)
+
+    # The sort puts a shard's nodes before its queries, which have node -1 and come last.
+    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
+    query = asked.select(every_shard.alias("shard"), "embedding", F.array("vec_id").alias("ids"), F.lit(-1).alias("node"))
+    met = index.unionByName(query, allowMissingColumns=True).repartition(shards, "shard").sortWithinPartitions("shard", F.col("node") < 0, "node")
+    found = met.mapInPandas(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -22,6 +22,7 @@ from shopstar.llm.vectors import matrix, unit, usable
 from shopstar.llm.words import spread, stored
 from shopstar.operators.identity import connected_components
 
+PAIRS_AT_ONCE = 2**19
 GUEST = "cell long, home boolean, id long, label string, copies long, embedding array<float>"
 
 
@@ -103,8 +104,9 @@ def _compare(group: pd.DataFrame, grid: Grid, threshold: float) -> pd.DataFrame:
         members = np.flatnonzero(labels == label)
         homes = members[home[members]]
         members = members if within else members[~home[members]]
-        for start in range(0, len(homes), 1_024):
-            part = homes[start : start + 1_024]
+        step = max(1, PAIRS_AT_ONCE // len(members)) if len(members) else len(homes)
+        for start in range(0, len(homes), step):
+            part = homes[start : start + step]
             a, b = np.nonzero(rows[part] @ rows[members].T >= threshold)
             a, b = part[a], members[b]
             elsewhere = (own_cell[b] != cell) & grid.visited(borders, a, own_cell[b])
