@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopstar import schemas
 from shopstar.operators import identity, quality
 from shopstar.operators.keys import next_key
-from shopstar.plans import analytics, answers, attribution, models, reports, reserve, warehouse
+from shopstar.plans import analytics, answers, attribution, models, repeat_buyers, reports, reserve, warehouse
 from shopstar.plans.build import build_warehouse as run_warehouse_build
 from shopstar.session import run_dir
 from shopstar.sources import exports
@@ -568,6 +568,14 @@ def session_conversion_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return published
 
 
+def predict_repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each buyer's chance to order again in the half-year from 2024-07-01; the quality is written beside the scores."""
+    orders = _t(spark, source_dir, "shop_orders")
+    scores = repeat_buyers.predict_repeat_buyers(orders, _t(spark, source_dir, "website_sessions"))
+    quality = {"quality": lambda written: repeat_buyers.repeat_quality(written, orders)}
+    return _publish(spark, scores, "repeat_buyers", ["user_id"], quality)
+
+
 def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.revenue_forecast(_t(spark, source_dir, "shop_orders"))
 
