@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,14 +66,15 @@ def land_deliveries(tables: dict[str, DataFrame], root: str) -> DataFrame:
             if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
             for f in schema
         ]
-        seen = Observation()
         landing = checked.select(*typed, F.when(~fits, F.col("delivered")).alias("delivered"), "faults", fits.alias("fits"))
-        landing = landing.observe(seen, F.count(F.lit(1)).alias("delivered"), F.count_if("fits").alias("landed"))
         landing.write.mode("overwrite").partitionBy("fits").parquet(path)
-        delivered, landed = seen.get["delivered"], seen.get["landed"]
-        counts.append((name, delivered, landed, delivered - landed))
 
+        # Counted by folder, from the written files' footers. An Observation would keep Spark ML models of the same
+        # session from scoring: they hold the session, which can't be sent to tasks once it has observed anything.
         stored = spark.read.schema(T.StructType([*landing.schema])).parquet(path)
+        found = {r["fits"]: r["count"] for r in stored.groupBy("fits").count().collect()}
+        landed, rejected_rows = found.get(True, 0), found.get(False, 0)
+        counts.append((name, landed + rejected_rows, landed, rejected_rows))
         rejected = stored.where(~F.col("fits")).select(F.col(key).alias("row_id"), F.explode("faults").alias("fault"))
         rejected = rejected.select("row_id", "fault.*").distinct()
         ids = rejected.select(F.col("row_id").alias("id")).distinct()
