@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -38,6 +40,24 @@ def test_scores_of_all_texts(spark, monkeypatch):
     assert language_model.score_texts(docs.limit(0), F.lit(True), tokenizer_file()).count() == 0
 
 
+def _shuffle_files(spark) -> set[str]:
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {f for folder in folders for _, _, files in os.walk(folder) for f in files if f.startswith("shuffle_")}
+
+
+def test_learning_leaves_no_shuffle_files(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TRAINER_SYMBOLS", 2_000)
+    rng = random.Random(8)
+    docs = documents(spark, [made_up_text(rng, 100) for _ in range(40)])
+    before = _shuffle_files(spark)
+    scored = language_model.score_texts(docs, F.lit(True), tokenizer_file())
+    until = time.time() + 20
+    while (left := _shuffle_files(spark) - before) and time.time() < until:
+        time.sleep(0.2)
+    assert not left
+    assert scored.count() == 40
+
+
 def test_training_reads_whole_texts(spark):
     rng = random.Random(6)
     texts = [made_up_text(rng, n) for n in (1, 64, 65, 700, 1_500)] + ["", made_up_text(rng, 300)]
